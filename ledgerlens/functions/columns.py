@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,3 +60,15 @@ def seeded_hash(seed: str, col: Column | str) -> Column:
     """Lower-case hex MD5 of ``seed`` followed by the value: a reproducible sampling order."""
     c = F.col(col) if isinstance(col, str) else col
     return F.md5(F.concat(F.lit(seed), c))
+
+
+def utc_instant(value: str | _dt.datetime | _dt.date) -> Column:
+    """A timestamp literal read as UTC: 'YYYY-MM-DD', 'YYYY-MM-DD HH:MM[:SS]' or a datetime
+    (a naive one is taken as UTC). Independent of the session time zone."""
+    if isinstance(value, str):
+        value = _dt.datetime.fromisoformat(value)
+    elif isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
+        value = _dt.datetime(value.year, value.month, value.day)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=_dt.timezone.utc)
+    return F.lit(value)

@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import epoch_seconds, mean_gap_seconds, zero_if_null
+from ledgerlens.functions.columns import (
+    epoch_seconds,
+    mean_gap_seconds,
+    utc_instant,
+    zero_if_null,
+)
 from ledgerlens.operators.ledger import (
     CREATE_CONTRACT,
     NATIVE,
@@ -84,9 +89,7 @@ def basic_features(ledger: DataFrame) -> DataFrame:
 def window_basic_features(ledger: DataFrame, start, end) -> DataFrame:
     """Basic features over the rows with ``start <= ts < end`` only."""
     ts = F.col("ts")
-    inside = ledger.where(
-        (ts >= F.lit(start).cast("timestamp")) & (ts < F.lit(end).cast("timestamp"))
-    )
+    inside = ledger.where((ts >= utc_instant(start)) & (ts < utc_instant(end)))
     return basic_features(inside)
 
 
@@ -250,6 +253,23 @@ def token_contract_gap(ledger: DataFrame) -> DataFrame:
     return aggregate_legs(legs, {"token_contract_gap_s": mean_gap_seconds(_t())})
 
 
+# ---------------------------------------------------------------- the wide table
+
+def wide_features(ledger: DataFrame, registry) -> DataFrame:
+    """The wide feature table in one grouping: basic features, per-token sums sent to
+    contracts, sent and received (registry order), timing features, then in- and out-degree.
+    """
+    from ledgerlens.operators.tokens import token_index, token_leg_aggs
+
+    legs = address_legs(ledger).withColumn("token_idx", token_index(registry))
+    aggs = dict(basic_feature_aggs())
+    aggs.update(token_leg_aggs(registry))
+    aggs.update(time_feature_aggs())
+    aggs["in_degree"] = _count_if(_in())
+    aggs["out_degree"] = _count_if(_out())
+    return aggregate_legs(legs, aggs)
+
+
 # ---------------------------------------------------------------- derived lookups
 
 def nonzero_feature_addresses(features: DataFrame, feature: str = "contracts_created") -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import fold_case, parse_block_time
+from ledgerlens.functions.columns import fold_case, parse_block_time, utc_instant
 
 # Transaction types as the export spells them (case-sensitive).
 NATIVE = "trx"
@@ -151,8 +151,7 @@ def transfers_of_type(
 def transfers_in_window(ledger: DataFrame, start, end) -> DataFrame:
     """Rows with ``start <= ts < end``; rows without a time are never kept."""
     return ledger.where(
-        (F.col("ts") >= F.lit(start).cast("timestamp"))
-        & (F.col("ts") < F.lit(end).cast("timestamp"))
+        (F.col("ts") >= utc_instant(start)) & (F.col("ts") < utc_instant(end))
     ).select(*FILTER_COLUMNS)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -29,6 +30,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
+        elif s.dtype == object and s.map(lambda v: isinstance(v, datetime.date)).any():
+            out[c] = pd.to_datetime(s).astype("datetime64[us]")
         elif s.dtype == object:
             out[c] = s.map(lambda v: tuple(v) if hasattr(v, "__len__") and not isinstance(v, str) else v)
     return out
