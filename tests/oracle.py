@@ -37,9 +37,18 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(v) -> bool:
+    if isinstance(v, (tuple, list)):
+        return False
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def _cell_equal(a, b, rel: float) -> bool:
-    if a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT:
-        return b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    if _is_null(a) or _is_null(b):
+        return _is_null(a) and _is_null(b)
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
@@ -60,7 +69,9 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, rel: float = 1e-9, colum
         tmp = df.copy()
         sort_cols = []
         for c in keys:
-            tmp[f"__k_{c}"] = df[c].map(lambda v: (v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)), str(v) if not isinstance(v, float) else f"{v:.6e}"))
+            tmp[f"__k_{c}"] = df[c].map(
+                lambda v: (_is_null(v), "" if _is_null(v) else (f"{v:.6e}" if isinstance(v, float) else str(v)))
+            )
             sort_cols.append(f"__k_{c}")
         return tmp.sort_values(sort_cols).drop(columns=sort_cols).reset_index(drop=True)
 
