@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.skew import hot_key_count, split_hot_join, top_keys
+from ledgerlens.operators.skew import broadcast_row_limit, hot_key_count, split_hot_join, top_keys
 from ledgerlens.sources.sinks import checkpoint_dir
 
 
@@ -211,13 +211,18 @@ def pagerank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-5,
 ) -> DataFrame:
     """``address, score``: the PageRank fixed point over directed edges, where vertices
     without out-edges spread their score evenly over all vertices. Scores sum to 1.
 
     Power iteration until no score changes by more than ``tolerance`` relative; the
     distance to the fixed point is then below ``tolerance * damping / (1 - damping)``.
+    Each round is one join of the out-degree-weighted edges with the current scores and one
+    grouping by target; the score table is broadcast when the vertex count allows (decided
+    once), else the busiest sources are split off. Each round is checkpointed (the new scores
+    refer to the old ones twice, so an uncut plan would double every round), and one small
+    action reads the largest change and the mass held by vertices without out-edges.
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
@@ -230,6 +235,7 @@ def pagerank(
         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
         .checkpoint()
     )
+    small_graph = n <= broadcast_row_limit(spark)
     state = (
         v.join(out_deg.select("address", F.lit(False).alias("dangling")), "address", "left")
         .select(
@@ -241,12 +247,15 @@ def pagerank(
     )
     dangling_mass = state.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     base = (1.0 - damping) / n
+    hot_src = hot.withColumnRenamed("address", "src")
     while True:
         ranks = state.select(F.col("address").alias("src"), "score")
-        contrib = (
-            split_hot_join(weighted, ranks, "src", "src", hot=hot.withColumnRenamed("address", "src"))
-            .groupBy(F.col("dst").alias("address"))
-            .agg(F.sum(F.col("score") * F.col("w")).alias("c"))
+        if small_graph:
+            joined = weighted.join(F.broadcast(ranks), "src")
+        else:
+            joined = split_hot_join(weighted, ranks, "src", "src", hot=hot_src)
+        contrib = joined.groupBy(F.col("dst").alias("address")).agg(
+            F.sum(F.col("score") * F.col("w")).alias("c")
         )
         new_score: Column = F.lit(base) + F.lit(damping) * (
             F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling_mass / n)

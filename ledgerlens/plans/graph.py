@@ -196,3 +196,28 @@ ADDRESS_COMPONENTS_SQL = (
     + "\nSELECT address, component, count(*) OVER (PARTITION BY component) AS component_size "
     "FROM comp"
 )
+
+
+def classifier_inputs(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
+    """Model inputs for every address and the labelled dataset, both stored under ``run``."""
+    from ledgerlens.operators import classifier as clf
+
+    labelled = build_labelled_dataset(spark, data_dir, run)
+    features = spark.read.parquet(run + "/features")
+    edges = _edges(spark, data_dir, run)
+    means = gr.neighbor_means(
+        features, edges, BASIC_FEATURES, hot=gr.hot_vertices(features, "total_transactions")
+    )
+    inputs = write_table(clf.model_inputs(features, means), run + "/model_inputs")
+    return inputs, labelled
+
+
+def flagged_address_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a classifier on the labelled dataset and score every address: ``address,
+    score, label`` (label only where known). Writes the scores table."""
+    from ledgerlens.operators import classifier as clf
+
+    run = new_run_dir(spark, "flagged_address_classifier")
+    inputs, labelled = classifier_inputs(spark, data_dir, run)
+    model = clf.train(inputs, labelled)
+    return write_table(clf.score(model, inputs, labelled), run + "/scores")
