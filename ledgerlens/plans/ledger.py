@@ -244,7 +244,7 @@ DROP_SELF_LOOPS_SQL = _LEDGER_ONLY + (
 
 DAILY_TYPE_VOLUME_SQL = _LEDGER_ONLY + (
     "SELECT CAST(timezone('UTC', ts) AS DATE) AS day, tx_type, count(*) AS rows, "
-    "CAST(count_if(status = 0) AS BIGINT) AS failed, count(DISTINCT src) AS senders, "
+    "count(*) FILTER (WHERE status = 0) AS failed, count(DISTINCT src) AS senders, "
     "CAST(coalesce(sum(CASE WHEN tx_type = 'trx' THEN value END), 0) AS DOUBLE) AS native_value "
     "FROM ledger WHERE ts IS NOT NULL GROUP BY ALL"
 )
