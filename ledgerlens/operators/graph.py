@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.skew import broadcast_row_limit, hot_key_count, split_hot_join, top_keys
-from ledgerlens.sources.sinks import checkpoint_dir
+from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage
 
 
 def edge_list(ledger: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def repeated_neighbor_means(
     checkpoint_dir(vertices.sparkSession)
     for _ in range(rounds):
         step = neighbor_means(current, edges, columns, prefix="", hot=hot)
-        current = step.checkpoint()
+        current = step.transform(cut_lineage)
     return current.select("address", *[F.col(c).alias(f"{prefix}{c}") for c in columns])
 
 
@@ -124,10 +124,10 @@ def hop_distance(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFra
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    adj = _undirected(edges).checkpoint()
+    adj = _undirected(edges).transform(cut_lineage)
     degree = adj.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
     hot = top_keys(degree, "a", "n", hot_key_count(spark)).withColumnRenamed("a", "address")
-    frontier = sources.select("address").distinct().checkpoint()
+    frontier = sources.select("address").distinct().transform(cut_lineage)
     visited = frontier.withColumn("hops", F.lit(0))
     for h in range(1, max_hops + 1):
         reached = split_hot_join(adj, frontier, "a", "address", hot=hot, how="left_semi")
@@ -135,9 +135,9 @@ def hop_distance(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFra
             reached.select(F.col("b").alias("address"))
             .distinct()
             .join(visited.select("address"), "address", "left_anti")
-            .checkpoint()
+            .transform(cut_lineage)
         )
-        visited = visited.unionByName(new.withColumn("hops", F.lit(h))).checkpoint()
+        visited = visited.unionByName(new.withColumn("hops", F.lit(h))).transform(cut_lineage)
         frontier = new
     return visited.select("address", F.col("hops").cast("int").alias("hops"))
 
@@ -191,10 +191,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     groupings; the loop ends when a round changes no edge.
     """
     checkpoint_dir(edges.sparkSession)
-    e = _canonical(edges).checkpoint()
+    e = _canonical(edges).transform(cut_lineage)
     n = e.count()
     while True:
-        nxt = _small_star(_large_star(e)).checkpoint()
+        nxt = _small_star(_large_star(e)).transform(cut_lineage)
         m = nxt.count()
         if m == n and nxt.join(e, ["u", "v"], "left_anti").isEmpty():
             break
@@ -226,14 +226,14 @@ def pagerank(
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
-    v = vertices.select("address").distinct().checkpoint()
+    v = vertices.select("address").distinct().transform(cut_lineage)
     n = v.count()
     out_deg = edges.groupBy(F.col("src").alias("address")).agg(F.count(F.lit(1)).alias("deg"))
     hot = top_keys(out_deg, "address", "deg", hot_key_count(spark))
     weighted = (
         split_hot_join(edges.select("src", "dst"), out_deg, "src", "address", hot=hot)
         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-        .checkpoint()
+        .transform(cut_lineage)
     )
     small_graph = n <= broadcast_row_limit(spark)
     state = (
@@ -243,7 +243,7 @@ def pagerank(
             F.coalesce("dangling", F.lit(True)).alias("dangling"),
             F.lit(1.0 / n).alias("score"),
         )
-        .checkpoint()
+        .transform(cut_lineage)
     )
     dangling_mass = state.where("dangling").agg(F.sum("score")).first()[0] or 0.0
     base = (1.0 - damping) / n
@@ -268,7 +268,7 @@ def pagerank(
                 new_score.alias("score"),
                 (F.abs(new_score - F.col("score")) / F.col("score")).alias("_change"),
             )
-            .checkpoint()
+            .transform(cut_lineage)
         )
         stats = nxt.agg(
             F.max("_change").alias("change"),

@@ -24,12 +24,12 @@ _BUCKET_HEX_DIGITS = 4
 
 def flagged_features(features: DataFrame, active: DataFrame) -> DataFrame:
     """Feature rows of active watchlist addresses."""
-    return features.join(broadcast_if_small(active.select("address")), "address", "left_semi")
+    return features.join(broadcast_if_small(active).select("address"), "address", "left_semi")
 
 
 def unflagged_features(features: DataFrame, active: DataFrame) -> DataFrame:
     """Feature rows of every other address."""
-    return features.join(broadcast_if_small(active.select("address")), "address", "left_anti")
+    return features.join(broadcast_if_small(active).select("address"), "address", "left_anti")
 
 
 def label_counts(features: DataFrame, active: DataFrame) -> DataFrame:

@@ -88,8 +88,8 @@ def address_legs(ledger: DataFrame) -> DataFrame:
     """One leg per party per ledger row: a sending leg, and a receiving leg when there is a
     receiver. A self-transfer gives both.
 
-    Built with a single scan: each row becomes an array of one or two structs and
-    ``inline`` expands it, so no union re-reads the ledger.
+    Built with a single scan: each row becomes an array of two structs and ``inline``
+    expands it, so no union re-reads the ledger; everything stays in generated code.
     """
     out_leg = F.struct(
         F.col("src").alias("address"),
@@ -98,18 +98,16 @@ def address_legs(ledger: DataFrame) -> DataFrame:
         F.col("src_type").alias("own_type"),
         F.col("dst_type").alias("peer_type"),
     )
-    in_leg = F.when(
-        F.col("dst").isNotNull(),
-        F.struct(
-            F.col("dst").alias("address"),
-            F.col("src").alias("peer"),
-            F.lit(False).alias("is_out"),
-            F.col("dst_type").alias("own_type"),
-            F.col("src_type").alias("peer_type"),
-        ),
+    # A row without a receiver yields a receiving leg with a NULL address, dropped below.
+    in_leg = F.struct(
+        F.col("dst").alias("address"),
+        F.col("src").alias("peer"),
+        F.lit(False).alias("is_out"),
+        F.col("dst_type").alias("own_type"),
+        F.col("src_type").alias("peer_type"),
     )
     return ledger.select(
-        F.inline(F.array_compact(F.array(out_leg, in_leg))),
+        F.inline(F.array(out_leg, in_leg)),
         "ts",
         "tx_type",
         "coin",

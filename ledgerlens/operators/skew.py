@@ -31,16 +31,32 @@ def hot_key_count(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEYS_CONF, str(DEFAULT_HOT_KEYS)))
 
 
+_CHECKED = "_ledgerlens_fits_broadcast"
+
+
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1``."""
+    """Whether ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1``.
+
+    The answer is remembered on the DataFrame object (for the default limit), so a table
+    joined several times is counted once.
+    """
     limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit
+    known = getattr(df, _CHECKED, None)
+    if known is not None and known[0] == limit:
+        return known[1]
+    fits = df.limit(limit + 1).count() <= limit
+    setattr(df, _CHECKED, (limit, fits))
+    return fits
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when its row count is within the limit, else unchanged
     (the join then shuffles both sides)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    if not fits_broadcast(df, max_rows):
+        return df
+    hinted = F.broadcast(df)
+    setattr(hinted, _CHECKED, getattr(df, _CHECKED))
+    return hinted
 
 
 def top_keys(weights: DataFrame, key: str, weight: str, k: int) -> DataFrame:

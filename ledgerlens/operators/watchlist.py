@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.base58 import strip_space, with_base58check
 from ledgerlens.operators.ledger import NATIVE, address_legs
 from ledgerlens.operators.skew import broadcast_if_small, fits_broadcast
-from ledgerlens.sources.sinks import checkpoint_dir
+from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage
 
 
 def convert_watchlist(watchlist: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def watchlist_hexes(watchlist: DataFrame) -> DataFrame:
         .where(F.col("hex_address").isNotNull())
         .select(F.col("hex_address").alias("address"))
         .distinct()
-        .checkpoint()
+        .transform(cut_lineage)
     )
 
 

@@ -27,6 +27,7 @@ SMOOTHED_FEATURES = ["total_transactions", "received_total", "sent_total"]
 
 
 def _edges(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    """The edge table, written under ``run`` for jobs that read it more than once."""
     return write_table(gr.edge_list(clean_ledger(spark, data_dir)), run + "/edges")
 
 
@@ -39,7 +40,7 @@ def induced_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges whose two ends are both in the labelled dataset."""
     run = new_run_dir(spark, "induced_edges")
     labelled = build_labelled_dataset(spark, data_dir, run)
-    return gr.induced_edges(_edges(spark, data_dir, run), labelled)
+    return gr.induced_edges(gr.edge_list(clean_ledger(spark, data_dir)), labelled)
 
 
 def neighbor_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +48,8 @@ def neighbor_means(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "neighbor_means")
     ledger = clean_ledger(spark, data_dir)
     features = write_table(feat.basic_features(ledger), run + "/features")
-    edges = _edges(spark, data_dir, run)
     hot = gr.hot_vertices(features, "total_transactions")
-    return gr.neighbor_means(features, edges, BASIC_FEATURES, hot=hot)
+    return gr.neighbor_means(features, gr.edge_list(ledger), BASIC_FEATURES, hot=hot)
 
 
 def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     of the label over neighbours inside the labelled set; written as the final dataset."""
     run = new_run_dir(spark, "graph_features")
     labelled = build_labelled_dataset(spark, data_dir, run)
-    edges = gr.induced_edges(_edges(spark, data_dir, run), labelled)
+    edges = gr.induced_edges(gr.edge_list(clean_ledger(spark, data_dir)), labelled)
     columns = BASIC_FEATURES + ["label"]
     means = gr.neighbor_means(
         labelled, edges, columns, hot=gr.hot_vertices(labelled, "total_transactions")
@@ -79,11 +79,10 @@ def two_hop_neighbor_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_hop_distance(spark: SparkSession, data_dir: str, max_hops: int = 3) -> DataFrame:
     """Undirected transfer distance to the nearest active watchlist address, up to 3 hops."""
-    run = new_run_dir(spark, "flagged_hop_distance")
     ledger = clean_ledger(spark, data_dir)
     hexes = wl.watchlist_hexes(raw_table(spark, data_dir, "watchlist"))
     active = wl.active_watchlist(wl.match_watchlist(ledger, hexes))
-    return gr.hop_distance(_edges(spark, data_dir, run), active, max_hops)
+    return gr.hop_distance(gr.edge_list(ledger), active, max_hops)
 
 
 def address_components(spark: SparkSession, data_dir: str) -> DataFrame:

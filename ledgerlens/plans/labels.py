@@ -17,7 +17,7 @@ from ledgerlens.plans.common import (
     with_ctes,
 )
 from ledgerlens.plans.watchlist import CONVERTED_CTE
-from ledgerlens.sources.sinks import checkpoint_dir, new_run_dir, write_table
+from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage, new_run_dir, write_table
 
 TRAIN_PERIOD = ("2022-01-01", "2022-02-15")
 TEST_PERIOD = ("2022-02-15", "2022-04-01")
@@ -30,7 +30,7 @@ def features_and_active(spark: SparkSession, data_dir: str, run: str) -> tuple[D
     features = write_table(feat.basic_features(ledger), run + "/features")
     hexes = wl.watchlist_hexes(raw_table(spark, data_dir, "watchlist"))
     checkpoint_dir(spark)
-    active = wl.active_watchlist(wl.match_watchlist(ledger, hexes)).checkpoint()
+    active = wl.active_watchlist(wl.match_watchlist(ledger, hexes)).transform(cut_lineage)
     return features, active
 
 

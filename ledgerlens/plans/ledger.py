@@ -11,7 +11,7 @@ from ledgerlens.operators import activity as act
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import ledger as led
 from ledgerlens.plans.common import BASE, LEDGER_CTE, clean_ledger, raw_table, with_ctes
-from ledgerlens.sources.sinks import checkpoint_dir, new_run_dir, write_table
+from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage, new_run_dir, write_table
 
 
 def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def upsert_legacy(spark: SparkSession, table: str, current: DataFrame, legacy: D
     if stored is None:
         return write_table(led.merge_legacy(current, legacy), table)
     checkpoint_dir(spark)
-    additions = led.legacy_additions(stored, legacy).checkpoint()
+    additions = led.legacy_additions(stored, legacy).transform(cut_lineage)
     if not additions.isEmpty():
         additions.write.mode("append").parquet(table)
     return spark.read.parquet(table)

@@ -61,3 +61,17 @@ def write_table(
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed into the shared checkpoint folder, computed once.
+
+    A reliable checkpoint otherwise computes its input twice (once for the action, once to
+    write it), so the input is persisted while it is written and released afterwards.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    try:
+        return cached.checkpoint()
+    finally:
+        cached.unpersist()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ledgerlens.sources.sinks import checkpoint_dir
+from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage
 
 SNAPSHOT = "snapshot"
 
@@ -60,7 +60,7 @@ def upsert_snapshot(incoming: DataFrame, path: str, key: list[str]) -> DataFrame
         next_id = latest + 1
         # Materialise before appending, so the write never reads the folder it adds to.
         checkpoint_dir(spark)
-        merged = merged.checkpoint()
+        merged = merged.transform(cut_lineage)
     merged.withColumn(SNAPSHOT, F.lit(next_id)).write.mode("append").partitionBy(
         SNAPSHOT
     ).parquet(path)
