@@ -270,6 +270,16 @@ def wide_features(ledger: DataFrame, registry) -> DataFrame:
     return aggregate_legs(legs, aggs)
 
 
+def assemble_features(universe: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Left-join per-address tables (each keyed by ``address``) onto ``universe`` and put 0
+    where an address has no row. For tables computed separately; features computed here
+    come from one grouping and need no joins."""
+    out = universe.select("address")
+    for t in tables:
+        out = out.join(t, "address", "left")
+    return out.fillna(0)
+
+
 # ---------------------------------------------------------------- derived lookups
 
 def nonzero_feature_addresses(features: DataFrame, feature: str = "contracts_created") -> DataFrame:

@@ -121,6 +121,11 @@ def address_universe(ledger: DataFrame) -> DataFrame:
     return address_legs(ledger).select("address").distinct()
 
 
+def project_endpoints(ledger: DataFrame) -> DataFrame:
+    """Only the two parties of each row."""
+    return ledger.select("src", "dst")
+
+
 def ledger_count(frame: DataFrame) -> DataFrame:
     """One row: the number of rows, repeats and NULLs included."""
     return frame.agg(F.count(F.lit(1)).alias("rows"))

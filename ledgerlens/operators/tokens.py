@@ -70,6 +70,16 @@ def token_symbol(registry: list[Token], coin: Column | str = "coin") -> Column:
     return F.try_element_at(F.create_map(*pairs), c)
 
 
+def filter_tokens(ledger: DataFrame, registry: list[Token]) -> DataFrame:
+    """Rows whose coin is a registered token, whatever their type."""
+    return ledger.where(token_index(registry).isNotNull())
+
+
+def map_token_symbols(ledger: DataFrame, registry: list[Token]) -> DataFrame:
+    """``coin`` replaced by the registry symbol for registered tokens, other values kept."""
+    return ledger.withColumn("coin", F.coalesce(token_symbol(registry), F.col("coin")))
+
+
 def _per_token_sums(registry: list[Token], cond: Column, suffix: str, value: Column) -> list[Column]:
     idx = F.col("token_idx")
     return [

@@ -110,3 +110,27 @@ def test_time_features_single_jobs_agree(ledger):
         assert combined[a]["sent_gap_s"] == v
     assert set(single) == {"0xa", "0xb"}
     assert feat.active_span(ledger).where(F.col("address") == "0xc").first()["active_span_s"] == 0
+
+
+def test_assembled_single_features_equal_one_grouping(ledger):
+    from ledgerlens.operators.ledger import address_universe
+
+    assembled = feat.assemble_features(
+        address_universe(ledger),
+        feat.total_transactions(ledger),
+        feat.received_count(ledger),
+        feat.sent_count(ledger),
+        feat.contracts_created(ledger),
+        feat.received_value_stats(ledger),
+        feat.sent_value_stats(ledger),
+        feat.contract_value_stats(ledger),
+    ).select("address", *feat.BASIC_FEATURES)
+    one = feat.basic_features(ledger)
+    assert sorted(map(tuple, assembled.collect())) == sorted(map(tuple, one.collect()))
+
+
+def test_token_filters(spark, ledger):
+    registry = tok.load_registry(tokens(spark, [("0x01", "USDT")]))
+    assert tok.filter_tokens(ledger, registry).count() == 2
+    coins = sorted(r["coin"] for r in tok.map_token_symbols(ledger, registry).collect())
+    assert coins.count("USDT") == 2 and "0x99" in coins
