@@ -72,7 +72,7 @@ def neighbor_means(
     values = vertices.select(
         F.col("address").alias("source"), *[F.col(c).cast("double").alias(c) for c in columns]
     )
-    hot_sources = None if hot is None else hot.select(F.col("address").alias("source"))
+    hot_sources = None if hot is None else hot.select(F.col("address").alias("source"), "weight")
     joined = split_hot_join(_messages(edges), values, "source", "source", hot=hot_sources)
     means = joined.groupBy(F.col("target").alias("address")).agg(
         *[F.avg(c).alias(f"{prefix}{c}") for c in columns]

@@ -33,17 +33,23 @@ def unflagged_features(features: DataFrame, active: DataFrame) -> DataFrame:
 
 
 def label_counts(features: DataFrame, active: DataFrame) -> DataFrame:
-    """One row: sizes of the active watchlist, the feature table and its two parts."""
-    f = features.select("address", F.lit(True).alias("_in_features"))
-    a = active.select("address", F.lit(True).alias("_active"))
-    both = f.join(a, "address", "full_outer")
-    has_f = F.coalesce(F.col("_in_features"), F.lit(False))
-    has_a = F.coalesce(F.col("_active"), F.lit(False))
-    return both.agg(
-        F.count_if(has_a).cast("bigint").alias("active_watchlist"),
-        F.count_if(has_f).cast("bigint").alias("feature_rows"),
-        F.count_if(has_f & has_a).cast("bigint").alias("flagged_rows"),
-        F.count_if(has_f & ~has_a).cast("bigint").alias("unflagged_rows"),
+    """One row: sizes of the active watchlist, the feature table and its two parts.
+
+    The feature table is scanned once and tagged by a join with the (size-checked,
+    usually broadcast) active watchlist; it is never shuffled just to be counted.
+    """
+    n_active = active.count()
+    tagged = features.select("address").join(
+        broadcast_if_small(active).select("address", F.lit(True).alias("_flagged")),
+        "address",
+        "left",
+    )
+    flagged = F.coalesce(F.col("_flagged"), F.lit(False))
+    return tagged.agg(
+        F.lit(n_active).cast("bigint").alias("active_watchlist"),
+        F.count(F.lit(1)).alias("feature_rows"),
+        F.count_if(flagged).cast("bigint").alias("flagged_rows"),
+        F.count_if(~flagged).cast("bigint").alias("unflagged_rows"),
     )
 
 

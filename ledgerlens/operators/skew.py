@@ -5,10 +5,10 @@ Two tools:
 - ``broadcast_if_small``: broadcast a side only after counting it, with the ordinary
   shuffle join as the fallback beyond the limit.
 - ``split_hot_join``: an equi-join whose big side is skewed on the key. The hottest keys
-  (at most ``hot_keys`` of them, so a proven size bound) are joined map-side against a
-  broadcast of their few matching rows; every other key takes the shuffle join, where no key
-  can hold more than ``1/hot_keys`` of the weight. Spark's adaptive skew handling stays on
-  as a second line.
+  (at most ``hot_keys`` of them, so the broadcast of their salt counts is bounded) are
+  salted in proportion to their weight; every other key keeps one salt and can hold at most
+  ``1/hot_keys`` of the weight. One shuffle, one read of the big side. Spark's adaptive
+  skew handling stays on as a second line.
 """
 
 from __future__ import annotations
@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 # Session settings that tune the helpers; the defaults suit a large cluster.
 BROADCAST_ROWS_CONF = "spark.ledgerlens.broadcastRowLimit"
 HOT_KEYS_CONF = "spark.ledgerlens.hotKeys"
+ROWS_PER_TASK_CONF = "spark.ledgerlens.rowsPerTask"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_HOT_KEYS = 1_000
+DEFAULT_ROWS_PER_TASK = 2_000_000
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:
@@ -59,9 +61,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return hinted
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def top_keys(weights: DataFrame, key: str, weight: str, k: int) -> DataFrame:
-    """The ``k`` keys of largest weight: a bounded top-k, each task keeping its best ``k``."""
-    return weights.orderBy(F.col(weight).desc(), F.col(key).asc()).limit(k).select(key)
+    """``(key, weight)`` of the ``k`` keys of largest weight: a bounded top-k, each task
+    keeping its best ``k`` before the final merge."""
+    return (
+        weights.orderBy(F.col(weight).desc(), F.col(key).asc())
+        .limit(k)
+        .select(key, F.col(weight).cast("bigint").alias("weight"))
+    )
 
 
 def split_hot_join(
@@ -72,33 +83,65 @@ def split_hot_join(
     hot: DataFrame | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Equi-join ``big.big_key == small.small_key`` that does not pile a hot key onto one task.
-
-    If ``small`` fits the broadcast limit it is simply broadcast. Otherwise ``hot`` (a
-    one-column DataFrame named ``small_key``, at most ``hot_keys`` rows; by default the most
-    frequent keys of ``big``) splits the join: hot keys join map-side against a broadcast of
-    their few ``small`` rows, the rest shuffle. ``how`` is ``inner`` or ``left_semi``; the
-    output has ``big``'s columns, then (inner) ``small``'s other columns.
+    """Equi-join ``big.big_key == small.small_key`` that stays balanced when a few keys hold
+    most of ``big``.
+
+    If ``small`` fits the broadcast limit it is simply broadcast. Otherwise the join is
+    salted: ``hot`` lists at most ``hot_keys`` keys with a weight (their number of ``big``
+    rows, or an upper bound); by default the most frequent keys of ``big`` are counted. A
+    hot key gets ``ceil(weight / rows_per_task)`` salts; its ``big`` rows are spread over
+    them by a hash of the whole row (deterministic, so a retried task gets the same rows),
+    and its ``small`` rows are repeated once per salt. Both sides then shuffle once on
+    ``(key, salt)``, ``big`` is read once, and no task gets more than about
+    ``rows_per_task`` rows of one key. The replicated part of ``small`` is bounded by the
+    total weight over ``rows_per_task``.
+
+    ``how`` is ``inner`` or ``left_semi``. The output has ``big``'s columns, then (inner)
+    ``small``'s other columns.
     """
     if how not in ("inner", "left_semi"):
         raise ValueError("split_hot_join supports inner and left_semi joins")
     key = "_split_join_key"
     keyed = small.withColumnRenamed(small_key, key)
-    cond = F.col(big_key) == F.col(key)
-
-    def join(b: DataFrame, s: DataFrame) -> DataFrame:
-        out = b.join(s, cond, how)
+    if fits_broadcast(small):
+        out = big.join(F.broadcast(keyed), F.col(big_key) == F.col(key), how)
         return out if how == "left_semi" else out.drop(key)
 
-    if fits_broadcast(small):
-        return join(big, F.broadcast(keyed))
-    k = hot_key_count(big.sparkSession)
+    spark = big.sparkSession
+    k = hot_key_count(spark)
     if hot is None:
-        counts = big.groupBy(F.col(big_key).alias(small_key)).agg(F.count(F.lit(1)).alias("_n"))
-        hot = top_keys(counts, small_key, "_n", k)
-    hot_keys = F.broadcast(hot.select(F.col(small_key).alias(key)).distinct().limit(k))
-    big_hot = big.join(hot_keys, cond, "left_semi")
-    big_cold = big.join(hot_keys, cond, "left_anti")
-    small_hot = keyed.join(hot_keys, key, "left_semi")
-    small_cold = keyed.join(hot_keys, key, "left_anti")
-    return join(big_hot, F.broadcast(small_hot)).unionByName(join(big_cold, small_cold))
+        counts = big.groupBy(F.col(big_key).alias(small_key)).agg(F.count(F.lit(1)).alias("n"))
+        hot = top_keys(counts, small_key, "n", k)
+    salts = F.broadcast(
+        hot.limit(k).select(
+            F.col(small_key).alias(key),
+            F.greatest(F.lit(1), F.ceil(F.col("weight") / F.lit(rows_per_task(spark))))
+            .cast("int")
+            .alias("_salts"),
+        )
+    )
+    big_salted = (
+        big.join(salts, F.col(big_key) == F.col(key), "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+                F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.col("_salts")).cast("int")
+            ),
+        )
+        .drop(key, "_salts")
+    )
+    small_salted = (
+        keyed.join(salts, key, "left")
+        .withColumn(
+            "_salt_s",
+            F.explode(
+                F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
+                    F.sequence(F.lit(0), F.col("_salts") - 1)
+                )
+            ),
+        )
+        .drop("_salts")
+    )
+    cond = (F.col(big_key) == F.col(key)) & (F.col("_salt") == F.col("_salt_s"))
+    out = big_salted.join(small_salted, cond, how).drop("_salt")
+    return out if how == "left_semi" else out.drop(key, "_salt_s")

@@ -11,7 +11,12 @@ from ledgerlens.operators import graph as gr
 from ledgerlens.operators import labels as lab
 from ledgerlens.operators import watchlist as wl
 from ledgerlens.operators.ledger import normalize_transfers
-from ledgerlens.operators.skew import BROADCAST_ROWS_CONF, HOT_KEYS_CONF, split_hot_join
+from ledgerlens.operators.skew import (
+    BROADCAST_ROWS_CONF,
+    HOT_KEYS_CONF,
+    ROWS_PER_TASK_CONF,
+    split_hot_join,
+)
 from ledgerlens.sources.tables import read_transfers, read_watchlist, table_path
 
 
@@ -74,12 +79,14 @@ def test_sample_is_the_smallest_hashes(raw):
 
 @pytest.fixture()
 def forced_split(spark):
-    """Make every join take the hot-key split path: nothing fits a broadcast."""
+    """Make every join take the salted path: nothing fits a broadcast, and a hot key of more
+    than four rows is spread over several salts."""
     spark.conf.set(BROADCAST_ROWS_CONF, "0")
     spark.conf.set(HOT_KEYS_CONF, "3")
+    spark.conf.set(ROWS_PER_TASK_CONF, "4")
     yield
-    spark.conf.unset(BROADCAST_ROWS_CONF)
-    spark.conf.unset(HOT_KEYS_CONF)
+    for conf in (BROADCAST_ROWS_CONF, HOT_KEYS_CONF, ROWS_PER_TASK_CONF):
+        spark.conf.unset(conf)
 
 
 def test_split_join_equals_plain_join(spark, forced_split):
@@ -108,3 +115,17 @@ def test_neighbor_means_same_with_split(spark, raw, forced_split):
     finally:
         f.unpersist()
         edges.unpersist()
+
+
+def test_graph_jobs_same_with_split(spark, forced_split):
+    from tests.test_graph import EDGES, VERTICES, _components
+
+    edges = spark.createDataFrame(EDGES, "src string, dst string")
+    vertices = spark.createDataFrame([(v,) for v in VERTICES], "address string")
+    got = {r["address"]: (r["component"], r["component_size"]) for r in gr.connected_components(vertices, edges).collect()}
+    assert got == _components(VERTICES, EDGES)
+    sources = spark.createDataFrame([("a",), ("s1",)], "address string")
+    hops = {r["address"]: r["hops"] for r in gr.hop_distance(edges, sources, 3).collect()}
+    assert hops == {"a": 0, "b": 1, "c": 2, "d": 3, "s1": 0, "h": 1, "s2": 2, "s3": 2}
+    scores = {r["address"]: r["score"] for r in gr.pagerank(vertices, edges, tolerance=1e-9).collect()}
+    assert sum(scores.values()) == pytest.approx(1.0)
