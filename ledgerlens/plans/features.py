@@ -182,7 +182,7 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(table, new_run_dir(spark, "time_features") + "/features")
 
 
-def _gap_cte(name: str, cond: str) -> str:
+def gap_cte(name: str, cond: str) -> str:
     # The mean of sorted consecutive differences, taken literally with LAG.
     return (
         f"{name} AS (SELECT address, CAST(floor(avg(d)) AS BIGINT) AS g FROM ("
@@ -192,7 +192,7 @@ def _gap_cte(name: str, cond: str) -> str:
     )
 
 
-_GAP_CONDITIONS = {
+GAP_CONDITIONS = {
     "sent_gap_s": "is_out AND tx_type = 'trx'",
     "received_gap_s": "NOT is_out AND tx_type = 'trx'",
     "token_sent_gap_s": "is_out AND tx_type = 'TRC20'",
@@ -202,7 +202,7 @@ _GAP_CONDITIONS = {
     ),
 }
 
-_SPAN_CTE = (
+SPAN_CTE = (
     "span AS (SELECT address, CAST(max(epoch(ts)) - min(epoch(ts)) AS BIGINT) AS g "
     "FROM legs WHERE ts IS NOT NULL AND tx_type = 'trx' GROUP BY address)"
 )
@@ -210,9 +210,9 @@ _SPAN_CTE = (
 TIME_FEATURES_SQL = (
     BASE.rstrip("\n")
     + ",\n"
-    + ",\n".join(_gap_cte(f"g_{k}", v) for k, v in _GAP_CONDITIONS.items())
+    + ",\n".join(gap_cte(f"g_{k}", v) for k, v in GAP_CONDITIONS.items())
     + ",\n"
-    + _SPAN_CTE
+    + SPAN_CTE
     + "\nSELECT u.address, "
     + "CAST(coalesce(g_sent_gap_s.g, 0) AS BIGINT) AS sent_gap_s, "
     + "CAST(coalesce(g_received_gap_s.g, 0) AS BIGINT) AS received_gap_s, "
@@ -222,7 +222,7 @@ TIME_FEATURES_SQL = (
     + "CAST(coalesce(g_token_contract_gap_s.g, 0) AS BIGINT) AS token_contract_gap_s "
     + "FROM universe u "
     + " ".join(
-        f"LEFT JOIN g_{k} ON g_{k}.address = u.address" for k in _GAP_CONDITIONS
+        f"LEFT JOIN g_{k} ON g_{k}.address = u.address" for k in GAP_CONDITIONS
     )
     + " LEFT JOIN span ON span.address = u.address"
 )
@@ -232,7 +232,7 @@ def _single_gap_sql(column: str) -> str:
     return (
         BASE.rstrip("\n")
         + ",\n"
-        + _gap_cte("gaps", _GAP_CONDITIONS[column])
+        + gap_cte("gaps", GAP_CONDITIONS[column])
         + f"\nSELECT address, CAST(coalesce(g, 0) AS BIGINT) AS {column} FROM gaps"
     )
 
@@ -283,7 +283,7 @@ def active_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACTIVE_SPAN_SQL = (
-    BASE.rstrip("\n") + ",\n" + _SPAN_CTE + "\nSELECT address, g AS active_span_s FROM span"
+    BASE.rstrip("\n") + ",\n" + SPAN_CTE + "\nSELECT address, g AS active_span_s FROM span"
 )
 
 

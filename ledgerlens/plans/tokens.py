@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import tokens as tok
-from ledgerlens.plans.common import BASE, clean_ledger, raw_table
+from ledgerlens.operators.features import BASIC_FEATURES
+from ledgerlens.plans.common import (
+    BASE,
+    BASIC_FEATURES_CTE,
+    LEDGER_CTE,
+    LEGS_CTE,
+    UNIVERSE_CTE,
+    clean_ledger,
+    raw_table,
+    with_ctes,
+)
+from ledgerlens.plans.features import GAP_CONDITIONS, SPAN_CTE, gap_cte
 from ledgerlens.sources.sinks import new_run_dir, write_table
 
 
@@ -124,3 +135,55 @@ TOKEN_DAILY_VOLUME_SQL = _REGISTERED + (
     "sum(value) AS volume, count(DISTINCT src) AS senders, count(DISTINCT dst) AS receivers "
     "FROM treg WHERE ts IS NOT NULL GROUP BY ALL"
 )
+
+
+def _wide_sql() -> str:
+    pivots = {
+        "stc": ("src", "dst_type = 'contract'", "sent_to_contract"),
+        "snt": ("src", "true", "sent"),
+        "rcv": ("dst", "dst IS NOT NULL", "received"),
+    }
+    ctes = [
+        LEDGER_CTE, LEGS_CTE, UNIVERSE_CTE, BASIC_FEATURES_CTE,
+        "reg AS (SELECT lower(contract_address) AS address, lower(symbol) AS sym FROM tokens)",
+        "treg AS (SELECT l.*, r.sym FROM ledger l JOIN reg r ON r.address = l.coin)",
+    ]
+    for alias, (party, cond, suffix) in pivots.items():
+        ctes.append(
+            f"{alias} AS (SELECT {party} AS address, {_pivot('value', suffix)} FROM treg "
+            f"WHERE {cond} GROUP BY {party})"
+        )
+    ctes += [gap_cte(f"g_{k}", v) for k, v in GAP_CONDITIONS.items()]
+    ctes.append(SPAN_CTE)
+    token_cols = [
+        f"CAST(coalesce({alias}.{s}_{suffix}, 0) AS DOUBLE) AS {s}_{suffix}"
+        for alias, (_, _, suffix) in pivots.items()
+        for s in REGISTRY_SYMBOLS
+    ]
+    time_cols = [
+        "CAST(coalesce(g_sent_gap_s.g, 0) AS BIGINT) AS sent_gap_s",
+        "CAST(coalesce(g_received_gap_s.g, 0) AS BIGINT) AS received_gap_s",
+        "CAST(coalesce(span.g, 0) AS BIGINT) AS active_span_s",
+        "CAST(coalesce(g_token_sent_gap_s.g, 0) AS BIGINT) AS token_sent_gap_s",
+        "CAST(coalesce(g_token_received_gap_s.g, 0) AS BIGINT) AS token_received_gap_s",
+        "CAST(coalesce(g_token_contract_gap_s.g, 0) AS BIGINT) AS token_contract_gap_s",
+    ]
+    joins = " ".join(
+        [f"LEFT JOIN {a} ON {a}.address = b.address" for a in pivots]
+        + [f"LEFT JOIN g_{k} ON g_{k}.address = b.address" for k in GAP_CONDITIONS]
+        + ["LEFT JOIN span ON span.address = b.address"]
+    )
+    return with_ctes(*ctes) + (
+        "SELECT b.address, "
+        + ", ".join(f"b.{c}" for c in BASIC_FEATURES)
+        + ", "
+        + ", ".join(token_cols)
+        + ", "
+        + ", ".join(time_cols)
+        + ", b.received_count AS in_degree, b.sent_count AS out_degree "
+        + f"FROM basic b {joins}"
+    )
+
+
+# The wide table from plain pieces: separate aggregates, each left-joined onto the universe.
+WIDE_FEATURES_SQL = _wide_sql()
