@@ -228,6 +228,8 @@ def pagerank(
     checkpoint_dir(spark)
     v = vertices.select("address").distinct().transform(cut_lineage)
     n = v.count()
+    if n == 0:
+        return v.withColumn("score", F.lit(0.0))
     out_deg = edges.groupBy(F.col("src").alias("address")).agg(F.count(F.lit(1)).alias("deg"))
     hot = top_keys(out_deg, "address", "deg", hot_key_count(spark))
     weighted = (

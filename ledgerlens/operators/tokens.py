@@ -45,7 +45,15 @@ def load_registry(tokens: DataFrame, max_tokens: int = MAX_REGISTRY_TOKENS) -> l
     )
     if len(rows) > max_tokens:
         raise ValueError(f"token registry has more than {max_tokens} entries")
-    return [Token(int(r["rank"]), r["symbol"], r["address"]) for r in rows]
+    registry: list[Token] = []
+    seen: set[str] = set()
+    for r in rows:
+        # Two entries for one contract (differing only in letter case): the better rank wins.
+        if r["address"] is None or r["address"] in seen:
+            continue
+        seen.add(r["address"])
+        registry.append(Token(int(r["rank"]), r["symbol"], r["address"]))
+    return registry
 
 
 def token_index(registry: list[Token], coin: Column | str = "coin") -> Column:

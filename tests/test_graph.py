@@ -85,3 +85,12 @@ def test_hop_distance_small(graph, spark):
     sources = spark.createDataFrame([("a",), ("s1",)], "address string")
     got = {r["address"]: r["hops"] for r in gr.hop_distance(edges, sources, 3).collect()}
     assert got == {"a": 0, "b": 1, "c": 2, "d": 3, "s1": 0, "h": 1, "s2": 2, "s3": 2}
+
+
+def test_empty_graph(spark):
+    none = spark.createDataFrame([], "address string")
+    no_edges = spark.createDataFrame([], "src string, dst string")
+    assert gr.pagerank(none, no_edges).count() == 0
+    assert gr.connected_components(none, no_edges).count() == 0
+    lone = spark.createDataFrame([("a",)], "address string")
+    assert [tuple(r) for r in gr.connected_components(lone, no_edges).collect()] == [("a", "a", 1)]

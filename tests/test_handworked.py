@@ -134,3 +134,8 @@ def test_token_filters(spark, ledger):
     assert tok.filter_tokens(ledger, registry).count() == 2
     coins = sorted(r["coin"] for r in tok.map_token_symbols(ledger, registry).collect())
     assert coins.count("USDT") == 2 and "0x99" in coins
+
+
+def test_registry_case_duplicates_keep_best_rank(spark):
+    registry = tok.load_registry(tokens(spark, [("0xAB", "ONE"), ("0xab", "TWO"), ("0xcd", "THREE")]))
+    assert [(t.symbol, t.address) for t in registry] == [("ONE", "0xab"), ("THREE", "0xcd")]
