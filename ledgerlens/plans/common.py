@@ -1,4 +1,4 @@
-"""Shared inputs of the end-to-end jobs, and the reference SQL they are checked against.
+"""Shared inputs of the end-to-end jobs, and the SQL stating the results they must give.
 
 Each job takes ``(spark, data_dir)``: ``data_dir`` holds one Parquet export per table
 (``transfers``, ``legacy_transfers``, ``watchlist``, ``tokens``). The SQL constants restate

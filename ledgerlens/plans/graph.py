@@ -100,7 +100,7 @@ def transfer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return gr.pagerank(universe, _edges(spark, data_dir, run))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 EDGES_CTE = (
     "edges AS (SELECT md5(src || '>' || dst) AS edge_id, src, dst FROM "

@@ -93,7 +93,7 @@ def overlap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab.overlap_features(feat.basic_features(ledger), overlap)
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 ACTIVE_CTE = (
     "active AS (SELECT address FROM hexes WHERE address IN (SELECT src FROM ledger) "

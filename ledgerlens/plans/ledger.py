@@ -156,7 +156,7 @@ def approx_daily_active_addresses(spark: SparkSession, data_dir: str) -> DataFra
     return act.approx_daily_active_addresses(clean_ledger(spark, data_dir))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 _LEDGER_ONLY = with_ctes(LEDGER_CTE)
 

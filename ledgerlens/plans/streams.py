@@ -54,7 +54,7 @@ def stream_hourly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.current_hourly_counts(spark, run + "/hourly")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 STREAM_INGEST_TRANSFERS_SQL = with_ctes(LEDGER_CTE) + "SELECT * FROM ledger"
 

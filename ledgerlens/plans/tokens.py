@@ -69,7 +69,7 @@ def wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(table, new_run_dir(spark, "wide_features") + "/features")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 # Lower-cased symbols of the registry in the given tables, in rank order; the SQL below
 # matches rows to them through the tokens table itself.

@@ -75,7 +75,7 @@ def watchlist_summary(spark: SparkSession, data_dir: str, table: str | None = No
     return upsert_snapshot(summary, path, key=["hex_address"])
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ expected-result SQL
 
 def _hugeint(n: int) -> str:
     return f"CAST('{n}' AS HUGEINT)"

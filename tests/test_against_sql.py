@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running that SQL over
+"""Every job that has expected-result SQL returns the same rows as DuckDB running that SQL over
 the same Parquet files: on the smallest scale and on the tables with odd rows (NULLs,
 repeated rows and repeated keys)."""
 
@@ -8,7 +8,7 @@ import importlib
 
 import pytest
 
-from tests.oracle import assert_same_rows
+from tests.sqlcheck import assert_same_rows
 
 PLAN_MODULES = [
     "ledgerlens.plans.features",

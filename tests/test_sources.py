@@ -44,7 +44,7 @@ def test_reordered_columns_bind_by_name(spark):
     assert read_transfers(spark, path).collect() == base.collect()
 
 
-def _as_reference_csv(ledger):
+def _as_csv_layout(ledger):
     return ledger.select(
         F.date_format("ts", "yyyy/MM/dd, HH:mm:ss").alias("timestamp"),
         F.col("src").alias("from"), F.col("dst").alias("to"), "coin", "value",
@@ -58,7 +58,7 @@ def _as_reference_csv(ledger):
 def test_ledger_csv_round_trip(spark):
     ledger = normalize_transfers(transfers(spark, ROWS))
     path = _fresh("ledger_csv")
-    C.write_csv(_as_reference_csv(ledger), path)
+    C.write_csv(_as_csv_layout(ledger), path)
     want = sorted(ledger.drop("ingested_at").collect())
     assert sorted(C.read_ledger_csv(spark, path).drop("ingested_at").collect()) == want
     assert sorted(C.read_ledger_typed(spark, path).drop("ingested_at").collect()) == want
@@ -68,7 +68,7 @@ def test_ledger_csv_round_trip(spark):
 def test_typed_csv_rejects_reordered_header(spark):
     ledger = normalize_transfers(transfers(spark, ROWS))
     path = _fresh("reordered_csv")
-    frame = _as_reference_csv(ledger)
+    frame = _as_csv_layout(ledger)
     C.write_csv(frame.select(*reversed(frame.columns)), path)
     with pytest.raises(Exception):
         C.read_ledger_typed(spark, path).collect()
@@ -76,7 +76,7 @@ def test_typed_csv_rejects_reordered_header(spark):
 
 def test_extended_csv_by_name(spark):
     ledger = normalize_transfers(transfers(spark, ROWS))
-    frame = _as_reference_csv(ledger).withColumns(
+    frame = _as_csv_layout(ledger).withColumns(
         {"usePrice": F.lit(None).cast("double"), "rate": F.lit(None).cast("double"),
          "rank": F.lit(None).cast("double"), "id": F.monotonically_increasing_id(),
          "timestamp": F.unix_timestamp(F.to_timestamp("timestamp", "yyyy/MM/dd, HH:mm:ss"))}

@@ -15,7 +15,7 @@ from ledgerlens.operators import ledger as led
 from ledgerlens.operators import watchlist as wl
 from ledgerlens.sources.tables import read_transfers, read_watchlist, table_path
 from ledgerlens.streaming import jobs
-from tests.oracle import assert_same_rows
+from tests.sqlcheck import assert_same_rows
 from ledgerlens.plans.common import BASE_WITH_FEATURES
 
 PARTS = 4
