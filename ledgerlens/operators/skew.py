@@ -23,6 +23,8 @@ ROWS_PER_TASK_CONF = "spark.ledgerlens.rowsPerTask"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_HOT_KEYS = 1_000
 DEFAULT_ROWS_PER_TASK = 2_000_000
+# A side whose estimated size exceeds its row limit times this many bytes is not counted.
+MAX_ROW_BYTES = 4096
 
 
 def broadcast_row_limit(spark: SparkSession) -> int:
@@ -37,20 +39,32 @@ _CHECKED = "_ledgerlens_fits_broadcast"
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; counts at most ``max_rows + 1``.
+    """Whether ``df`` has at most ``max_rows`` rows.
 
-    The answer is remembered on the DataFrame object (for the default limit), so a table
-    joined several times is counted once.
+    Catalyst's size estimate is consulted first: a side estimated far beyond the limit is
+    rejected without running it. Otherwise at most ``max_rows + 1`` rows are counted. The
+    answer is remembered on the DataFrame object, so a table joined several times is
+    checked once.
     """
     limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
     known = getattr(df, _CHECKED, None)
     if known is not None and known[0] == limit:
         return known[1]
-    fits = df.limit(limit + 1).count() <= limit
+    if estimated_bytes(df) > limit * MAX_ROW_BYTES:
+        # Catalyst's estimate already rules it out: no need to compute the side to count it.
+        fits = False
+    else:
+        fits = df.limit(limit + 1).count() <= limit
     setattr(df, _CHECKED, (limit, fits))
     return fits
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (an upper bound for file scans and aggregates)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast when its row count is within the limit, else unchanged
     (the join then shuffles both sides)."""
