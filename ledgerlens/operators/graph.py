@@ -142,6 +142,36 @@ def hop_distance(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFra
     return visited.select("address", F.col("hops").cast("int").alias("hops"))
 
 
+def vertex_ids(vertices: DataFrame) -> DataFrame:
+    """``address, vid``: a distinct 64-bit id per address, increasing with the address.
+
+    The addresses are range-partitioned and sorted, so ``monotonically_increasing_id``
+    (partition number, then position) follows their order without gathering them anywhere.
+    The table is checkpointed so the ids stay fixed for every later use.
+    """
+    return (
+        vertices.select("address")
+        .distinct()
+        .orderBy("address")
+        .select("address", F.monotonically_increasing_id().alias("vid"))
+        .transform(cut_lineage)
+    )
+
+
+def edges_as_ids(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Edges ``(src, dst)`` rewritten as vertex ids; ends without an id are dropped. The
+    lookups are salted joins, since busy addresses own many edges."""
+    by_src = split_hot_join(
+        edges.select("src", "dst"), ids.select(F.col("address").alias("a"), F.col("vid").alias("s")),
+        "src", "a",
+    )
+    by_dst = split_hot_join(
+        by_src.select("s", "dst"), ids.select(F.col("address").alias("a"), F.col("vid").alias("d")),
+        "dst", "a",
+    )
+    return by_dst.select(F.col("s").alias("src"), F.col("d").alias("dst"))
+
+
 def _canonical(edges: DataFrame) -> DataFrame:
     return (
         edges.where(F.col("src") != F.col("dst"))
@@ -187,11 +217,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     named by its smallest address; an address without edges is its own component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component
-    into a star around its smallest address in O(log^2 n) rounds, using only joins and
-    groupings; the loop ends when a round changes no edge.
+    into a star around its smallest member in O(log^2 n) rounds, using only joins and
+    groupings; the loop ends when a round changes no edge. The rounds run on 64-bit vertex
+    ids that follow address order, so each shuffle moves 8-byte keys instead of 42-character
+    addresses, and the smallest id names the same component as the smallest address.
     """
     checkpoint_dir(edges.sparkSession)
-    e = _canonical(edges).transform(cut_lineage)
+    ids = vertex_ids(vertices)
+    e = _canonical(edges_as_ids(edges, ids)).transform(cut_lineage)
     n = e.count()
     while True:
         nxt = _small_star(_large_star(e)).transform(cut_lineage)
@@ -199,12 +232,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         if m == n and nxt.join(e, ["u", "v"], "left_anti").isEmpty():
             break
         e, n = nxt, m
-    labels = e.select(F.col("v").alias("address"), F.col("u").alias("component"))
-    assigned = vertices.select("address").join(labels, "address", "left").select(
-        "address", F.coalesce("component", "address").alias("component")
+    labels = e.select(F.col("v").alias("vid"), F.col("u").alias("root"))
+    assigned = ids.join(labels, "vid", "left").select(
+        "address", "vid", F.coalesce("root", "vid").alias("root")
+    )
+    names = ids.select(F.col("vid").alias("root"), F.col("address").alias("component"))
+    sizes = assigned.groupBy("root").agg(F.count(F.lit(1)).alias("component_size"))
+    named = sizes.join(names, "root")
+    # A giant component puts most addresses on one root: salt the biggest roots.
+    hot = top_keys(sizes, "root", "component_size", hot_key_count(edges.sparkSession))
+    return split_hot_join(assigned.select("address", "root"), named, "root", "root", hot=hot).select(
+        "address", "component", "component_size"
     )
-    sizes = assigned.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return assigned.join(sizes, "component").select("address", "component", "component_size")
 
 
 def pagerank(
@@ -218,18 +257,22 @@ def pagerank(
 
     Power iteration until no score changes by more than ``tolerance`` relative; the
     distance to the fixed point is then below ``tolerance * damping / (1 - damping)``.
+    The rounds run on 64-bit vertex ids rather than addresses.
+
     Each round is one join of the out-degree-weighted edges with the current scores and one
     grouping by target; the score table is broadcast when the vertex count allows (decided
-    once), else the busiest sources are split off. Each round is checkpointed (the new scores
+    once), else the busiest sources are salted. Each round is checkpointed (the new scores
     refer to the old ones twice, so an uncut plan would double every round), and one small
     action reads the largest change and the mass held by vertices without out-edges.
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
-    v = vertices.select("address").distinct().transform(cut_lineage)
-    n = v.count()
+    ids = vertex_ids(vertices)
+    n = ids.count()
     if n == 0:
-        return v.withColumn("score", F.lit(0.0))
+        return ids.select("address", F.lit(0.0).alias("score"))
+    v = ids.select(F.col("vid").alias("address"))
+    edges = edges_as_ids(edges, ids).transform(cut_lineage)
     out_deg = edges.groupBy(F.col("src").alias("address")).agg(F.count(F.lit(1)).alias("deg"))
     hot = top_keys(out_deg, "address", "deg", hot_key_count(spark))
     weighted = (
@@ -280,4 +323,6 @@ def pagerank(
         dangling_mass = stats["dangling"] or 0.0
         if stats["change"] is None or stats["change"] <= tolerance:
             break
-    return state.select("address", "score")
+    return ids.join(
+        state.select(F.col("address").alias("vid"), "score"), "vid"
+    ).select("address", "score")
