@@ -4,7 +4,6 @@ components and PageRank."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import graph as gr

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ledgerlens.operators import features as feat
 from ledgerlens.operators import ledger as led
 from ledgerlens.operators import watchlist as wl
 from ledgerlens.sources.tables import read_transfers, read_watchlist, table_path
