@@ -110,16 +110,17 @@ def split_hot_join(
     ``rows_per_task`` rows of one key. The replicated part of ``small`` is bounded by the
     total weight over ``rows_per_task``.
 
-    ``how`` is ``inner`` or ``left_semi``. The output has ``big``'s columns, then (inner)
-    ``small``'s other columns.
+    ``how`` is ``inner``, ``left_semi`` or ``left_anti`` (a hot key's ``small`` rows are in
+    every salt, so existence is decided exactly). The output has ``big``'s columns, then
+    (inner) ``small``'s other columns.
     """
-    if how not in ("inner", "left_semi"):
-        raise ValueError("split_hot_join supports inner and left_semi joins")
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError("split_hot_join supports inner, left_semi and left_anti joins")
     key = "_split_join_key"
     keyed = small.withColumnRenamed(small_key, key)
     if fits_broadcast(small):
         out = big.join(F.broadcast(keyed), F.col(big_key) == F.col(key), how)
-        return out if how == "left_semi" else out.drop(key)
+        return out if how != "inner" else out.drop(key)
 
     spark = big.sparkSession
     k = hot_key_count(spark)
@@ -158,4 +159,4 @@ def split_hot_join(
     )
     cond = (F.col(big_key) == F.col(key)) & (F.col("_salt") == F.col("_salt_s"))
     out = big_salted.join(small_salted, cond, how).drop("_salt")
-    return out if how == "left_semi" else out.drop(key, "_salt_s")
+    return out if how != "inner" else out.drop(key, "_salt_s")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.base58 import strip_space, with_base58check
 from ledgerlens.operators.ledger import NATIVE, address_legs
-from ledgerlens.operators.skew import broadcast_if_small, fits_broadcast
+from ledgerlens.operators.skew import fits_broadcast, split_hot_join
 from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage
 
 
@@ -93,10 +93,11 @@ def active_watchlist(matches: DataFrame) -> DataFrame:
 
 
 def _flag(df: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:
-    """Add a boolean ``flag``: whether ``df[column]`` is one of ``keys.address``."""
+    """Add a boolean ``flag``: whether ``df[column]`` is one of ``keys.address`` (``keys``
+    already known to fit a broadcast): a map-side lookup, no shuffle."""
     tagged = keys.select(F.col("address").alias(f"_{flag}_key"), F.lit(True).alias(flag))
     return (
-        df.join(broadcast_if_small(tagged), F.col(column) == F.col(f"_{flag}_key"), "left")
+        df.join(F.broadcast(tagged), F.col(column) == F.col(f"_{flag}_key"), "left")
         .drop(f"_{flag}_key")
         .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     )
@@ -106,18 +107,37 @@ TRANSACTION_COLUMNS = ["ts", "src", "dst", "coin", "value", "tx_hash", "tx_type"
 
 
 def watchlist_transactions(ledger: DataFrame, hexes: DataFrame) -> DataFrame:
-    """Distinct ledger rows with a reported address at either end."""
+    """Distinct ledger rows with a reported address at either end.
+
+    A broadcastable watchlist tags both ends in one map-side pass. A larger one takes two
+    salted semi joins (by sender, by receiver), so an exchange address on the watchlist
+    does not pile its rows onto one task; the final distinct merges rows found twice.
+    """
     rows = ledger.select(*TRANSACTION_COLUMNS)
-    flagged = _flag(_flag(rows, "src", hexes, "_src_hit"), "dst", hexes, "_dst_hit")
-    return flagged.where(F.col("_src_hit") | F.col("_dst_hit")).select(*TRANSACTION_COLUMNS).distinct()
+    if fits_broadcast(hexes):
+        flagged = _flag(_flag(rows, "src", hexes, "_src_hit"), "dst", hexes, "_dst_hit")
+        hits = flagged.where(F.col("_src_hit") | F.col("_dst_hit")).select(*TRANSACTION_COLUMNS)
+    else:
+        by_sender = split_hot_join(rows, hexes, "src", "address", how="left_semi")
+        by_receiver = split_hot_join(rows, hexes, "dst", "address", how="left_semi")
+        hits = by_sender.unionByName(by_receiver)
+    return hits.distinct()
 
 
 def flagged_counterparty_exposure(ledger: DataFrame, hexes: DataFrame) -> DataFrame:
     """For each unreported address, its direct dealings with reported ones: distinct reported
-    peers, rows, and native value received from and sent to them."""
+    peers, rows, and native value received from and sent to them.
+
+    The legs are filtered to those whose peer is reported and whose own address is not:
+    map-side lookups when the watchlist fits a broadcast, else salted semi and anti joins.
+    """
     legs = address_legs(ledger).where(F.col("peer").isNotNull())
-    legs = _flag(legs, "peer", hexes, "_peer_hit").where("_peer_hit")
-    legs = _flag(legs, "address", hexes, "_self_hit").where(~F.col("_self_hit"))
+    if fits_broadcast(hexes):
+        legs = _flag(legs, "peer", hexes, "_peer_hit").where("_peer_hit")
+        legs = _flag(legs, "address", hexes, "_self_hit").where(~F.col("_self_hit"))
+    else:
+        legs = split_hot_join(legs, hexes, "peer", "address", how="left_semi")
+        legs = split_hot_join(legs, hexes, "address", "address", how="left_anti")
     native = F.col("tx_type") == NATIVE
     return legs.groupBy("address").agg(
         F.count_distinct("peer").alias("flagged_peers"),

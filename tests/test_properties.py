@@ -100,6 +100,8 @@ def test_split_join_equals_plain_join(spark, forced_split):
     assert same_rows(got, want)
     semi = split_hot_join(big, small, "k", "key", how="left_semi")
     assert same_rows(semi, big.join(small, big.k == small.key, "left_semi"))
+    anti = split_hot_join(big, small, "k", "key", how="left_anti")
+    assert same_rows(anti, big.join(small, big.k == small.key, "left_anti"))
 
 
 def test_neighbor_means_same_with_split(spark, raw, forced_split):
