@@ -15,6 +15,7 @@ from ledgerlens.plans.watchlist import WATCH_BASE
 from ledgerlens.sources.sinks import new_run_dir
 from ledgerlens.sources.tables import table_path
 from ledgerlens.streaming import jobs
+from ledgerlens.streaming.changelog import read_batches
 
 
 def _source(data_dir: str) -> str:
@@ -25,8 +26,8 @@ def stream_ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export into the clean ledger table (and the quarantine), exactly once."""
     run = new_run_dir(spark, "stream_ingest_transfers")
     stream = jobs.transfer_stream(spark, _source(data_dir))
-    jobs.stream_ingest(stream, run + "/ledger", run + "/quarantine", run + "/_checkpoints")
-    return spark.read.parquet(run + "/ledger")
+    jobs.stream_ingest(stream, run + "/ledger", run + "/quarantine", run + "/_checkpoints/ingest")
+    return read_batches(spark, run + "/ledger")
 
 
 def stream_basic_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,14 +22,23 @@ def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function appending each batch's rows to the changelog at ``table``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{table}/{BATCH}={batch_id}"
-        if exists(batch.sparkSession, target + "/_SUCCESS"):
-            return
-        batch.write.mode("append").parquet(target)
+        write_batch_once(batch, table, batch_id)
 
     return write
 
 
+def write_batch_once(frame: DataFrame, table: str, batch_id: int) -> None:
+    """Append ``frame`` as batch ``batch_id`` of ``table`` unless that batch is committed."""
+    target = f"{table}/{BATCH}={batch_id}"
+    if not exists(frame.sparkSession, target + "/_SUCCESS"):
+        frame.write.mode("append").parquet(target)
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """Every row written to a batch-foldered table, without the batch column."""
+    return spark.read.parquet(table).drop(BATCH)
+
+
 def read_current(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
     """The newest row per key of a changelog table (without the batch column)."""
     log = spark.read.parquet(table)

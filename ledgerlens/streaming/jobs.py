@@ -1,12 +1,14 @@
 """Streaming jobs over the transfer export, each exactly once across stops and restarts.
 
 Sources are Spark's file stream source (new export files are picked up as they land);
-progress lives in a checkpoint folder per query. Row-level outputs use the file sink, which
-commits each batch through its metadata log; aggregates keep their state in Spark's state
-store and publish changed rows through the changelog sink. Every job runs as an
-``availableNow`` trigger by default: it processes what has arrived and stops, and the next
-run resumes where it left off. Pass ``trigger={"processingTime": "1 minute"}`` to run
-continuously instead.
+progress lives in a checkpoint folder per query. Alerts use the file sink, which commits
+each batch through its metadata log; ingestion writes two tables per batch into batch
+folders it skips on replay; aggregates keep their state in Spark's state store and publish
+changed rows through the changelog sink.
+
+Every job runs as an ``availableNow`` trigger by default: it processes what has arrived and
+stops, and the next run resumes where it left off. Pass
+``trigger={"processingTime": "1 minute"}`` to run continuously instead.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from ledgerlens.operators.ledger import (
 from ledgerlens.operators.skew import broadcast_if_small
 from ledgerlens.schema import TRANSFERS
 from ledgerlens.sources.fs import is_directory
-from ledgerlens.streaming.changelog import changelog_writer, read_current
+from ledgerlens.streaming.changelog import changelog_writer, read_current, write_batch_once
 
 # How late (in block time) a row may arrive and still update its hour.
 LATENESS = "4 days"
@@ -58,26 +60,27 @@ def _run(writer, trigger: dict | None) -> StreamingQuery:
 
 
 def stream_ingest(
-    stream: DataFrame, ledger_path: str, quarantine_path: str, checkpoints: str, trigger: dict | None = None
-) -> list[StreamingQuery]:
-    """Append each batch to the clean ledger table and unparseable rows to the quarantine.
+    stream: DataFrame, ledger_path: str, quarantine_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Append each batch to the clean ledger table and its unparseable rows to the quarantine.
 
-    Two queries over the same source, each with its own checkpoint and the exactly-once file
-    sink; repeated and late rows are kept as they come.
+    One query reads each arriving file once: the micro-batch (bounded by the source's
+    per-trigger limits) is persisted while both tables are written, each batch into its own
+    ``batch_id`` folder. A replayed batch skips the folders it already committed, so
+    restarts neither lose nor repeat rows; repeated and late rows are kept as they come.
+    Read the tables back with ``read_batches``.
     """
-    ledger = (
-        normalize_transfers(stream)
-        .writeStream.format("parquet")
-        .option("path", ledger_path)
-        .option("checkpointLocation", f"{checkpoints}/ledger")
-    )
-    quarantine = (
-        unparsed_block_times(stream)
-        .writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoints}/quarantine")
-    )
-    return [_run(ledger, trigger), _run(quarantine, trigger)]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch_once(normalize_transfers(batch), ledger_path, batch_id)
+            write_batch_once(unparsed_block_times(batch), quarantine_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger)
 
 
 def stream_basic_features(

@@ -10,7 +10,7 @@ from ledgerlens.functions.base58 import hex_to_base58check, with_base58check
 from ledgerlens.operators.watchlist import convert_watchlist
 
 # Test vectors (address, account, checksum valid); the addresses are illustrations, not
-# real reports. The fourth and later rows are deliberately malformed.
+# real reports. The second has a corrupted checksum; from the sixth on they are malformed.
 VECTORS = [
     ("TUbrNqiVa7PiGLtAfddxKdxKMjjfowFCic", "0xcc6070325535795c0f443152f0bc9b769f186bd2", True),
     ("TUbrNqiVa7PiGLtAfddxKdxKMjjfowFCid", "0xcc6070325535795c0f443152f0bc9b769f186bd2", False),

@@ -14,6 +14,7 @@ from ledgerlens.operators import ledger as led
 from ledgerlens.operators import watchlist as wl
 from ledgerlens.sources.tables import read_transfers, read_watchlist, table_path
 from ledgerlens.streaming import jobs
+from ledgerlens.streaming.changelog import read_batches
 from tests.sqlcheck import assert_same_rows
 from ledgerlens.plans.common import BASE_WITH_FEATURES
 
@@ -72,8 +73,8 @@ def test_features_ingest_alerts_and_hours_survive_restarts(spark, sf001, landing
         sf001,
     )
     ledger = led.normalize_transfers(raw)
-    assert same_rows(spark.read.parquet(f"{out}/ledger"), ledger)
-    assert spark.read.parquet(f"{out}/quarantine").count() == led.unparsed_block_times(raw).count()
+    assert same_rows(read_batches(spark, f"{out}/ledger"), ledger)
+    assert same_rows(read_batches(spark, f"{out}/quarantine"), led.unparsed_block_times(raw))
     assert spark.read.parquet(f"{out}/alerts").count() > 0
     hourly = jobs.current_hourly_counts(spark, f"{out}/hourly")
     want = (
