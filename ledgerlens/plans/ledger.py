@@ -12,15 +12,29 @@ from ledgerlens.operators import features as feat
 from ledgerlens.operators import ledger as led
 from ledgerlens.plans.common import BASE, LEDGER_CTE, clean_ledger, raw_table, with_ctes
 from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage, new_run_dir, write_table
+from ledgerlens.sources.tables import read_transfers, table_path
+from ledgerlens.streaming.changelog import read_batches
+from ledgerlens.streaming.jobs import stream_ingest, transfer_stream
+
+# Export files read per ingestion batch; each batch is persisted while it is written twice.
+INGEST_FILES_PER_BATCH = 100
 
 
 def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw export with its declared schema, write the clean ledger table and a
-    quarantine table of the raw rows whose block time does not parse."""
+    quarantine table of the raw rows whose block time does not parse.
+
+    The files' schema is checked first (footers only). The export is then read once, in
+    bounded batches that are each persisted while both tables are written: an incremental
+    run of the streaming ingestion that stops when the files are done, so a rerun over the
+    same folder picks up only files that arrived since.
+    """
     run = new_run_dir(spark, "ingest_transfers")
-    raw = raw_table(spark, data_dir, "transfers")
-    write_table(led.unparsed_block_times(raw), run + "/quarantine")
-    return write_table(led.normalize_transfers(raw), run + "/ledger")
+    source = table_path(data_dir, "transfers")
+    read_transfers(spark, source)
+    stream = transfer_stream(spark, source, max_files_per_trigger=INGEST_FILES_PER_BATCH)
+    stream_ingest(stream, run + "/ledger", run + "/quarantine", run + "/_checkpoints/ingest")
+    return read_batches(spark, run + "/ledger")
 
 
 def ingest_legacy_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
