@@ -30,7 +30,12 @@ from ledgerlens.operators.ledger import (
 from ledgerlens.operators.skew import broadcast_if_small
 from ledgerlens.schema import TRANSFERS
 from ledgerlens.sources.fs import is_directory
-from ledgerlens.streaming.changelog import changelog_writer, read_current, write_batch_once
+from ledgerlens.streaming.changelog import (
+    changelog_writer,
+    compact_changelog,
+    read_current,
+    write_batch_once,
+)
 
 # How late (in block time) a row may arrive and still update its hour.
 LATENESS = "4 days"
@@ -108,6 +113,11 @@ def current_features(spark: SparkSession, table: str) -> DataFrame:
     return read_current(spark, table, ["address"])
 
 
+def compact_features(spark: SparkSession, table: str) -> int | None:
+    """Snapshot the feature table so later reads skip the batches before it."""
+    return compact_changelog(spark, table, ["address"])
+
+
 def stream_watchlist_alerts(
     stream: DataFrame,
     hexes: DataFrame,
