@@ -48,7 +48,8 @@ def _messages(edges: DataFrame) -> DataFrame:
 
 
 def hot_vertices(vertices: DataFrame, weight: str | None = None, k: int | None = None) -> DataFrame | None:
-    """The ``k`` heaviest vertices by ``weight`` (e.g. their leg count), as ``address``."""
+    """``address, weight`` of the ``k`` heaviest vertices by ``weight`` (e.g. their leg
+    count, an upper bound on their messages), or None without a weight column."""
     if weight is None or weight not in vertices.columns:
         return None
     k = hot_key_count(vertices.sparkSession) if k is None else k
@@ -67,7 +68,8 @@ def neighbor_means(
     columns: one join and one grouping, whatever their number.
 
     Only messages between two vertices count. ``hot`` optionally names the busiest vertices
-    (as ``address``) so the join can split them off without counting messages first.
+    with a weight (``address, weight``, e.g. from ``hot_vertices``) so the join can salt them
+    without counting messages first.
     """
     values = vertices.select(
         F.col("address").alias("source"), *[F.col(c).cast("double").alias(c) for c in columns]
@@ -120,7 +122,7 @@ def hop_distance(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFra
     addresses within ``max_hops``; sources themselves are at 0.
 
     Breadth-first: each round keeps the neighbours of the last frontier that were not seen
-    before. The busiest vertices are split off once, from the degree counts.
+    before. The degree counts, taken once, say which vertices to salt in the joins.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
