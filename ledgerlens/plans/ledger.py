@@ -20,16 +20,17 @@ from ledgerlens.streaming.jobs import stream_ingest, transfer_stream
 INGEST_FILES_PER_BATCH = 100
 
 
-def ingest_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_transfers(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Read the raw export with its declared schema, write the clean ledger table and a
     quarantine table of the raw rows whose block time does not parse.
 
     The files' schema is checked first (footers only). The export is then read once, in
     bounded batches that are each persisted while both tables are written: an incremental
     run of the streaming ingestion that stops when the files are done, so a rerun over the
-    same folder picks up only files that arrived since.
+    same folder picks up only files that arrived since. The tables go under ``run`` (a new
+    folder under the output root by default) as ``ledger`` and ``quarantine``.
     """
-    run = new_run_dir(spark, "ingest_transfers")
+    run = run or new_run_dir(spark, "ingest_transfers")
     source = table_path(data_dir, "transfers")
     read_transfers(spark, source)
     stream = transfer_stream(spark, source, max_files_per_trigger=INGEST_FILES_PER_BATCH)

@@ -102,3 +102,41 @@ def test_alert_count_matches_rows_touching_reported(spark, sf001, landing):
     assert alerts.count() == want
     both = alerts.where(F.col("side") == "both").count()
     assert both == ledger.where(F.col("src").isin(keys) & F.col("dst").isin(keys)).count()
+
+
+def test_batch_ingest_writes_ledger_and_quarantine(spark, sf0001):
+    from ledgerlens.plans.ledger import ingest_transfers
+
+    run = os.path.join(tempfile.mkdtemp(prefix="ledgerlens-ingest-"), "run")
+    ledger = ingest_transfers(spark, sf0001, run=run)
+    raw = read_transfers(spark, table_path(sf0001, "transfers"))
+    assert same_rows(ledger, led.normalize_transfers(raw))
+    assert same_rows(read_batches(spark, f"{run}/quarantine"), led.unparsed_block_times(raw))
+    # A rerun over the same folder finds no new files and adds nothing.
+    again = ingest_transfers(spark, sf0001, run=run)
+    assert again.count() == ledger.count()
+
+
+def test_hourly_counts_take_rows_three_days_late(spark):
+    from tests.builders import transfers
+
+    root = tempfile.mkdtemp(prefix="ledgerlens-late-")
+    landing = os.path.join(root, "landing")
+    day = 86400
+    # Made-up rows: the second file brings a row whose block time is three days before the
+    # newest block time already seen.
+    first = transfers(spark, [dict(t=10 * day, sender="0xa", receiver="0xb", value=1.0),
+                              dict(t=10 * day + 60, sender="0xa", receiver="0xb", value=2.0)])
+    late = transfers(spark, [dict(t=7 * day, sender="0xc", receiver="0xd", value=5.0)])
+    first.coalesce(1).write.parquet(os.path.join(root, "f1"))
+    late.coalesce(1).write.parquet(os.path.join(root, "f2"))
+    os.makedirs(landing)
+    for i, name in enumerate(("f1", "f2")):
+        folder = os.path.join(root, name)
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f), os.path.join(landing, f"{i}-{f}"))
+        stream = jobs.transfer_stream(spark, landing, max_files_per_trigger=1)
+        jobs.stream_hourly_type_counts(stream, f"{root}/hourly", f"{root}/ck")
+    got = {(r["rows"], r["native_value"]) for r in jobs.current_hourly_counts(spark, f"{root}/hourly").collect()}
+    assert got == {(2, 3.0), (1, 5.0)}
