@@ -18,13 +18,7 @@ from ledgerlens.functions.columns import (
     utc_instant,
     zero_if_null,
 )
-from ledgerlens.operators.ledger import (
-    CREATE_CONTRACT,
-    NATIVE,
-    TO_CONTRACT,
-    TOKEN,
-    address_legs,
-)
+from ledgerlens.operators.ledger import DEFAULT_CHAIN, Chain, address_legs
 
 
 def _out() -> Column:
@@ -53,17 +47,17 @@ def _value_stats(prefix: str, cond: Column) -> dict[str, Column]:
     }
 
 
-def basic_feature_aggs() -> dict[str, Column]:
+def basic_feature_aggs(chain: Chain = DEFAULT_CHAIN) -> dict[str, Column]:
     """The sixteen basic features, as aggregates over legs, in output order."""
     aggs: dict[str, Column] = {
         "total_transactions": F.count(F.lit(1)).cast("bigint"),
         "received_count": _count_if(_in()),
         "sent_count": _count_if(_out()),
-        "contracts_created": _count_if(_out() & _type_is(CREATE_CONTRACT)),
+        "contracts_created": _count_if(_out() & _type_is(chain.create_contract)),
     }
-    aggs.update(_value_stats("received", _in() & _type_is(NATIVE)))
-    aggs.update(_value_stats("sent", _out() & _type_is(NATIVE)))
-    aggs.update(_value_stats("to_contract", _out() & _type_is(TO_CONTRACT)))
+    aggs.update(_value_stats("received", _in() & _type_is(chain.native)))
+    aggs.update(_value_stats("sent", _out() & _type_is(chain.native)))
+    aggs.update(_value_stats("to_contract", _out() & _type_is(chain.to_contract)))
     return aggs
 
 
@@ -81,16 +75,16 @@ def aggregate_legs(legs: DataFrame, aggs: dict[str, Column]) -> DataFrame:
     return legs.groupBy("address").agg(*[c.alias(n) for n, c in aggs.items()])
 
 
-def basic_features(ledger: DataFrame) -> DataFrame:
+def basic_features(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """``address`` plus the sixteen basic features for every address in the ledger."""
-    return aggregate_legs(address_legs(ledger), basic_feature_aggs())
+    return aggregate_legs(address_legs(ledger), basic_feature_aggs(chain))
 
 
-def window_basic_features(ledger: DataFrame, start, end) -> DataFrame:
+def window_basic_features(ledger: DataFrame, start, end, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Basic features over the rows with ``start <= ts < end`` only."""
     ts = F.col("ts")
     inside = ledger.where((ts >= utc_instant(start)) & (ts < utc_instant(end)))
-    return basic_features(inside)
+    return basic_features(inside, chain)
 
 
 def total_transactions(ledger: DataFrame) -> DataFrame:
@@ -144,10 +138,10 @@ def distinct_receivers(ledger: DataFrame) -> DataFrame:
     )
 
 
-def contracts_created(ledger: DataFrame) -> DataFrame:
+def contracts_created(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Contract creations per creating address."""
     return (
-        ledger.where(F.col("tx_type") == CREATE_CONTRACT)
+        ledger.where(F.col("tx_type") == chain.create_contract)
         .groupBy(F.col("src").alias("address"))
         .agg(F.count(F.lit(1)).alias("contracts_created"))
     )
@@ -160,19 +154,19 @@ def _side_value_stats(ledger: DataFrame, side: str, tx_type: str, prefix: str) -
     return rows.groupBy(party.alias("address")).agg(*[c.alias(n) for n, c in stats.items()])
 
 
-def received_value_stats(ledger: DataFrame) -> DataFrame:
+def received_value_stats(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Min, max, mean and total native value per receiver."""
-    return _side_value_stats(ledger, "dst", NATIVE, "received")
+    return _side_value_stats(ledger, "dst", chain.native, "received")
 
 
-def sent_value_stats(ledger: DataFrame) -> DataFrame:
+def sent_value_stats(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Min, max, mean and total native value per sender."""
-    return _side_value_stats(ledger, "src", NATIVE, "sent")
+    return _side_value_stats(ledger, "src", chain.native, "sent")
 
 
-def contract_value_stats(ledger: DataFrame) -> DataFrame:
+def contract_value_stats(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Min, max, mean and total value per sender over ``toContract`` rows."""
-    return _side_value_stats(ledger, "src", TO_CONTRACT, "to_contract")
+    return _side_value_stats(ledger, "src", chain.to_contract, "to_contract")
 
 
 # ---------------------------------------------------------------- timing features
@@ -190,81 +184,83 @@ def _span_where(cond: Column) -> Column:
     return zero_if_null(F.max(t) - F.min(t)).cast("bigint")
 
 
-def _token_with_contract() -> Column:
+def _token_with_contract(chain: Chain) -> Column:
     return (
-        _type_is(TOKEN) & (F.col("own_type") == "normal") & (F.col("peer_type") == "contract")
+        _type_is(chain.token)
+        & (F.col("own_type") == "normal")
+        & (F.col("peer_type") == "contract")
     )
 
 
-def time_feature_aggs() -> dict[str, Column]:
+def time_feature_aggs(chain: Chain = DEFAULT_CHAIN) -> dict[str, Column]:
     """The six timing features as aggregates over legs; legs without a time are ignored."""
     return {
-        "sent_gap_s": _gap_where(_out() & _type_is(NATIVE)),
-        "received_gap_s": _gap_where(_in() & _type_is(NATIVE)),
-        "active_span_s": _span_where(_type_is(NATIVE)),
-        "token_sent_gap_s": _gap_where(_out() & _type_is(TOKEN)),
-        "token_received_gap_s": _gap_where(_in() & _type_is(TOKEN)),
-        "token_contract_gap_s": _gap_where(_token_with_contract()),
+        "sent_gap_s": _gap_where(_out() & _type_is(chain.native)),
+        "received_gap_s": _gap_where(_in() & _type_is(chain.native)),
+        "active_span_s": _span_where(_type_is(chain.native)),
+        "token_sent_gap_s": _gap_where(_out() & _type_is(chain.token)),
+        "token_received_gap_s": _gap_where(_in() & _type_is(chain.token)),
+        "token_contract_gap_s": _gap_where(_token_with_contract(chain)),
     }
 
 
-def time_features(ledger: DataFrame) -> DataFrame:
+def time_features(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """``address`` plus the six timing features for every address in the ledger."""
-    return aggregate_legs(address_legs(ledger), time_feature_aggs())
+    return aggregate_legs(address_legs(ledger), time_feature_aggs(chain))
 
 
 def _timed_legs(ledger: DataFrame, cond: Column) -> DataFrame:
     return address_legs(ledger).where(cond & F.col("ts").isNotNull())
 
 
-def sent_gap(ledger: DataFrame) -> DataFrame:
+def sent_gap(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Mean whole seconds between an address's native sends."""
-    legs = _timed_legs(ledger, _out() & _type_is(NATIVE))
+    legs = _timed_legs(ledger, _out() & _type_is(chain.native))
     return aggregate_legs(legs, {"sent_gap_s": mean_gap_seconds(_t())})
 
 
-def received_gap(ledger: DataFrame) -> DataFrame:
+def received_gap(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Mean whole seconds between an address's native receipts."""
-    legs = _timed_legs(ledger, _in() & _type_is(NATIVE))
+    legs = _timed_legs(ledger, _in() & _type_is(chain.native))
     return aggregate_legs(legs, {"received_gap_s": mean_gap_seconds(_t())})
 
 
-def active_span(ledger: DataFrame) -> DataFrame:
+def active_span(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Seconds from an address's first to its last native transfer, either direction."""
-    legs = _timed_legs(ledger, _type_is(NATIVE))
+    legs = _timed_legs(ledger, _type_is(chain.native))
     return aggregate_legs(legs, {"active_span_s": (F.max(_t()) - F.min(_t())).cast("bigint")})
 
 
-def token_sent_gap(ledger: DataFrame) -> DataFrame:
+def token_sent_gap(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Mean whole seconds between an address's token sends, any coin."""
-    legs = _timed_legs(ledger, _out() & _type_is(TOKEN))
+    legs = _timed_legs(ledger, _out() & _type_is(chain.token))
     return aggregate_legs(legs, {"token_sent_gap_s": mean_gap_seconds(_t())})
 
 
-def token_received_gap(ledger: DataFrame) -> DataFrame:
+def token_received_gap(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Mean whole seconds between an address's token receipts, any coin."""
-    legs = _timed_legs(ledger, _in() & _type_is(TOKEN))
+    legs = _timed_legs(ledger, _in() & _type_is(chain.token))
     return aggregate_legs(legs, {"token_received_gap_s": mean_gap_seconds(_t())})
 
 
-def token_contract_gap(ledger: DataFrame) -> DataFrame:
+def token_contract_gap(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Mean whole seconds between a normal account's token transfers with contracts."""
-    legs = _timed_legs(ledger, _token_with_contract())
+    legs = _timed_legs(ledger, _token_with_contract(chain))
     return aggregate_legs(legs, {"token_contract_gap_s": mean_gap_seconds(_t())})
 
 
 # ---------------------------------------------------------------- the wide table
 
-def wide_features(ledger: DataFrame, registry) -> DataFrame:
+def wide_features(ledger: DataFrame, registry, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """The wide feature table in one grouping: basic features, per-token sums sent to
     contracts, sent and received (registry order), timing features, then in- and out-degree.
     """
     from ledgerlens.operators.tokens import token_index, token_leg_aggs
 
     legs = address_legs(ledger).withColumn("token_idx", token_index(registry))
-    aggs = dict(basic_feature_aggs())
+    aggs = dict(basic_feature_aggs(chain))
     aggs.update(token_leg_aggs(registry))
-    aggs.update(time_feature_aggs())
+    aggs.update(time_feature_aggs(chain))
     aggs["in_degree"] = _count_if(_in())
     aggs["out_degree"] = _count_if(_out())
     return aggregate_legs(legs, aggs)

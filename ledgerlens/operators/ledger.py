@@ -7,18 +7,35 @@ ingestion, and parses block time as UTC; every later operator relies on that.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import fold_case, parse_block_time, utc_instant
 
-# Transaction types as the export spells them (case-sensitive).
-NATIVE = "trx"
-TOKEN = "TRC20"
-TO_CONTRACT = "toContract"
-CALL_CONTRACT = "callContract"
-CREATE_CONTRACT = "createContract"
+@dataclass(frozen=True)
+class Chain:
+    """Transaction type names of a chain's ledger, compared exactly (case-sensitive).
+
+    ``native`` marks transfers of the chain's own coin and ``token`` token transfers; the
+    defaults are those of the transfer export (an Ethereum-typed export would use
+    ``Chain(native="ETH", token="ERC20")``).
+    """
+
+    native: str = "trx"
+    token: str = "TRC20"
+    to_contract: str = "toContract"
+    call_contract: str = "callContract"
+    create_contract: str = "createContract"
+
+
+DEFAULT_CHAIN = Chain()
+NATIVE = DEFAULT_CHAIN.native
+TOKEN = DEFAULT_CHAIN.token
+TO_CONTRACT = DEFAULT_CHAIN.to_contract
+CALL_CONTRACT = DEFAULT_CHAIN.call_contract
+CREATE_CONTRACT = DEFAULT_CHAIN.create_contract
 
 # Columns of the row-level outputs of filters and lookups.
 FILTER_COLUMNS = [

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import fold_case, zero_if_null
-from ledgerlens.operators.ledger import NATIVE, TO_CONTRACT, TOKEN, address_legs
+from ledgerlens.operators.ledger import DEFAULT_CHAIN, Chain, address_legs
 
 # A registry becomes one output column per token and direction; refuse absurd sizes.
 MAX_REGISTRY_TOKENS = 1000
@@ -131,18 +131,20 @@ def _signed_value() -> Column:
     return F.when(F.col("is_out"), -F.col("value")).otherwise(F.col("value"))
 
 
-def _is_native_flow() -> Column:
-    return F.col("tx_type").isin(NATIVE, TO_CONTRACT)
+def _is_native_flow(chain: Chain) -> Column:
+    return F.col("tx_type").isin(chain.native, chain.to_contract)
 
 
-def token_balances(ledger: DataFrame, registry: list[Token]) -> DataFrame:
+def token_balances(
+    ledger: DataFrame, registry: list[Token], chain: Chain = DEFAULT_CHAIN
+) -> DataFrame:
     """Net flow (received minus sent) per address of each registered token and of the
     native coin, within the ledger; fees and opening balances are not known."""
     legs = address_legs(ledger).withColumn("token_idx", token_index(registry))
-    legs = legs.where(F.col("token_idx").isNotNull() | _is_native_flow())
+    legs = legs.where(F.col("token_idx").isNotNull() | _is_native_flow(chain))
     cols = _per_token_sums(registry, F.lit(True), "balance", _signed_value())
     cols.append(
-        zero_if_null(F.sum(F.when(_is_native_flow(), _signed_value())))
+        zero_if_null(F.sum(F.when(_is_native_flow(chain), _signed_value())))
         .cast("double")
         .alias("native_balance")
     )
@@ -158,10 +160,14 @@ def registered_token_transfers(ledger: DataFrame, registry: list[Token]) -> Data
     )
 
 
-def unregistered_token_activity(ledger: DataFrame, registry: list[Token]) -> DataFrame:
+def unregistered_token_activity(
+    ledger: DataFrame, registry: list[Token], chain: Chain = DEFAULT_CHAIN
+) -> DataFrame:
     """Activity per token contract that appears in token transfers but not in the registry."""
     rows = ledger.where(
-        (F.col("tx_type") == TOKEN) & token_index(registry).isNull() & F.col("coin").isNotNull()
+        (F.col("tx_type") == chain.token)
+        & token_index(registry).isNull()
+        & F.col("coin").isNotNull()
     )
     return rows.groupBy("coin").agg(
         F.count(F.lit(1)).alias("rows"),

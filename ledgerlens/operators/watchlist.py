@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.base58 import strip_space, with_base58check
-from ledgerlens.operators.ledger import NATIVE, address_legs
+from ledgerlens.operators.ledger import DEFAULT_CHAIN, Chain, address_legs
 from ledgerlens.operators.skew import fits_broadcast, split_hot_join
 from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage
 
@@ -124,7 +124,9 @@ def watchlist_transactions(ledger: DataFrame, hexes: DataFrame) -> DataFrame:
     return hits.distinct()
 
 
-def flagged_counterparty_exposure(ledger: DataFrame, hexes: DataFrame) -> DataFrame:
+def flagged_counterparty_exposure(
+    ledger: DataFrame, hexes: DataFrame, chain: Chain = DEFAULT_CHAIN
+) -> DataFrame:
     """For each unreported address, its direct dealings with reported ones: distinct reported
     peers, rows, and native value received from and sent to them.
 
@@ -138,7 +140,7 @@ def flagged_counterparty_exposure(ledger: DataFrame, hexes: DataFrame) -> DataFr
     else:
         legs = split_hot_join(legs, hexes, "peer", "address", how="left_semi")
         legs = split_hot_join(legs, hexes, "address", "address", how="left_anti")
-    native = F.col("tx_type") == NATIVE
+    native = F.col("tx_type") == chain.native
     return legs.groupBy("address").agg(
         F.count_distinct("peer").alias("flagged_peers"),
         F.count(F.lit(1)).alias("rows"),

@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlens.functions.columns import epoch_seconds
 from ledgerlens.operators.features import basic_feature_aggs
 from ledgerlens.operators.ledger import (
-    NATIVE,
+    DEFAULT_CHAIN,
+    Chain,
     address_legs,
     normalize_transfers,
     unparsed_block_times,
@@ -89,7 +90,11 @@ def stream_ingest(
 
 
 def stream_basic_features(
-    stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    chain: Chain = DEFAULT_CHAIN,
 ) -> StreamingQuery:
     """Keep the basic feature table up to date from the stream.
 
@@ -98,7 +103,7 @@ def stream_basic_features(
     each batch publishes the addresses it changed.
     """
     legs = address_legs(normalize_transfers(stream))
-    aggs = basic_feature_aggs()
+    aggs = basic_feature_aggs(chain)
     features = legs.groupBy("address").agg(*[c.alias(n) for n, c in aggs.items()])
     writer = (
         features.writeStream.outputMode("update")
@@ -152,7 +157,11 @@ def stream_watchlist_alerts(
 
 
 def stream_hourly_type_counts(
-    stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    chain: Chain = DEFAULT_CHAIN,
 ) -> StreamingQuery:
     """Rows and native value per UTC hour of block time and type, as data arrives.
 
@@ -166,7 +175,7 @@ def stream_hourly_type_counts(
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(
-                F.sum(F.when(F.col("tx_type") == NATIVE, F.col("value"))), F.lit(0.0)
+                F.sum(F.when(F.col("tx_type") == chain.native, F.col("value"))), F.lit(0.0)
             ).alias("native_value"),
         )
         .select(F.col("w.start").alias("hour_start"), "tx_type", "rows", "native_value")

@@ -139,3 +139,21 @@ def test_token_filters(spark, ledger):
 def test_registry_case_duplicates_keep_best_rank(spark):
     registry = tok.load_registry(tokens(spark, [("0xAB", "ONE"), ("0xab", "TWO"), ("0xcd", "THREE")]))
     assert [(t.symbol, t.address) for t in registry] == [("ONE", "0xab"), ("THREE", "0xcd")]
+
+
+def test_other_chain_type_names(spark, ledger):
+    from ledgerlens.operators.ledger import Chain
+
+    # The same made-up rows as an export that spells its types the Ethereum way.
+    renamed = [
+        {**r, "tx_type": {"trx": "ETH", "TRC20": "ERC20"}.get(r.get("tx_type", "trx"), r.get("tx_type", "trx"))}
+        for r in ROWS
+    ]
+    other = normalize_transfers(transfers(spark, renamed))
+    chain = Chain(native="ETH", token="ERC20")
+    registry = tok.load_registry(tokens(spark, [("0x01", "USDT")]))
+    mine = feat.wide_features(ledger, registry)
+    theirs = feat.wide_features(other, registry, chain)
+    assert sorted(map(tuple, mine.collect())) == sorted(map(tuple, theirs.collect()))
+    default_on_other = {r["address"]: r["sent_total"] for r in feat.basic_features(other).collect()}
+    assert default_on_other["0xa"] == 0  # no 'trx' rows under the default names
