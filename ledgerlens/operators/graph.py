@@ -17,11 +17,16 @@ from ledgerlens.operators.skew import broadcast_row_limit, hot_key_count, split_
 from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage
 
 
+def edge_ids(pairs: DataFrame) -> DataFrame:
+    """``edge_id, src, dst``: each pair with a stable id, the hex MD5 of ``src>dst``, which
+    does not depend on partitioning or row order."""
+    return pairs.select(F.md5(F.concat_ws(">", "src", "dst")).alias("edge_id"), "src", "dst")
+
+
 def edge_list(ledger: DataFrame) -> DataFrame:
     """Distinct directed ``(src, dst)`` pairs over all rows with a receiver, self-loops kept,
-    each with a stable id: the hex MD5 of ``src>dst``."""
-    pairs = ledger.where(F.col("dst").isNotNull()).select("src", "dst").distinct()
-    return pairs.select(F.md5(F.concat_ws(">", "src", "dst")).alias("edge_id"), "src", "dst")
+    each with its stable id."""
+    return edge_ids(ledger.where(F.col("dst").isNotNull()).select("src", "dst").distinct())
 
 
 def induced_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:

@@ -208,10 +208,17 @@ def address_history(ledger: DataFrame, address: str, direction: str = "both") ->
     return ledger.where(conds[direction]).select(*HISTORY_COLUMNS)
 
 
-def preview(ledger: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows in a stable order: time (missing last), hash, parties, value."""
+def preview(frame: DataFrame, n: int = 20, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows in a stable order, a bounded top-k.
+
+    Without ``order_by``, ``frame`` is a clean ledger, shown by time (missing last), hash,
+    parties, value and arrival. With it, any frame is ordered by those columns (missing
+    values last) and shown whole.
+    """
+    if order_by is not None:
+        return frame.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
     return (
-        ledger.select(*PREVIEW_COLUMNS)
+        frame.select(*PREVIEW_COLUMNS)
         .orderBy(
             F.col("ts").asc_nulls_last(),
             F.col("tx_hash").asc_nulls_last(),

@@ -157,3 +157,14 @@ def test_other_chain_type_names(spark, ledger):
     assert sorted(map(tuple, mine.collect())) == sorted(map(tuple, theirs.collect()))
     default_on_other = {r["address"]: r["sent_total"] for r in feat.basic_features(other).collect()}
     assert default_on_other["0xa"] == 0  # no 'trx' rows under the default names
+
+
+def test_generic_preview_and_edge_ids(spark, ledger):
+    from ledgerlens.operators.ledger import preview
+
+    top = preview(feat.total_transactions(ledger), 2, ["total_transactions"])
+    assert [r["address"] for r in top.collect()] == ["0xc", "0xd"]
+    ids = {(r["src"], r["dst"]): r["edge_id"] for r in gr.edge_list(ledger).collect()}
+    import hashlib
+
+    assert ids[("0xa", "0xb")] == hashlib.md5(b"0xa>0xb").hexdigest()
