@@ -70,3 +70,22 @@ def test_classifier_learns_a_planted_signal(spark):
     scored = clf.score(clf.train(inputs, labelled), inputs, labelled)
     assert scored.count() == 600
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).isEmpty()
+
+
+def test_counterparties_estimate_for_a_hub(spark):
+    # Made-up ledger: one hub paid by 20,000 distinct addresses, and a small address.
+    n = 20_000
+    hub = spark.range(n).select(
+        F.lit(None).cast("timestamp").alias("ts"),
+        F.concat(F.lit("0xp"), F.col("id").cast("string")).alias("src"),
+        F.lit("0xhub").alias("dst"),
+        F.lit("trx").alias("coin"),
+        F.lit(1.0).alias("value"),
+        F.col("id").cast("string").alias("tx_hash"),
+        F.lit("normal").alias("src_type"),
+        F.lit("normal").alias("dst_type"),
+        F.lit("trx").alias("tx_type"),
+    )
+    got = {r["address"]: r["counterparties"] for r in act.approx_distinct_counterparties(hub).where(F.col("address").isin("0xhub", "0xp7")).collect()}
+    assert abs(got["0xhub"] - n) <= 0.05 * n
+    assert got["0xp7"] == 1
