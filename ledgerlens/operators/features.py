@@ -290,7 +290,8 @@ def nonzero_feature_addresses(features: DataFrame, feature: str = "contracts_cre
 def top_active_addresses(totals: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` addresses with most legs, ties by address, numbered from 1.
 
-    A top-k: each task keeps its own best ``n`` before the final merge.
+    A top-k: each task keeps its own best ``n`` before the final merge. The numbering
+    window has no partition key on purpose: it only ever sees those ``n`` rows.
     """
     top = totals.orderBy(F.col("total_transactions").desc(), F.col("address").asc()).limit(n)
     order = Window.orderBy(F.col("total_transactions").desc(), F.col("address").asc())
