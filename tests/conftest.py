@@ -40,8 +40,9 @@ def spark(scratch):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Tests name their own checkpoint folder; on a cluster the session provides one.
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
+    # Use the session's checkpoint folder; name one only where the session has none.
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
