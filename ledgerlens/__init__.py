@@ -7,6 +7,7 @@ Everything is a function from Spark DataFrames to Spark DataFrames. The sub-pack
 - ``operators``: ledger, feature, token, watchlist, label and graph operators.
 - ``plans``: end-to-end jobs, each taking ``(spark, data_dir)`` and writing its tables.
 - ``streaming``: Structured Streaming versions of ingestion, features and alerts.
+- ``session``: session settings sized from the input, for deployments that want them.
 """
 
 __version__ = "0.1.0"
