@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import bpe, fingerprints, html_text, language, packing, token_counts
+from ledgerlens.llm import (
+    bpe,
+    chunks,
+    embeddings,
+    fingerprints,
+    html_text,
+    language,
+    minhash,
+    packing,
+    repeats,
+    token_counts,
+)
 from ledgerlens.llm.words import tokenizer_path
 from ledgerlens.sources.tables import table_path
 
@@ -17,6 +28,26 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents with at least 80% of their word pairs in common."""
+    return minhash.near_duplicates(_documents(spark, data_dir), words=2)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of equally labelled vectors with a cosine of at least 0.98."""
+    return embeddings.near_duplicate_vectors(spark.read.parquet(table_path(data_dir, "embeddings")))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when strings of 50 bytes from earlier documents go."""
+    return repeats.removal_report(_documents(spark, data_dir))
+
+
+def find_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of every document that earlier documents hold too, found by chunk digests."""
+    return chunks.passage_report(_documents(spark, data_dir))
+
+
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of every crawled page."""
     return html_text.extract_text(spark.read.parquet(table_path(data_dir, "pages")))
