@@ -10,14 +10,13 @@ not the number of words.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerlens.llm.blocks import text_blocks, texts_of
 from ledgerlens.llm.words import WORDS_KEPT, WordTable, pack_ids
@@ -107,13 +106,9 @@ class WordEncoder(WordTable):
     """
 
     def __init__(self, path: str, words_kept: int = WORDS_KEPT) -> None:
-        super().__init__(words_kept)
-        self.tokenizer = Tokenizer.from_file(path)
+        super().__init__(path, words_kept)
         self.merges = Merges(path)
         self.to_byte = {ord(c): b for b, c in enumerate(byte_characters())}
-        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        names = sorted(self.special, key=len, reverse=True)
-        self.special_pattern = re.compile("|".join(map(re.escape, names)) or "(?!)")
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.names = [self.tokenizer.id_to_token(i) for i in range(size)]
 
@@ -150,6 +145,12 @@ class WordEncoder(WordTable):
         return " ".join([self.names[i] for i in np.frombuffer(ids, "<u4").tolist()])
 
 
+@cache
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps its words from task to task."""
+    return WordEncoder(vocabulary)
+
+
 def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``doc_id, ids, decoded`` for every document: the token ids of its whole text, packed
     by ``pack_ids``, and the text that these ids decode to.
@@ -159,9 +160,9 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = word_encoder(vocabulary)
         for block in text_blocks(batches):
-            ids = list(encoder.encode(texts_of(block)))
+            ids = encoder.encode(texts_of(block))
             decoded = [encoder.decode(i) for i in ids]
             yield pa.record_batch(
                 [block["doc_id"], pa.array(ids, pa.binary()), pa.array(decoded, pa.string())],

@@ -29,6 +29,7 @@ from ledgerlens.llm.links import (
     tasks,
     to_compare,
 )
+from ledgerlens.llm.words import hash_runs, mix
 from ledgerlens.operators.skew import broadcast_if_small
 from ledgerlens.sources.sinks import cut_lineage
 
@@ -43,13 +44,6 @@ _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def mix(h: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers (the finaliser of splitmix64)."""
-    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return h ^ (h >> np.uint64(31))
-
-
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word, in order. Words are what ASCII white space separates."""
     symbols = np.frombuffer(text.strip(), np.uint8)
@@ -57,11 +51,7 @@ def word_hashes(text: bytes) -> np.ndarray:
         return np.zeros(0, np.uint64)
     white = _WHITE[symbols]
     starts = np.flatnonzero(~white & np.concatenate([[True], white[:-1]]))
-    # Every byte is scrambled together with its place in the word; a word is their sum.
-    place = np.arange(len(symbols)) - np.repeat(starts, np.diff(np.append(starts, len(symbols))))
-    salted = mix(symbols.astype(np.uint64) << np.uint64(32) | place.astype(np.uint64))
-    salted[white] = 0
-    return mix(np.add.reduceat(salted, starts))
+    return hash_runs(symbols, starts, white)
 
 
 def shingle_set(text: str, words: int) -> np.ndarray:

@@ -9,11 +9,11 @@ that trains in batches without a padding token.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerlens.llm.blocks import text_blocks, texts_of
 from ledgerlens.llm.words import WordTable, pack_ids
@@ -33,17 +33,17 @@ def binary_lengths(n: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
 class WordIds(WordTable):
     """Packed ids of texts, with new words encoded by the tokenizers library."""
 
-    def __init__(self, path: str) -> None:
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-
     def encode_words(self, words: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         return [pack_ids(e.ids) for e in found]
 
 
+@cache
+def word_ids(vocabulary: str) -> WordIds:
+    """The encoder of a Python worker, which keeps its words from task to task."""
+    return WordIds(vocabulary)
+
+
 def pack_documents(
     docs: DataFrame,
     vocabulary: str,
@@ -61,7 +61,7 @@ def pack_documents(
     end = pack_ids([end_id])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(vocabulary)
+        words = word_ids(vocabulary)
         for block in text_blocks(batches):
             rows = []
             for doc_id, ids in zip(block["doc_id"].to_pylist(), words.encode(texts_of(block))):

@@ -26,7 +26,7 @@ from ledgerlens.llm.blocks import text_blocks, texts_of
 from ledgerlens.llm.bpe import Merges
 
 CONTEXT_TOKENS = 1024
-ARCS_KEPT = 800_000
+ARCS_KEPT = 500_000
 CHUNK = 64
 
 # Classes of characters. Letters that can follow an apostrophe in a contraction ('s 't 'm 'd
@@ -156,6 +156,12 @@ class TokenCounter:
         return special + np.bincount(owners, counts, len(texts)).astype(np.int64)
 
 
+@cache
+def token_counter(vocabulary: str) -> TokenCounter:
+    """The counter of a Python worker, which keeps its arcs from task to task."""
+    return TokenCounter(vocabulary)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = CONTEXT_TOKENS) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for every document.
 
@@ -165,7 +171,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int = CONTEXT_TOKENS)
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(vocabulary)
+        counter = token_counter(vocabulary)
         for block in text_blocks(batches):
             texts = texts_of(block)
             size = [len(t.encode()) for t in texts]
