@@ -14,6 +14,8 @@ shuffle carries the anchors and pieces, so no shard has to hold the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,38 +24,48 @@ from pyspark.sql import functions as F
 from zstandard import ZstdCompressor, ZstdDecompressor
 
 from ledgerlens.llm.blocks import text_blocks, texts_of
-from ledgerlens.llm.minhash import mix
+from ledgerlens.llm.words import hash_runs, mix
 
 WINDOW = 50
 ANCHOR = 16
+# Shards per shuffle partition. A task sorts one shard at a time, which bounds its memory.
+SHARDS_PER_TASK = 16
 
 
 def eights(raw: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on, as one integer that sorts as they do."""
-    return np.lib.stride_tricks.sliding_window_view(raw, 8).copy().view(">u8")[:, 0].astype(np.uint64)
+    word = raw.astype(np.uint64)
+    for width in (1, 2, 4):
+        word = word[:-width] << np.uint64(8 * width) | word[width:]
+    return word
 
 
-def anchors(raw: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each string of ``window`` bytes where its anchor starts, and the anchor hashes of
-    every place. Equal strings have their anchor at the same offset."""
+def anchors(raw: np.ndarray, window: int) -> np.ndarray:
+    """The anchor hash of the ``window``-byte string from each place on."""
     words = eights(raw)
-    hashes = mix(mix(words[: len(raw) - ANCHOR + 1]) + words[8 : len(raw) - ANCHOR + 9])
-    span = window - ANCHOR + 1
-    # Lowest hash of each span by doubling; its place is found again within the span.
-    place = np.arange(len(hashes))
-    width = 1
+    lowest = mix(mix(words[: len(raw) - ANCHOR + 1]) + words[8 : len(raw) - ANCHOR + 9])
+    width, span = 1, window - ANCHOR + 1
     while width < span:
         step = min(width, span - width)
-        left, right = place[:-step], place[step:]
-        place = np.where(hashes[right] < hashes[left], right, left)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
         width += step
-    return place, hashes
+    return lowest
 
 
-def runs(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of equal values start and stop."""
-    starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
-    return starts, np.append(starts[1:], len(owner))
+def runs(*owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of rows with equal values start and stop."""
+    new = np.zeros(len(owners[0]), bool)
+    new[:1] = True
+    for owner in owners:
+        new[1:] |= owner[1:] != owner[:-1]
+    starts = np.flatnonzero(new)
+    return starts, np.append(starts[1:], len(new))[: len(starts)]
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of ranges, one range after the other."""
+    after = np.cumsum(sizes)
+    return np.repeat(starts - (after - sizes), sizes) + np.arange(after[-1] if len(after) else 0)
 
 
 def rank_suffixes(raw: np.ndarray, window: int) -> np.ndarray:
@@ -61,166 +73,207 @@ def rank_suffixes(raw: np.ndarray, window: int) -> np.ndarray:
     rank, width = np.unique(eights(raw), return_inverse=True)[1], 8
     while width < window:
         step = min(width, window - width)
-        pairs = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
-        rank = np.unique(pairs, return_inverse=True)[1]
+        rank = np.unique(rank[:-step] * len(raw) + rank[step:], return_inverse=True)[1]
         width += step
     return rank
 
 
-def _shards(spark: SparkSession) -> int:
+def string_runs(
+    block: pa.RecordBatch, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a block of texts, where each text starts in them, and the runs of
+    neighbouring strings with one anchor: anchor hash, text, start and number of strings."""
+    parts = [t.encode() for t in texts_of(block)]
+    raw = np.frombuffer(b"".join(parts), np.uint8)
+    size = np.fromiter(map(len, parts), np.int64, len(parts))
+    first = np.cumsum(size) - size
+    if len(raw) < window:
+        none = np.zeros(0, np.int64)
+        return raw, first, none.astype(np.uint64), none, none, none
+    lowest = anchors(raw, window)
+    text = np.repeat(np.arange(len(parts)), size)
+    whole = text[: len(lowest)] == text[window - 1 :]  # the string doesn't cross into the next text
+    starts, stops = runs(lowest, text[: len(lowest)], whole)
+    keep = whole[starts]
+    starts, stops = starts[keep], stops[keep]
+    return raw, first, lowest[starts], text[starts], starts, stops - starts
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _deal(shard: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
-    order = np.argsort(shard, kind="stable")
-    starts, stops = runs(shard[order])
-    for a, b in zip(starts.tolist(), stops.tolist()):
-        yield int(shard[order[a]]), [c[order[a:b]] for c in columns]
+def lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """The values from each start to the next as lists."""
+    offsets = np.append(starts, len(values)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
 def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """``doc_id, shared``: packed hashes of the anchors of a document that also occur in
-    another one."""
-    shards = _shards(texts.sparkSession)
+    """``doc_id, shared``: the hashes of a document's anchors that also occur in others."""
+    tasks = _shuffle_tasks(texts.sparkSession)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes=16_000_000):
-            hashes, ids = [], []
-            for doc_id, text in zip(block["doc_id"].to_pylist(), texts_of(block)):
-                raw = np.frombuffer(text.encode(), np.uint8)
-                if len(raw) >= window:
-                    place, every = anchors(raw, window)
-                    own = np.unique(every[np.unique(place)])
-                    hashes.append(own)
-                    ids.append(np.full(len(own), doc_id))
-            if hashes:
-                flat, owner = np.concatenate(hashes), np.concatenate(ids)
-                dealt = list(_deal(flat % np.uint64(shards), flat, owner))
-                pack = ZstdCompressor(1).compress
-                yield pa.record_batch(
-                    [
-                        pa.array([s for s, _ in dealt], pa.int32()),
-                        pa.array([c[0].tobytes() for _, c in dealt], pa.binary()),
-                        pa.array([pack(c[1].tobytes()) for _, c in dealt], pa.binary()),
-                    ],
-                    ["shard", "hashes", "ids"],
-                )
+        pack = ZstdCompressor(1).compress
+        for block in text_blocks(batches):
+            _, _, anchor, text, _, _ = string_runs(block, window)
+            if not len(anchor):
+                continue
+            shard = (anchor % np.uint64(tasks)).astype(np.int32)
+            order = np.argsort(shard, kind="stable")
+            starts, stops = runs(shard[order])
+            hashes, owner = anchor[order], block["doc_id"].to_numpy()[text[order]]
+            yield pa.record_batch(
+                [
+                    pa.array(shard[order[starts]]),
+                    pa.array([hashes[a:b].tobytes() for a, b in zip(starts, stops)], pa.binary()),
+                    pa.array([pack(owner[a:b].tobytes()) for a, b in zip(starts, stops)], pa.binary()),
+                ],
+                ["shard", "hashes", "ids"],
+            )
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = ZstdDecompressor().decompress
-        hashes, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        hashes, ids = [], []
         for batch in batches:
             hashes += [np.frombuffer(x, np.uint64) for x in batch["hashes"].to_pylist()]
             ids += [np.frombuffer(unpack(x), np.int64) for x in batch["ids"].to_pylist()]
-        flat, owner = np.concatenate(hashes), np.concatenate(ids)
-        if not len(flat):
+        if not hashes:
             return
+        flat, owner = np.concatenate(hashes), np.concatenate(ids)
         order = np.argsort(flat, kind="stable")
-        starts, stops = runs(flat[order])
-        shared = order[np.repeat(stops - starts > 1, stops - starts)]
-        found = [(i, h.tobytes()) for i, (h,) in _deal(owner[shared], flat[shared])] if len(shared) else []
+        flat, owner = flat[order], owner[order]
+        starts, stops = runs(flat)
+        several = np.minimum.reduceat(owner, starts) < np.maximum.reduceat(owner, starts)
+        shared = np.repeat(several, stops - starts)
+        flat, owner = flat[shared], owner[shared]
+        order = np.argsort(owner, kind="stable")
+        starts, _ = runs(owner[order])
         yield pa.record_batch(
-            [pa.array([i for i, _ in found], pa.int64()), pa.array([h for _, h in found], pa.binary())],
+            [pa.array(owner[order[starts]]), lists(flat[order].view(np.int64), starts)],
             ["doc_id", "shared"],
         )
 
     return (
         texts.mapInArrow(find, "shard int, hashes binary, ids binary")
-        .repartition(shards, "shard")
-        .mapInArrow(match, "doc_id long, shared binary")
+        .repartition(tasks, "shard")
+        .mapInArrow(match, "doc_id long, shared array<long>")
         .groupBy("doc_id")
-        .agg(F.collect_list("shared").alias("shared"))
+        .agg(F.flatten(F.collect_list("shared")).alias("shared"))
     )
 
 
+def covered(
+    anchor: np.ndarray, doc: np.ndarray, size: np.ndarray, raw: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The strings in a shard's pieces of text that a lower document has too: the piece and
+    the offset in it. ``size`` is the length of each piece in ``raw``."""
+    first = np.cumsum(size) - size
+    strings = size - window + 1
+    same = np.unique(hash_runs(raw, first) + anchor, return_inverse=True)[1]
+    lowest = np.full(len(doc), np.iinfo(np.int64).max)
+    np.minimum.at(lowest, same, doc)
+    copied = doc > lowest[same]
+    # Only where an anchor has different surroundings do single strings need comparing, and
+    # then one piece of each kind stands for its copies.
+    anchors_seen, group = np.unique(anchor, return_inverse=True)
+    low, high = np.full(len(anchors_seen), len(doc)), np.zeros(len(anchors_seen), np.int64)
+    np.minimum.at(low, group, same)
+    np.maximum.at(high, group, same)
+    open_pieces = np.flatnonzero(~copied & (low < high)[group])
+    pieces, offsets = [np.repeat(np.flatnonzero(copied), strings[copied])], [spread(np.zeros(copied.sum(), np.int64), strings[copied])]
+    if len(open_pieces):
+        held = size[open_pieces]
+        rank = rank_suffixes(raw[spread(first[open_pieces], held)], window)
+        piece = np.repeat(open_pieces, strings[open_pieces])
+        rank = rank[spread(np.cumsum(held) - held, strings[open_pieces])]
+        lowest = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(lowest, rank, doc[piece])
+        repeated = lowest[rank] < doc[piece]
+        pieces.append(piece[repeated])
+        offsets.append(spread(np.zeros(len(open_pieces), np.int64), strings[open_pieces])[repeated])
+    return np.concatenate(pieces), np.concatenate(offsets)
+
+
 def repeated_strings(texts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, spans``: packed starts and stops of the byte ranges of a text that are covered
-    by ``window``-byte strings also starting in a document with a lower ``doc_id``.
+    """``doc_id, spans``: starts and stops, in turn, of the byte ranges of a text that are
+    covered by ``window``-byte strings also starting in a document with a lower ``doc_id``.
 
     ``texts`` has one row for each ``doc_id``. Ranges may touch or overlap.
     """
-    shards = _shards(texts.sparkSession)
+    tasks = _shuffle_tasks(texts.sparkSession)
+    shards = tasks * SHARDS_PER_TASK
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, block_bytes=16_000_000):
-            found = []
-            for doc_id, text, shared in zip(
-                block["doc_id"].to_pylist(), texts_of(block), block["shared"].to_pylist()
-            ):
-                raw = np.frombuffer(text.encode(), np.uint8)
-                place, hashes = anchors(raw, window)
-                starts, stops = runs(place)
-                own = hashes[place[starts]]
-                sent = np.isin(own, np.frombuffer(b"".join(shared), np.uint64))
-                for h, a, b in zip(own[sent].tolist(), starts[sent].tolist(), stops[sent].tolist()):
-                    found.append((h % shards, h, doc_id, a, raw[a : b + window - 1].tobytes()))
-            found.sort(key=lambda x: x[:3])
-            pack = ZstdCompressor(1).compress
-            bounds = runs(np.array([f[0] for f in found])) if found else ([], [])
-            dealt = [found[a:b] for a, b in zip(*bounds)]
+        pack = ZstdCompressor(1).compress
+        for block in text_blocks(batches):
+            raw, first, anchor, text, start, strings = string_runs(block, window)
+            shared = block["shared"]
+            owner = np.repeat(np.arange(block.num_rows), np.diff(shared.offsets.to_numpy()))
+            known = shared.flatten().to_numpy().view(np.uint64)
+            sent = np.isin(anchor ^ mix(text.astype(np.uint64)), known ^ mix(owner.astype(np.uint64)))
+            anchor, text, start, strings = (x[sent] for x in (anchor, text, start, strings))
+            if not len(anchor):
+                continue
+            shard = (anchor // np.uint64(tasks) % np.uint64(shards)).astype(np.int32)
+            order = np.lexsort([anchor, shard])
+            shard, anchor, text, start, strings = (
+                x[order] for x in (shard, anchor, text, start, strings)
+            )
+            size = strings + window - 1
+            pieces = raw[spread(start, size)]
+            places = np.stack(
+                [anchor.view(np.int64), block["doc_id"].to_numpy()[text], start - first[text], size], axis=1
+            )
+            ends = np.append(0, np.cumsum(size))
+            bounds = list(zip(*runs(shard)))
             yield pa.record_batch(
                 [
-                    pa.array([d[0][0] for d in dealt], pa.int32()),
-                    pa.array([pack(np.array([f[2:4] for f in d], np.int64).tobytes()) for d in dealt], pa.binary()),
-                    pa.array([np.array([len(f[4]) for f in d], np.int32).tobytes() for d in dealt], pa.binary()),
-                    pa.array([pack(b"".join([f[4] for f in d])) for d in dealt], pa.binary()),
+                    pa.array([shard[a] for a, _ in bounds], pa.int32()),
+                    pa.array([pack(places[a:b].T.tobytes()) for a, b in bounds], pa.binary()),
+                    pa.array([pack(pieces[ends[a] : ends[b]].tobytes()) for a, b in bounds], pa.binary()),
                 ],
-                ["shard", "places", "sizes", "pieces"],
+                ["shard", "places", "pieces"],
             )
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = ZstdDecompressor().decompress
-        places, sizes, pieces = [], [], []
-        for batch in batches:
-            places += [np.frombuffer(unpack(x), np.int64) for x in batch["places"].to_pylist()]
-            sizes += [np.frombuffer(x, np.int32) for x in batch["sizes"].to_pylist()]
-            pieces += [unpack(x) for x in batch["pieces"].to_pylist()]
-        if not pieces:
-            return
-        ids, start = np.concatenate(places).reshape(-1, 2).T
-        size = np.concatenate(sizes).astype(np.int64)
-        raw = np.frombuffer(b"".join(pieces), np.uint8)
-        first = np.cumsum(size) - size
-        windows = size - window + 1
-        piece = np.repeat(np.arange(len(size)), windows)
-        offset = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
-        rank = rank_suffixes(raw, window)[first[piece] + offset]
-        lowest = np.full(int(rank.max()) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(lowest, rank, ids[piece])
-        repeated = np.flatnonzero(lowest[rank] < ids[piece])
-        if not len(repeated):
-            return
-        at = start[piece[repeated]] + offset[repeated]
-        owner = ids[piece[repeated]]
-        order = np.lexsort([at, owner])
-        at, owner = at[order], owner[order]
-        new = np.concatenate([[True], (np.diff(at) > window) | (np.diff(owner) != 0)])
-        begins = np.flatnonzero(new)
-        ends = np.append(begins[1:], len(at)) - 1
-        spans = np.stack([at[begins], at[ends] + window], axis=1)
-        a, b = runs(owner[begins])
-        yield pa.record_batch(
-            [
-                pa.array(owner[begins][a]),
-                pa.array([spans[x:y].tobytes() for x, y in zip(a, b)], pa.binary()),
-            ],
-            ["doc_id", "spans"],
-        )
+        rows = (r for batch in batches for r in zip(*(batch[c].to_pylist() for c in batch.schema.names)))
+        for _, held in groupby(rows, key=itemgetter(0)):
+            _, places, pieces = zip(*held)
+            anchor, doc, start, size = np.concatenate(
+                [np.frombuffer(unpack(x), np.int64).reshape(4, -1) for x in places], axis=1
+            )
+            raw = np.frombuffer(b"".join([unpack(x) for x in pieces]), np.uint8)
+            piece, offset = covered(anchor.view(np.uint64), doc, size, raw, window)
+            at, owner = start[piece] + offset, doc[piece]
+            order = np.lexsort([at, owner])
+            at, owner = at[order], owner[order]
+            new = np.ones(len(at), bool)
+            new[1:] = (np.diff(at) > window) | (np.diff(owner) != 0)
+            begins = np.flatnonzero(new)
+            ends = np.append(begins[1:], len(at))[: len(begins)] - 1
+            spans = np.stack([at[begins], at[ends] + window], axis=1).reshape(-1)
+            own, _ = runs(owner[begins])
+            yield pa.record_batch(
+                [pa.array(owner[begins[own]]), lists(spans, 2 * own)], ["doc_id", "spans"]
+            )
 
     return (
         texts.join(shared_anchors(texts, window), "doc_id")
-        .mapInArrow(cut, "shard int, places binary, sizes binary, pieces binary")
-        .repartition(shards, "shard")
-        .mapInArrow(match, "doc_id long, spans binary")
+        .mapInArrow(cut, "shard int, places binary, pieces binary")
+        .repartition(tasks, "shard")
+        .sortWithinPartitions("shard")
+        .mapInArrow(match, "doc_id long, spans array<long>")
         .groupBy("doc_id")
-        .agg(F.collect_list("spans").alias("spans"))
+        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
 
 
-def merged_spans(packed: list[bytes] | None) -> list[tuple[int, int]]:
+def merged_spans(ranges: list[int] | None) -> list[tuple[int, int]]:
     """Ranges of ``repeated_strings`` joined where they touch or overlap, in order."""
     merged: list[tuple[int, int]] = []
-    for a, b in sorted(np.frombuffer(b"".join(packed or []), np.int64).reshape(-1, 2).tolist()):
+    for a, b in sorted(zip((ranges or [])[::2], (ranges or [])[1::2])):
         if merged and a <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(b, merged[-1][1])
         else:
@@ -254,10 +307,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, as_text: bool = False)
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             rows = []
-            for doc_id, text, packed in zip(
+            for doc_id, text, ranges in zip(
                 block["doc_id"].to_pylist(), texts_of(block), block["spans"].to_pylist()
             ):
-                raw, spans = text.encode(), merged_spans(packed)
+                raw, spans = text.encode(), merged_spans(ranges)
                 if as_text:
                     spans = [whole_characters(raw, s) for s in spans]
                 edges = [0, *(x for span in spans for x in span), len(raw)]
