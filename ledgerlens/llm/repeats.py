@@ -14,8 +14,6 @@ shuffle carries the anchors and pieces, so no shard has to hold the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -103,14 +101,14 @@ def _shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
-    """The values from each start to the next as lists."""
-    offsets = np.append(starts, len(values)).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+def short(anchor: np.ndarray) -> np.ndarray:
+    """The upper half of anchor hashes. It is enough to look for partners within a shard, which
+    the lower half names; a chance match only sends a piece of text in vain."""
+    return (anchor >> np.uint64(32)).astype(np.uint32)
 
 
 def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """``doc_id, shared``: the hashes of a document's anchors that also occur in others."""
+    """``doc_id, shared``: short hashes of a document's anchors that also occur in others."""
     tasks = _shuffle_tasks(texts.sparkSession)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +120,7 @@ def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
             shard = (anchor % np.uint64(tasks)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
             starts, stops = runs(shard[order])
-            hashes, owner = anchor[order], block["doc_id"].to_numpy()[text[order]]
+            hashes, owner = short(anchor[order]), block["doc_id"].to_numpy()[text[order]]
             yield pa.record_batch(
                 [
                     pa.array(shard[order[starts]]),
@@ -136,7 +134,7 @@ def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
         unpack = ZstdDecompressor().decompress
         hashes, ids = [], []
         for batch in batches:
-            hashes += [np.frombuffer(x, np.uint64) for x in batch["hashes"].to_pylist()]
+            hashes += [np.frombuffer(x, np.uint32) for x in batch["hashes"].to_pylist()]
             ids += [np.frombuffer(unpack(x), np.int64) for x in batch["ids"].to_pylist()]
         if not hashes:
             return
@@ -146,20 +144,16 @@ def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
         starts, stops = runs(flat)
         several = np.minimum.reduceat(owner, starts) < np.maximum.reduceat(owner, starts)
         shared = np.repeat(several, stops - starts)
-        flat, owner = flat[shared], owner[shared]
-        order = np.argsort(owner, kind="stable")
-        starts, _ = runs(owner[order])
         yield pa.record_batch(
-            [pa.array(owner[order[starts]]), lists(flat[order].view(np.int64), starts)],
-            ["doc_id", "shared"],
+            [pa.array(owner[shared]), pa.array(flat[shared].view(np.int32))], ["doc_id", "anchor"]
         )
 
     return (
         texts.mapInArrow(find, "shard int, hashes binary, ids binary")
         .repartition(tasks, "shard")
-        .mapInArrow(match, "doc_id long, shared array<long>")
+        .mapInArrow(match, "doc_id long, anchor int")
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("shared")).alias("shared"))
+        .agg(F.collect_list("anchor").alias("shared"))
     )
 
 
@@ -196,13 +190,12 @@ def covered(
 
 
 def repeated_strings(texts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``doc_id, spans``: starts and stops, in turn, of the byte ranges of a text that are
+    """``doc_id, spans``: ``start`` and ``stop`` of the byte ranges of a text that are
     covered by ``window``-byte strings also starting in a document with a lower ``doc_id``.
 
     ``texts`` has one row for each ``doc_id``. Ranges may touch or overlap.
     """
     tasks = _shuffle_tasks(texts.sparkSession)
-    shards = tasks * SHARDS_PER_TASK
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = ZstdCompressor(1).compress
@@ -210,12 +203,13 @@ def repeated_strings(texts: DataFrame, window: int = WINDOW) -> DataFrame:
             raw, first, anchor, text, start, strings = string_runs(block, window)
             shared = block["shared"]
             owner = np.repeat(np.arange(block.num_rows), np.diff(shared.offsets.to_numpy()))
-            known = shared.flatten().to_numpy().view(np.uint64)
-            sent = np.isin(anchor ^ mix(text.astype(np.uint64)), known ^ mix(owner.astype(np.uint64)))
+            known = shared.flatten().to_numpy().view(np.uint32)
+            sent = np.isin(text << 32 | short(anchor), owner << 32 | known)
             anchor, text, start, strings = (x[sent] for x in (anchor, text, start, strings))
             if not len(anchor):
                 continue
-            shard = (anchor // np.uint64(tasks) % np.uint64(shards)).astype(np.int32)
+            part = anchor // np.uint64(tasks) % np.uint64(SHARDS_PER_TASK)
+            shard = (anchor % np.uint64(tasks) * np.uint64(SHARDS_PER_TASK) + part).astype(np.int64)
             order = np.lexsort([anchor, shard])
             shard, anchor, text, start, strings = (
                 x[order] for x in (shard, anchor, text, start, strings)
@@ -226,21 +220,30 @@ def repeated_strings(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                 [anchor.view(np.int64), block["doc_id"].to_numpy()[text], start - first[text], size], axis=1
             )
             ends = np.append(0, np.cumsum(size))
-            bounds = list(zip(*runs(shard)))
+            cuts = np.searchsorted(shard, np.arange(tasks * SHARDS_PER_TASK + 1)).reshape(-1)
+            rows = []
+            for task in np.unique(shard // SHARDS_PER_TASK).tolist():
+                own = cuts[task * SHARDS_PER_TASK : (task + 1) * SHARDS_PER_TASK + 1].tolist()
+                bounds = list(zip(own, own[1:]))
+                rows.append(
+                    (
+                        task,
+                        [pack(places[a:b].T.tobytes()) for a, b in bounds],
+                        [pack(pieces[ends[a] : ends[b]].tobytes()) for a, b in bounds],
+                    )
+                )
+            types = (pa.int32(), pa.list_(pa.binary()), pa.list_(pa.binary()))
             yield pa.record_batch(
-                [
-                    pa.array([shard[a] for a, _ in bounds], pa.int32()),
-                    pa.array([pack(places[a:b].T.tobytes()) for a, b in bounds], pa.binary()),
-                    pa.array([pack(pieces[ends[a] : ends[b]].tobytes()) for a, b in bounds], pa.binary()),
-                ],
-                ["shard", "places", "pieces"],
+                [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["task", "places", "pieces"]
             )
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = ZstdDecompressor().decompress
-        rows = (r for batch in batches for r in zip(*(batch[c].to_pylist() for c in batch.schema.names)))
-        for _, held in groupby(rows, key=itemgetter(0)):
-            _, places, pieces = zip(*held)
+        held = [
+            row for b in batches for row in zip(b["places"].to_pylist(), b["pieces"].to_pylist())
+        ]
+        for shard in range(SHARDS_PER_TASK if held else 0):
+            places, pieces = zip(*((row[0][shard], row[1][shard]) for row in held))
             anchor, doc, start, size = np.concatenate(
                 [np.frombuffer(unpack(x), np.int64).reshape(4, -1) for x in places], axis=1
             )
@@ -253,27 +256,25 @@ def repeated_strings(texts: DataFrame, window: int = WINDOW) -> DataFrame:
             new[1:] = (np.diff(at) > window) | (np.diff(owner) != 0)
             begins = np.flatnonzero(new)
             ends = np.append(begins[1:], len(at))[: len(begins)] - 1
-            spans = np.stack([at[begins], at[ends] + window], axis=1).reshape(-1)
-            own, _ = runs(owner[begins])
             yield pa.record_batch(
-                [pa.array(owner[begins[own]]), lists(spans, 2 * own)], ["doc_id", "spans"]
+                [pa.array(x) for x in (owner[begins], at[begins], at[ends] + window)],
+                ["doc_id", "start", "stop"],
             )
 
     return (
         texts.join(shared_anchors(texts, window), "doc_id")
-        .mapInArrow(cut, "shard int, places binary, pieces binary")
-        .repartition(tasks, "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(match, "doc_id long, spans array<long>")
+        .mapInArrow(cut, "task int, places array<binary>, pieces array<binary>")
+        .repartition(tasks, "task")
+        .mapInArrow(match, "doc_id long, start long, stop long")
         .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("spans")).alias("spans"))
+        .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
 
 
-def merged_spans(ranges: list[int] | None) -> list[tuple[int, int]]:
+def merged_spans(ranges: list[dict[str, int]] | None) -> list[tuple[int, int]]:
     """Ranges of ``repeated_strings`` joined where they touch or overlap, in order."""
     merged: list[tuple[int, int]] = []
-    for a, b in sorted(zip((ranges or [])[::2], (ranges or [])[1::2])):
+    for a, b in sorted((r["start"], r["stop"]) for r in ranges or []):
         if merged and a <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(b, merged[-1][1])
         else:
