@@ -39,10 +39,12 @@ def _count_if(cond: Column) -> Column:
 
 def _value_stats(prefix: str, cond: Column) -> dict[str, Column]:
     v = F.when(cond, F.col("value"))
+    # A sum of equal doubles may round the mean just past them.
+    mean = F.greatest(F.min(v), F.least(F.max(v), F.avg(v)))
     return {
         f"{prefix}_min": zero_if_null(F.min(v)).cast("double"),
         f"{prefix}_max": zero_if_null(F.max(v)).cast("double"),
-        f"{prefix}_avg": zero_if_null(F.avg(v)).cast("double"),
+        f"{prefix}_avg": zero_if_null(mean).cast("double"),
         f"{prefix}_total": zero_if_null(F.sum(v)).cast("double"),
     }
 

@@ -5,19 +5,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerlens.operators import activity as act
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import ledger as led
 from ledgerlens.plans.common import BASE, LEDGER_CTE, clean_ledger, raw_table, with_ctes
-from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage, new_run_dir, write_table
+from ledgerlens.sources.sinks import new_run_dir, write_table
+from ledgerlens.sources.snapshots import replace_snapshot
 from ledgerlens.sources.tables import read_transfers, table_path
 from ledgerlens.streaming.changelog import read_batches
 from ledgerlens.streaming.jobs import stream_ingest, transfer_stream
 
 # Export files read per ingestion batch; each batch is persisted while it is written twice.
-INGEST_FILES_PER_BATCH = 100
+INGEST_FILES_PER_BATCH = 10_000
 
 
 def ingest_transfers(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
@@ -48,21 +48,12 @@ def ingest_legacy_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_legacy(spark: SparkSession, table: str, current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Merge legacy rows into the merged ledger table at ``table``; returns the table.
 
-    A new table gets every current row plus the legacy rows whose hash the current rows
-    lack. An existing table only gains the legacy rows whose hash it lacks, appended, so a
-    rerun with the same inputs writes nothing and nothing is ever rewritten.
+    The table holds every current row plus the legacy rows whose hash the current ones lack.
+    Both exports are merged anew and stored as the next snapshot, so new current rows appear
+    and a legacy row gives way once the current export has its hash. A rerun with the same
+    inputs writes nothing.
     """
-    try:
-        stored = spark.read.parquet(table)
-    except AnalysisException:
-        stored = None
-    if stored is None:
-        return write_table(led.merge_legacy(current, legacy), table)
-    checkpoint_dir(spark)
-    additions = led.legacy_additions(stored, legacy).transform(cut_lineage)
-    if not additions.isEmpty():
-        additions.write.mode("append").parquet(table)
-    return spark.read.parquet(table)
+    return replace_snapshot(led.merge_legacy(current, legacy), table)
 
 
 def merge_legacy_ledger(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:

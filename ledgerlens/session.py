@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 
 # Aim for shuffle partitions of about this many bytes (after adaptive coalescing).
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-# Legs double the rows and aggregation buffers widen them: shuffle bytes per input byte.
-SHUFFLE_EXPANSION = 2.0
+# Shuffle bytes per input byte: jobs read few columns and aggregate before they shuffle.
+SHUFFLE_SHARE = 0.1
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -24,7 +24,7 @@ def recommended_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     splits skewed join partitions. Scan splits match the shuffle target. Streaming state
     goes to RocksDB, since the feature state holds one row per address.
     """
-    shuffle_bytes = input_bytes * SHUFFLE_EXPANSION
+    shuffle_bytes = input_bytes * SHUFFLE_SHARE
     partitions = max(2 * total_cores, math.ceil(shuffle_bytes / TARGET_PARTITION_BYTES))
     size = f"{TARGET_PARTITION_BYTES // (1024 * 1024)}m"
     return {

@@ -17,6 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def publish(spark: SparkSession, attempt: str, target: str) -> None:
+    """Rename a finished folder to its final name, which must be free."""
+    source, fs = _path(spark, attempt)
+    to, _ = _path(spark, target)
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(source, to):
+        raise FileExistsError(f"could not publish {attempt} as {target}")
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

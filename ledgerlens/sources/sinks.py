@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlens.sources.fs import exists, publish
+
 # Session setting naming the shared folder job outputs go to; falls back to the warehouse.
 OUTPUT_DIR_CONF = "spark.ledgerlens.output.dir"
 
@@ -63,6 +65,19 @@ def write_table(
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def write_whole(frame: DataFrame, table: str, target: str) -> None:
+    """Write ``frame`` as the folder ``target`` inside ``table``, unless it is there already.
+
+    Each attempt gets a hidden folder of its own and is renamed when complete, so readers of
+    the table never see part of a write.
+    """
+    spark = frame.sparkSession
+    if not exists(spark, target):
+        attempt = f"{table}/_attempts/{uuid.uuid4().hex}"
+        frame.write.parquet(attempt)
+        publish(spark, attempt, target)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` checkpointed into the shared checkpoint folder, computed once.
 

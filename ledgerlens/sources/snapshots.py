@@ -11,20 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage
+from ledgerlens.sources.fs import exists
+from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage, write_whole
 
 SNAPSHOT = "snapshot"
 
 
 def latest_snapshot_id(spark: SparkSession, path: str) -> int | None:
     """Number of the newest snapshot at ``path``, or None if there is no table yet."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
+    if not exists(spark, path):
         return None
-    row = table.select(F.max(SNAPSHOT)).first()
+    row = spark.read.parquet(path).select(F.max(SNAPSHOT)).first()
     return None if row is None or row[0] is None else int(row[0])
 
 
@@ -61,7 +59,20 @@ def upsert_snapshot(incoming: DataFrame, path: str, key: list[str]) -> DataFrame
         # Materialise before appending, so the write never reads the folder it adds to.
         checkpoint_dir(spark)
         merged = merged.transform(cut_lineage)
-    merged.withColumn(SNAPSHOT, F.lit(next_id)).write.mode("append").partitionBy(
-        SNAPSHOT
-    ).parquet(path)
+    write_whole(merged, path, f"{path}/{SNAPSHOT}={next_id}")
     return read_latest(spark, path).select(*columns)
+
+
+def replace_snapshot(frame: DataFrame, path: str) -> DataFrame:
+    """Make ``frame`` the newest snapshot at ``path``, unless it equals the present one by row
+    count and sum of row hashes; returns the table's newest rows."""
+    spark = frame.sparkSession
+
+    def mark(rows: DataFrame) -> tuple:
+        hashes = F.xxhash64(*frame.columns).cast("decimal(20,0)")
+        return tuple(rows.agg(F.count(F.lit(1)), F.sum(hashes)).first())
+
+    latest = latest_snapshot_id(spark, path)
+    if latest is None or mark(frame) != mark(read_latest(spark, path)):
+        write_whole(frame, path, f"{path}/{SNAPSHOT}={0 if latest is None else latest + 1}")
+    return read_latest(spark, path).select(*frame.columns)

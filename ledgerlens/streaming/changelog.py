@@ -2,8 +2,9 @@
 
 Each micro-batch's changed rows are written under ``<table>/batch_id=<n>``. Spark replays a
 batch with the same id and the same data after a failure, so a batch whose folder already
-holds a committed write (its ``_SUCCESS`` marker) is skipped: restarts neither lose nor
-duplicate rows. The current table is the newest row per key, read with one grouping; a
+exists is skipped. The folder appears whole, by renaming a finished attempt, so a write that
+broke off leaves nothing to readers or to the replay, and restarts neither lose nor duplicate
+rows. The file system's rename must be atomic. The current table is the newest row per key, read with one grouping; a
 compacted snapshot bounds how many batches that grouping has to read.
 """
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.sources.fs import exists
+from ledgerlens.sources.sinks import write_whole
 
 BATCH = "batch_id"
 # Compacted snapshots live in a hidden folder (ignored when the batch folders are read),
@@ -34,9 +36,7 @@ def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
 
 def write_batch_once(frame: DataFrame, table: str, batch_id: int) -> None:
     """Append ``frame`` as batch ``batch_id`` of ``table`` unless that batch is committed."""
-    target = f"{table}/{BATCH}={batch_id}"
-    if not exists(frame.sparkSession, target + "/_SUCCESS"):
-        frame.write.mode("append").parquet(target)
+    write_whole(frame, table, f"{table}/{BATCH}={batch_id}")
 
 
 def read_batches(spark: SparkSession, table: str) -> DataFrame:
@@ -86,7 +86,6 @@ def compact_changelog(spark: SparkSession, table: str, key: list[str]) -> int |
         return None
     upto = int(row[0])
     target = f"{table}/{COMPACTED}/{UPTO}={upto}"
-    if not exists(spark, target + "/_SUCCESS"):
-        current = read_current(spark, table, key)
-        current.write.mode("append").parquet(target)
+    if not exists(spark, target):
+        write_whole(read_current(spark, table, key), table, target)
     return upto

@@ -38,8 +38,8 @@ from ledgerlens.streaming.changelog import (
     write_batch_once,
 )
 
-# How late (in block time) a row may arrive and still update its hour.
-LATENESS = "4 days"
+# Files are read however much older than the newest one they are.
+MAX_FILE_AGE = "36500d"
 
 
 def transfer_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,7 +48,7 @@ def transfer_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     ``source`` is a landing folder of Parquet files, or one file (then its folder is
     watched for that name only).
     """
-    reader = spark.readStream.schema(TRANSFERS)
+    reader = spark.readStream.schema(TRANSFERS).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, source):
@@ -165,13 +165,12 @@ def stream_hourly_type_counts(
 ) -> StreamingQuery:
     """Rows and native value per UTC hour of block time and type, as data arrives.
 
-    The watermark lets rows up to four days late (in block time) update their hour and
-    bounds the state to the open hours; each batch publishes the hours it changed.
+    Rows count however late they arrive, so a row with a wrong, future time loses no others.
+    The state holds one row per hour and type; each batch publishes the hours it changed.
     """
     ledger = normalize_transfers(stream).where(F.col("ts").isNotNull())
     counts = (
-        ledger.withWatermark("ts", LATENESS)
-        .groupBy(F.window("ts", "1 hour").alias("w"), "tx_type")
+        ledger.groupBy(F.window("ts", "1 hour").alias("w"), "tx_type")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.coalesce(

@@ -9,8 +9,8 @@ def test_partitions_grow_with_the_input():
     small = recommended_settings(10 * 1024**2, total_cores=8)
     big = recommended_settings(100 * 1024**4, total_cores=8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
-    # 100 TB doubled by the legs, at 256 MB per partition.
-    assert int(big["spark.sql.shuffle.partitions"]) == 200 * 1024**4 // TARGET_PARTITION_BYTES
+    # A tenth of 100 TB at 256 MB per partition: tens of thousands, which a driver can track.
+    assert int(big["spark.sql.shuffle.partitions"]) == 10 * 1024**4 // TARGET_PARTITION_BYTES
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
