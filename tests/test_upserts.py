@@ -42,3 +42,35 @@ def test_merge_rerun_adds_nothing(spark, sf001):
     # Each hash comes from one export only.
     origins = second.groupBy("tx_hash").agg(F.countDistinct("origin").alias("n"))
     assert origins.where("n > 1").count() == 0
+
+
+def test_merge_follows_the_current_export(spark, tmp_path):
+    from tests.builders import transfers
+
+    from ledgerlens.operators.ledger import normalize_transfers
+
+    def ledger(*hashes):
+        return normalize_transfers(
+            transfers(spark, [dict(sender="0xa", receiver="0xb", value=1.0, tx_hash=h) for h in hashes])
+        )
+
+    table = str(tmp_path / "merged")
+    legacy = ledger("h1", "h2")
+    first = ledger_jobs.upsert_legacy(spark, table, ledger("h3"), legacy)
+    assert first.count() == 3
+    later = ledger_jobs.upsert_legacy(spark, table, ledger("h3", "h4", "h1"), legacy)
+    assert {(r.tx_hash, r.origin) for r in later.collect()} == {
+        ("h1", "current"), ("h2", "legacy"), ("h3", "current"), ("h4", "current")
+    }
+    assert latest_snapshot_id(spark, table) == 1
+
+
+def test_mean_of_equal_values_stays_between_them(spark):
+    from tests.builders import transfers
+
+    from ledgerlens.operators.features import received_value_stats
+    from ledgerlens.operators.ledger import normalize_transfers
+
+    rows = transfers(spark, [dict(sender="0xa", receiver="0xb", value=0.1)] * 3)
+    stats = received_value_stats(normalize_transfers(rows)).where("address = '0xb'").first()
+    assert stats.received_min == stats.received_avg == stats.received_max == 0.1
