@@ -62,13 +62,24 @@ def seeded_hash(seed: str, col: Column | str) -> Column:
     return F.md5(F.concat(F.lit(seed), c))
 
 
-def utc_instant(value: str | _dt.datetime | _dt.date) -> Column:
-    """A timestamp literal read as UTC: 'YYYY-MM-DD', 'YYYY-MM-DD HH:MM[:SS]' or a datetime
-    (a naive one is taken as UTC). Independent of the session time zone."""
+def utc_datetime(value: str | _dt.datetime | _dt.date) -> _dt.datetime:
+    """An instant read as UTC: 'YYYY-MM-DD', 'YYYY-MM-DD HH:MM[:SS]' or a datetime (a naive one
+    is taken as UTC)."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
     elif isinstance(value, _dt.date) and not isinstance(value, _dt.datetime):
         value = _dt.datetime(value.year, value.month, value.day)
     if value.tzinfo is None:
         value = value.replace(tzinfo=_dt.timezone.utc)
-    return F.lit(value)
+    return value.astimezone(_dt.timezone.utc)
+
+
+def utc_instant(value: str | _dt.datetime | _dt.date) -> Column:
+    """A timestamp literal of ``utc_datetime``, independent of the session time zone."""
+    return F.lit(utc_datetime(value))
+
+
+def block_time_text(value: str | _dt.datetime | _dt.date) -> str:
+    """``utc_datetime`` written as block times are, in whole seconds."""
+    t = utc_datetime(value)
+    return f"{t.year:04d}/{t:%m/%d, %H:%M:%S}"

@@ -19,6 +19,7 @@ from ledgerlens.functions.columns import (
     zero_if_null,
 )
 from ledgerlens.operators.ledger import DEFAULT_CHAIN, Chain, address_legs
+from ledgerlens.operators.skew import split_hot_join
 
 
 def _out() -> Column:
@@ -82,6 +83,15 @@ def basic_features(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame
     return aggregate_legs(address_legs(ledger), basic_feature_aggs(chain))
 
 
+def basic_features_of(
+    ledger: DataFrame, addresses: DataFrame, chain: Chain = DEFAULT_CHAIN
+) -> DataFrame:
+    """Basic features of the given addresses (column ``address``) only: the others' legs are
+    dropped before anything is grouped."""
+    legs = split_hot_join(address_legs(ledger), addresses, "address", "address", how="left_semi")
+    return aggregate_legs(legs, basic_feature_aggs(chain))
+
+
 def window_basic_features(ledger: DataFrame, start, end, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
     """Basic features over the rows with ``start <= ts < end`` only."""
     ts = F.col("ts")
@@ -251,6 +261,74 @@ def token_contract_gap(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataF
     return aggregate_legs(legs, {"token_contract_gap_s": mean_gap_seconds(_t())})
 
 
+_DAY_S = 86400
+
+
+def forwarding_delay(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
+    """``address, receipts, forwarded, avg_delay_s``: for every receiver of native coin, its
+    receipts, those followed by a native send in the same second or later, and the mean whole
+    seconds until the first such send (0 if there is none). Transfers to oneself don't count.
+
+    The moves are first counted per second. The next send is then looked for inside each day,
+    and receipts left over wait for the first send of a later day, found among one row per
+    address and day. So the busiest address is spread over as many groups as it has days.
+    """
+    moves = ledger.where(
+        _type_is(chain.native) & F.col("ts").isNotNull() & (F.col("src") != F.col("dst"))
+    )
+    seconds = (
+        address_legs(moves)
+        .groupBy("address", _t().alias("t"))
+        .agg(_count_if(_in()).alias("received"), F.bool_or("is_out").alias("sends"))
+        .withColumn("day", F.floor(F.col("t") / _DAY_S))
+    )
+    onwards = Window.partitionBy("address", "day").orderBy(F.col("t").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    sent_at = F.when(F.col("sends"), F.col("t"))
+    next_send = F.col("next_send")
+    received = F.col("received")
+    day_end = (F.col("day") + 1) * _DAY_S
+    days = (
+        seconds.withColumn("next_send", F.min(sent_at).over(onwards))
+        .groupBy("address", "day")
+        .agg(
+            F.sum("received").alias("received"),
+            F.min(sent_at).alias("first_send"),
+            F.sum(F.when(next_send.isNotNull(), received).otherwise(0)).alias("same_day"),
+            F.sum(F.when(next_send.isNotNull(), received * (next_send - F.col("t"))).otherwise(0)).alias("delay"),
+            F.sum(F.when(next_send.isNull(), received).otherwise(0)).alias("waiting"),
+            F.sum(F.when(next_send.isNull(), received * (day_end - F.col("t"))).otherwise(0)).alias("to_day_end"),
+        )
+    )
+    later = Window.partitionBy("address").orderBy(F.col("day").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    later_send = F.col("later_send")
+    waited = F.col("to_day_end") + F.col("waiting") * (later_send - day_end)
+    return (
+        days.withColumn("later_send", F.min("first_send").over(later))
+        .groupBy("address")
+        .agg(
+            F.sum("received").alias("receipts"),
+            F.sum(
+                F.col("same_day") + F.when(later_send.isNotNull(), F.col("waiting")).otherwise(0)
+            ).alias("forwarded"),
+            F.sum(F.col("delay") + F.when(later_send.isNotNull(), waited).otherwise(0)).alias("_delay"),
+        )
+        .where(F.col("receipts") > 0)
+        .select(
+            "address",
+            "receipts",
+            "forwarded",
+            F.when(F.col("forwarded") > 0, F.expr("_delay div forwarded"))
+            .otherwise(0)
+            .cast("bigint")
+            .alias("avg_delay_s"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- the wide table
 
 def wide_features(ledger: DataFrame, registry, chain: Chain = DEFAULT_CHAIN) -> DataFrame:

@@ -13,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.skew import broadcast_row_limit, hot_key_count, split_hot_join, top_keys
+from ledgerlens.operators.skew import (
+    broadcast_row_limit,
+    fits_broadcast,
+    heavy_keys,
+    heavy_values,
+    split_hot_join,
+)
 from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage
 
 
@@ -30,13 +36,13 @@ def edge_list(ledger: DataFrame) -> DataFrame:
 
 
 def induced_edges(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Edges whose two ends are both vertices."""
+    """Edges whose two ends are both vertices. The busy addresses of both ends are counted in
+    one pass."""
     v = vertices.select(F.col("address").alias("_v"))
-    return (
-        split_hot_join(edges.select("src", "dst"), v, "src", "_v", how="left_semi")
-        .transform(lambda e: split_hot_join(e, v, "dst", "_v", how="left_semi"))
-        .select("src", "dst")
-    )
+    pairs = edges.select("src", "dst")
+    hot = None if fits_broadcast(v) else heavy_values(_messages(pairs), "target", "_v")
+    by_src = split_hot_join(pairs, v, "src", "_v", hot=hot, how="left_semi")
+    return split_hot_join(by_src, v, "dst", "_v", hot=hot, how="left_semi").select("src", "dst")
 
 
 def _messages(edges: DataFrame) -> DataFrame:
@@ -52,13 +58,12 @@ def _messages(edges: DataFrame) -> DataFrame:
     )
 
 
-def hot_vertices(vertices: DataFrame, weight: str | None = None, k: int | None = None) -> DataFrame | None:
-    """``address, weight`` of the ``k`` heaviest vertices by ``weight`` (e.g. their leg
-    count, an upper bound on their messages), or None without a weight column."""
+def hot_vertices(vertices: DataFrame, weight: str | None = None) -> DataFrame | None:
+    """``address, weight`` of the vertices too heavy for one task by ``weight`` (e.g. their
+    leg count, an upper bound on their messages), or None without a weight column."""
     if weight is None or weight not in vertices.columns:
         return None
-    k = hot_key_count(vertices.sparkSession) if k is None else k
-    return top_keys(vertices, "address", weight, k)
+    return heavy_keys(vertices, "address", weight)
 
 
 def neighbor_means(
@@ -67,6 +72,7 @@ def neighbor_means(
     columns: list[str],
     prefix: str = "mean_",
     hot: DataFrame | None = None,
+    targets: DataFrame | None = None,
 ) -> DataFrame:
     """``address`` plus the mean of each column over the messages a vertex receives (each
     edge sends each end's value to the other end); 0 when it receives none. One pass for all
@@ -74,17 +80,23 @@ def neighbor_means(
 
     Only messages between two vertices count. ``hot`` optionally names the busiest vertices
     with a weight (``address, weight``, e.g. from ``hot_vertices``) so the join can salt them
-    without counting messages first.
+    without counting messages first. With ``targets`` (column ``address``), only the means of
+    those vertices are computed, still over all their neighbours.
     """
     values = vertices.select(
         F.col("address").alias("source"), *[F.col(c).cast("double").alias(c) for c in columns]
     )
     hot_sources = None if hot is None else hot.select(F.col("address").alias("source"), "weight")
-    joined = split_hot_join(_messages(edges), values, "source", "source", hot=hot_sources)
+    messages = _messages(edges)
+    if targets is not None:
+        wanted = targets.select(F.col("address").alias("_wanted"))
+        messages = split_hot_join(messages, wanted, "target", "_wanted", how="left_semi")
+    joined = split_hot_join(messages, values, "source", "source", hot=hot_sources)
     means = joined.groupBy(F.col("target").alias("address")).agg(
         *[F.avg(c).alias(f"{prefix}{c}") for c in columns]
     )
-    return vertices.select("address").join(means, "address", "left").select(
+    asked = vertices if targets is None else targets
+    return asked.select("address").join(means, "address", "left").select(
         "address", *[F.coalesce(F.col(f"{prefix}{c}"), F.lit(0.0)).alias(f"{prefix}{c}") for c in columns]
     )
 
@@ -106,6 +118,56 @@ def repeated_neighbor_means(
     return current.select("address", *[F.col(c).alias(f"{prefix}{c}") for c in columns])
 
 
+def with_labelled_neighbors(labelled: DataFrame, edges: DataFrame, columns: list[str]) -> DataFrame:
+    """Labelled rows plus the mean of each column over their neighbours inside the labelled
+    set (``mean_<column>``)."""
+    hot = hot_vertices(labelled, "total_transactions")
+    means = neighbor_means(labelled, induced_edges(edges, labelled), columns, hot=hot)
+    return labelled.join(means, "address").select(
+        *labelled.columns, *[f"mean_{c}" for c in columns]
+    )
+
+
+def first_reached(moves: DataFrame, sources: DataFrame) -> DataFrame:
+    """``address, reached_at``: when something that starts at a source at any time and moves
+    along ``moves`` (``src, dst, ts``), never back in time, can first arrive at each other
+    address. Addresses it can't reach are absent.
+
+    Each round passes on from the addresses whose arrival got earlier, along the moves that
+    this newly opens: those from the new arrival until the former one. The loop ends when no
+    arrival gets earlier.
+    """
+    starts = sources.select(F.col("address").alias("_a")).distinct()
+    moves = moves.where(F.col("src") != F.col("dst")).select("src", "dst", "ts").distinct()
+    moves = cut_lineage(split_hot_join(moves, starts, "dst", "_a", how="left_anti"))
+    hot = heavy_values(moves, "src", "_a")
+
+    def arrivals(steps: DataFrame) -> DataFrame:
+        return steps.groupBy(F.col("dst").alias("address")).agg(F.min("ts").alias("reached_at"))
+
+    first = arrivals(split_hot_join(moves, starts, "src", "_a", hot=hot, how="left_semi"))
+    reached = cut_lineage(first)
+    changed = reached.withColumn("before", F.lit(None).cast("timestamp"))
+    while not changed.isEmpty():
+        opened = split_hot_join(moves, changed.withColumnRenamed("address", "_a"), "src", "_a", hot=hot)
+        ts, before = F.col("ts"), F.col("before")
+        step = arrivals(
+            opened.where((ts >= F.col("reached_at")) & (before.isNull() | (ts < before)))
+        )
+        known = reached.select("address", F.col("reached_at").alias("before"))
+        changed = cut_lineage(
+            step.join(known, "address", "left").where(
+                F.col("before").isNull() | (F.col("reached_at") < F.col("before"))
+            )
+        )
+        reached = cut_lineage(
+            reached.unionByName(changed.drop("before"))
+            .groupBy("address")
+            .agg(F.min("reached_at").alias("reached_at"))
+        )
+    return reached
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     """Each edge in both directions as ``(a, b)``, self-loops dropped, duplicates removed."""
     return (
@@ -133,7 +195,7 @@ def hop_distance(edges: DataFrame, sources: DataFrame, max_hops: int) -> DataFra
     checkpoint_dir(spark)
     adj = _undirected(edges).transform(cut_lineage)
     degree = adj.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
-    hot = top_keys(degree, "a", "n", hot_key_count(spark)).withColumnRenamed("a", "address")
+    hot = heavy_keys(degree, "a", "n").withColumnRenamed("a", "address")
     frontier = sources.select("address").distinct().transform(cut_lineage)
     visited = frontier.withColumn("hops", F.lit(0))
     for h in range(1, max_hops + 1):
@@ -202,7 +264,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     # and its neighbours. Each canonical edge (u, v) is seen from its smaller end u.
     both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     mins = _min_neighbour(both, "u", "v").withColumn("m", F.least("x", "m"))
-    hot = top_keys(mins, "x", "deg", hot_key_count(e.sparkSession))
+    hot = heavy_keys(mins, "x", "deg")
     joined = split_hot_join(e, mins.select("x", "m"), "u", "x", hot=hot)
     return joined.select(F.col("m").alias("u"), F.col("v")).where(F.col("u") != F.col("v")).distinct()
 
@@ -210,7 +272,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     # For each node x, x and its smaller neighbours are re-attached to the smallest of them.
     mins = _min_neighbour(e, "v", "u")
-    hot = top_keys(mins, "x", "deg", hot_key_count(e.sparkSession))
+    hot = heavy_keys(mins, "x", "deg")
     joined = split_hot_join(e, mins.select("x", "m"), "v", "x", hot=hot)
     moved = joined.select(F.col("m").alias("u"), F.col("u").alias("v")).where(
         F.col("u") != F.col("v")
@@ -247,7 +309,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     sizes = assigned.groupBy("root").agg(F.count(F.lit(1)).alias("component_size"))
     named = sizes.join(names, "root")
     # A giant component puts most addresses on one root: salt the biggest roots.
-    hot = top_keys(sizes, "root", "component_size", hot_key_count(edges.sparkSession))
+    hot = heavy_keys(sizes, "root", "component_size")
     return split_hot_join(assigned.select("address", "root"), named, "root", "root", hot=hot).select(
         "address", "component", "component_size"
     )
@@ -281,7 +343,7 @@ def pagerank(
     v = ids.select(F.col("vid").alias("address"))
     edges = edges_as_ids(edges, ids).transform(cut_lineage)
     out_deg = edges.groupBy(F.col("src").alias("address")).agg(F.count(F.lit(1)).alias("deg"))
-    hot = top_keys(out_deg, "address", "deg", hot_key_count(spark))
+    hot = heavy_keys(out_deg, "address", "deg")
     weighted = (
         split_hot_join(edges.select("src", "dst"), out_deg, "src", "address", hot=hot)
         .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))

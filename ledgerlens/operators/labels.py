@@ -10,11 +10,13 @@ filter, and only that one bucket, about 1/65,536 of the rows, is sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.base58 import with_base58check
 from ledgerlens.functions.columns import seeded_hash, utc_instant
-from ledgerlens.operators.ledger import address_legs
+from ledgerlens.operators.features import aggregate_legs, basic_feature_aggs
+from ledgerlens.operators.ledger import DEFAULT_CHAIN, Chain, address_legs
 from ledgerlens.operators.skew import broadcast_if_small
 
 DEFAULT_RATIO = 10
@@ -112,24 +114,53 @@ def labelled_dataset(
     )
 
 
-def period_overlap(ledger: DataFrame, train: tuple, test: tuple) -> DataFrame:
-    """Addresses active in both half-open periods ``[start, end)``."""
-    legs = address_legs(ledger).where(F.col("ts").isNotNull())
+def _in_period(period: tuple) -> Column:
+    start, end = period
     ts = F.col("ts")
+    return F.coalesce((ts >= utc_instant(start)) & (ts < utc_instant(end)), F.lit(False))
 
-    def inside(period: tuple):
-        start, end = period
-        return (ts >= utc_instant(start)) & (ts < utc_instant(end))
 
+def period_overlap(ledger: DataFrame, train: tuple, test: tuple) -> DataFrame:
+    """Addresses active in both half-open periods ``[start, end)``."""
     return (
-        legs.where(inside(train) | inside(test))
+        address_legs(ledger.where(_in_period(train) | _in_period(test)))
         .groupBy("address")
-        .agg(F.bool_or(inside(train)).alias("_train"), F.bool_or(inside(test)).alias("_test"))
+        .agg(F.bool_or(_in_period(train)).alias("_train"), F.bool_or(_in_period(test)).alias("_test"))
         .where(F.col("_train") & F.col("_test"))
         .select("address")
     )
 
 
-def overlap_features(features: DataFrame, overlap: DataFrame) -> DataFrame:
-    """Feature rows of the addresses active in both periods (both sides keyed by address)."""
-    return features.join(overlap, "address", "left_semi")
+def overlap_features(
+    ledger: DataFrame, train: tuple, test: tuple, chain: Chain = DEFAULT_CHAIN
+) -> DataFrame:
+    """Basic features, over the whole ledger, of the addresses active in both periods. The
+    periods are told in the same grouping as the features."""
+    periods = {"_train": F.bool_or(_in_period(train)), "_test": F.bool_or(_in_period(test))}
+    return (
+        aggregate_legs(address_legs(ledger), basic_feature_aggs(chain) | periods)
+        .where(F.col("_train") & F.col("_test"))
+        .drop(*periods)
+    )
+
+
+def first_reports(watchlist: DataFrame) -> DataFrame:
+    """``address, reported_at``: when each decodable reported address was first reported.
+    Reports without a time don't count."""
+    return (
+        with_base58check(watchlist.where(F.col("reported_at").isNotNull()), "address")
+        .where(F.col("hex_address").isNotNull())
+        .groupBy(F.col("hex_address").alias("_reported"))
+        .agg(F.min("reported_at").alias("reported_at"))
+        .withColumnRenamed("_reported", "address")
+    )
+
+
+def label_known_by(features: DataFrame, reports: DataFrame, end) -> DataFrame:
+    """``features`` with a ``label``: 1 for addresses reported before ``end``, else 0."""
+    known = reports.where(F.col("reported_at") < utc_instant(end)).select(
+        "address", F.lit(1).alias("label")
+    )
+    return features.join(broadcast_if_small(known), "address", "left").select(
+        *features.columns, F.coalesce("label", F.lit(0)).alias("label")
+    )

@@ -12,7 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import fold_case, parse_block_time, utc_instant
+from ledgerlens.functions.columns import (
+    block_time_text,
+    fold_case,
+    parse_block_time,
+    utc_instant,
+)
 
 @dataclass(frozen=True)
 class Chain:
@@ -72,6 +77,19 @@ def normalize_transfers(raw: DataFrame) -> DataFrame:
     )
 
 
+def raw_rows_within(raw: DataFrame, *periods: tuple) -> DataFrame:
+    """Raw rows that can fall into one of the half-open periods ``(start, end)``.
+
+    Block times in the export's form sort as text like the times they stand for, so this
+    range reaches the scan, where a filter on the parsed time can't. Text in any other form
+    may pass; the filter on the parsed time still has to follow.
+    """
+    within = F.lit(False)
+    for start, end in periods:
+        within = within | F.col("block_time").between(block_time_text(start), block_time_text(end))
+    return raw.where(within)
+
+
 def unparsed_block_times(raw: DataFrame) -> DataFrame:
     """Quarantine: raw rows, original columns, whose block time does not parse."""
     return raw.where(parse_block_time("block_time").isNull())

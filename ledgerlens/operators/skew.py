@@ -2,26 +2,28 @@
 
 Two tools:
 
-- ``broadcast_if_small``: broadcast a side only after counting it, with the ordinary
-  shuffle join as the fallback beyond the limit.
-- ``split_hot_join``: an equi-join whose big side is skewed on the key. The hottest keys
-  (at most ``hot_keys`` of them, so the broadcast of their salt counts is bounded) are
-  salted in proportion to their weight; every other key keeps one salt and can hold at most
-  ``1/hot_keys`` of the weight. One shuffle, one read of the big side. Spark's adaptive
-  skew handling stays on as a second line.
+- ``broadcast_if_small``: broadcast a side only after measuring its rows and bytes, with the
+  ordinary shuffle join as the fallback beyond the limits.
+- ``split_hot_join``: an equi-join whose big side is skewed on the key. Every key with more
+  than ``rows_per_task`` rows is salted in proportion to its weight. There are at most
+  ``rows / rows_per_task`` such keys, which bounds the broadcast of their salt counts. One
+  shuffle of the big side. Spark's adaptive skew handling stays on as a second line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerlens.sources.sinks import cut_lineage
 
 # Session settings that tune the helpers; the defaults suit a large cluster.
 BROADCAST_ROWS_CONF = "spark.ledgerlens.broadcastRowLimit"
-HOT_KEYS_CONF = "spark.ledgerlens.hotKeys"
+BROADCAST_BYTES_CONF = "spark.ledgerlens.broadcastByteLimit"
 ROWS_PER_TASK_CONF = "spark.ledgerlens.rowsPerTask"
 DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_HOT_KEYS = 1_000
+DEFAULT_BROADCAST_BYTES = 512 * 1024 * 1024
 DEFAULT_ROWS_PER_TASK = 2_000_000
 # A side whose estimated size exceeds its row limit times this many bytes is not counted.
 MAX_ROW_BYTES = 4096
@@ -31,18 +33,32 @@ def broadcast_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
-def hot_key_count(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEYS_CONF, str(DEFAULT_HOT_KEYS)))
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_CONF, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: its texts, and 8 for every other plain value."""
+    width = F.lit(0)
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            width = width + F.coalesce(F.octet_length(c), F.lit(0)) + 8
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            width = width + F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)) + 8
+        else:
+            width = width + 8
+    return width
 
 
 _CHECKED = "_ledgerlens_fits_broadcast"
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
+    """Whether ``df`` has at most ``max_rows`` rows and the session's limit of bytes.
 
     Catalyst's size estimate is consulted first: a side estimated far beyond the limit is
-    rejected without running it. Otherwise at most ``max_rows + 1`` rows are counted. The
+    rejected without running it. Otherwise at most ``max_rows + 1`` rows are measured. The
     answer is remembered on the DataFrame object, so a table joined several times is
     checked once.
     """
@@ -54,7 +70,10 @@ def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
         # Catalyst's estimate already rules it out: no need to compute the side to count it.
         fits = False
     else:
-        fits = df.limit(limit + 1).count() <= limit
+        rows, size = (
+            df.limit(limit + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(df)), F.lit(0)))
+        ).first()
+        fits = rows <= limit and size <= broadcast_byte_limit(df.sparkSession)
     setattr(df, _CHECKED, (limit, fits))
     return fits
 
@@ -79,14 +98,22 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_CONF, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def top_keys(weights: DataFrame, key: str, weight: str, k: int) -> DataFrame:
-    """``(key, weight)`` of the ``k`` keys of largest weight: a bounded top-k, each task
-    keeping its best ``k`` before the final merge."""
-    return (
-        weights.orderBy(F.col(weight).desc(), F.col(key).asc())
-        .limit(k)
-        .select(key, F.col(weight).cast("bigint").alias("weight"))
+def heavy_keys(weights: DataFrame, key: str, weight: str) -> DataFrame:
+    """``(key, weight)`` of every key heavier than ``rows_per_task``."""
+    return weights.where(F.col(weight) > rows_per_task(weights.sparkSession)).select(
+        key, F.col(weight).cast("bigint").alias("weight")
+    )
+
+
+def heavy_values(rows: DataFrame, column: str, key: str) -> DataFrame:
+    """``heavy_keys`` of the values of a column, named ``key``: counted in one pass over
+    ``rows`` and stored, so that joins given the result don't count again."""
+    counts = (
+        rows.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias(key))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    return cut_lineage(heavy_keys(counts, key, "n"))
 
 
 def split_hot_join(
@@ -101,9 +128,9 @@ def split_hot_join(
     most of ``big``.
 
     If ``small`` fits the broadcast limit it is simply broadcast. Otherwise the join is
-    salted: ``hot`` lists at most ``hot_keys`` keys with a weight (their number of ``big``
-    rows, or an upper bound); by default the most frequent keys of ``big`` are counted. A
-    hot key gets ``ceil(weight / rows_per_task)`` salts; its ``big`` rows are spread over
+    salted: ``hot`` lists the keys with more than ``rows_per_task`` rows and their weight
+    (their number of ``big`` rows, or an upper bound), see ``heavy_keys``; by default the
+    keys of ``big`` are counted, which reads it once more. A hot key gets ``ceil(weight / rows_per_task)`` salts; its ``big`` rows are spread over
     them by a hash of the whole row (deterministic, so a retried task gets the same rows),
     and its ``small`` rows are repeated once per salt. Both sides then shuffle once on
     ``(key, salt)``, ``big`` is read once, and no task gets more than about
@@ -123,12 +150,10 @@ def split_hot_join(
         return out if how != "inner" else out.drop(key)
 
     spark = big.sparkSession
-    k = hot_key_count(spark)
     if hot is None:
-        counts = big.groupBy(F.col(big_key).alias(small_key)).agg(F.count(F.lit(1)).alias("n"))
-        hot = top_keys(counts, small_key, "n", k)
+        hot = heavy_values(big, big_key, small_key)
     salts = F.broadcast(
-        hot.limit(k).select(
+        hot.select(
             F.col(small_key).alias(key),
             F.greatest(F.lit(1), F.ceil(F.col("weight") / F.lit(rows_per_task(spark))))
             .cast("int")

@@ -1,20 +1,23 @@
 """Token registry and per-token operators.
 
-The registry is a small dimension table whose rows become output columns, so it is read to
-the driver once, behind a size check. Ledger rows are tagged with their token's registry
-position by a literal map lookup inside the projection: no join, and the per-token sums are
-conditional aggregates that share one grouping with everything else.
+Where each token becomes an output column, the registry is read to the driver once, behind a
+size check. Ledger rows are tagged with their contract's position by a literal map lookup
+inside the projection: no join, and the per-token sums are conditional aggregates that share
+one grouping with everything else. Where each token becomes rows, the registry is joined and
+may have any size. Two symbols on one contract both get its transfers, and one symbol with
+several contracts gets those of all.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import fold_case, zero_if_null
 from ledgerlens.operators.ledger import DEFAULT_CHAIN, Chain, address_legs
+from ledgerlens.operators.skew import broadcast_if_small, split_hot_join
 
 # A registry becomes one output column per token and direction; refuse absurd sizes.
 MAX_REGISTRY_TOKENS = 1000
@@ -46,35 +49,60 @@ def load_registry(tokens: DataFrame, max_tokens: int = MAX_REGISTRY_TOKENS) -> l
     if len(rows) > max_tokens:
         raise ValueError(f"token registry has more than {max_tokens} entries")
     registry: list[Token] = []
-    seen: set[str] = set()
+    seen: set[tuple[str, str]] = set()
     for r in rows:
-        # Two entries for one contract (differing only in letter case): the better rank wins.
-        if r["address"] is None or r["address"] in seen:
+        if r["address"] is None or (r["address"], r["symbol"]) in seen:
             continue
-        seen.add(r["address"])
+        seen.add((r["address"], r["symbol"]))
         registry.append(Token(int(r["rank"]), r["symbol"], r["address"]))
     return registry
 
 
+def registry_symbols(tokens: DataFrame) -> DataFrame:
+    """``address, symbol``: the distinct registry entries, addresses lower-cased."""
+    return (
+        tokens.select(fold_case("contract_address").alias("address"), "symbol")
+        .where(F.col("address").isNotNull())
+        .distinct()
+    )
+
+
+def _positions(registry: list[Token]) -> dict[str, int]:
+    """A number for each contract of the registry."""
+    return {address: i for i, address in enumerate(dict.fromkeys(t.address for t in registry))}
+
+
+def _column_positions(registry: list[Token]) -> dict[str, list[int]]:
+    """For each token's column name, in rank order, the positions of its contracts."""
+    positions = _positions(registry)
+    columns: dict[str, list[int]] = {}
+    for t in registry:
+        columns.setdefault(t.column, []).append(positions[t.address])
+    return columns
+
+
 def token_index(registry: list[Token], coin: Column | str = "coin") -> Column:
-    """Registry position (0-based) of a lower-cased coin, NULL when it is not registered."""
+    """Position of a lower-cased coin among the registry's contracts, NULL when it is not
+    registered."""
     c = F.col(coin) if isinstance(coin, str) else coin
     if not registry:
         return F.lit(None).cast("int")
     pairs = []
-    for i, t in enumerate(registry):
-        pairs += [F.lit(t.address), F.lit(i)]
+    for address, i in _positions(registry).items():
+        pairs += [F.lit(address), F.lit(i)]
     return F.try_element_at(F.create_map(*pairs), c)
 
 
 def token_symbol(registry: list[Token], coin: Column | str = "coin") -> Column:
-    """Registry symbol of a lower-cased coin, NULL when it is not registered."""
+    """Registry symbol of a lower-cased coin (the best-ranked one of its contract), NULL when
+    it is not registered."""
     c = F.col(coin) if isinstance(coin, str) else coin
     if not registry:
         return F.lit(None).cast("string")
-    pairs = []
+    symbols: dict[str, str] = {}
     for t in registry:
-        pairs += [F.lit(t.address), F.lit(t.symbol)]
+        symbols.setdefault(t.address, t.symbol)
+    pairs = [F.lit(text) for entry in symbols.items() for text in entry]
     return F.try_element_at(F.create_map(*pairs), c)
 
 
@@ -91,10 +119,10 @@ def map_token_symbols(ledger: DataFrame, registry: list[Token]) -> DataFrame:
 def _per_token_sums(registry: list[Token], cond: Column, suffix: str, value: Column) -> list[Column]:
     idx = F.col("token_idx")
     return [
-        zero_if_null(F.sum(F.when(cond & (idx == i), value))).cast("double").alias(
-            f"{t.column}_{suffix}"
+        zero_if_null(F.sum(F.when(cond & idx.isin(contracts), value))).cast("double").alias(
+            f"{column}_{suffix}"
         )
-        for i, t in enumerate(registry)
+        for column, contracts in _column_positions(registry).items()
     ]
 
 
@@ -151,23 +179,29 @@ def token_balances(
     return legs.groupBy("address").agg(*cols)
 
 
-def registered_token_transfers(ledger: DataFrame, registry: list[Token]) -> DataFrame:
-    """Rows of registered tokens, the token named by its registry symbol."""
-    return (
-        ledger.withColumn("symbol", token_symbol(registry))
-        .where(F.col("symbol").isNotNull())
-        .select("ts", "src", "dst", "symbol", "value", "tx_hash", "tx_type")
+def _with_symbol(ledger: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Rows of registered tokens with their ``symbol``, once per symbol of the contract."""
+    return split_hot_join(ledger, symbols, "coin", "address")
+
+
+def registered_token_transfers(ledger: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Rows of registered tokens, the token named by its registry symbol (see
+    ``registry_symbols``)."""
+    rows = ledger.select("ts", "src", "dst", "coin", "value", "tx_hash", "tx_type")
+    return _with_symbol(rows, symbols).select(
+        "ts", "src", "dst", "symbol", "value", "tx_hash", "tx_type"
     )
 
 
 def unregistered_token_activity(
-    ledger: DataFrame, registry: list[Token], chain: Chain = DEFAULT_CHAIN
+    ledger: DataFrame, symbols: DataFrame, chain: Chain = DEFAULT_CHAIN
 ) -> DataFrame:
     """Activity per token contract that appears in token transfers but not in the registry."""
-    rows = ledger.where(
-        (F.col("tx_type") == chain.token)
-        & token_index(registry).isNull()
-        & F.col("coin").isNotNull()
+    rows = ledger.where((F.col("tx_type") == chain.token) & F.col("coin").isNotNull()).select(
+        "ts", "src", "dst", "coin", "value"
+    )
+    rows = split_hot_join(
+        rows, symbols.select("address").distinct(), "coin", "address", how="left_anti"
     )
     return rows.groupBy("coin").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -185,13 +219,10 @@ def utc_day(ts: Column | str = "ts") -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / 86400).cast("int"))
 
 
-def token_daily_volume(ledger: DataFrame, registry: list[Token]) -> DataFrame:
+def token_daily_volume(ledger: DataFrame, symbols: DataFrame) -> DataFrame:
     """Per UTC day and registered token: rows, volume and distinct senders and receivers."""
-    rows = (
-        ledger.where(F.col("ts").isNotNull())
-        .withColumn("symbol", token_symbol(registry))
-        .where(F.col("symbol").isNotNull())
-    )
+    timed = ledger.where(F.col("ts").isNotNull()).select("ts", "src", "dst", "coin", "value")
+    rows = _with_symbol(timed, symbols)
     return rows.groupBy(utc_day("ts").alias("day"), "symbol").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("value").alias("volume"),
@@ -200,6 +231,48 @@ def token_daily_volume(ledger: DataFrame, registry: list[Token]) -> DataFrame:
     )
 
 
+NATIVE_ASSET = "native"
+
+
+def balance_history(
+    ledger: DataFrame, symbols: DataFrame, chain: Chain = DEFAULT_CHAIN
+) -> DataFrame:
+    """``address, asset, day, change, balance``: the net flow of each address in the native
+    coin and in each registered token on every UTC day it moved any, and the running sum.
+
+    Rows without a time are left out. The rows are reduced to days before they are put in
+    order, so even the busiest address has only one row per asset and day to sum up.
+    """
+    of_contract = symbols.groupBy(F.col("address").alias("_contract")).agg(
+        F.collect_set("symbol").alias("_symbols")
+    )
+    legs = address_legs(ledger.where(F.col("ts").isNotNull())).join(
+        broadcast_if_small(of_contract), F.col("coin") == F.col("_contract"), "left"
+    )
+    none = F.array().cast("array<string>")
+    native = F.when(_is_native_flow(chain), F.array(F.lit(NATIVE_ASSET))).otherwise(none)
+    daily = (
+        legs.select(
+            "address",
+            F.explode(F.concat(F.coalesce("_symbols", none), native)).alias("asset"),
+            utc_day("ts").alias("day"),
+            _signed_value().alias("_flow"),
+        )
+        .groupBy("address", "asset", "day")
+        .agg(F.coalesce(F.sum("_flow"), F.lit(0.0)).alias("_net"))
+    )
+    so_far = Window.partitionBy("address", "asset").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return daily.select(
+        "address",
+        "asset",
+        "day",
+        F.round("_net", 6).alias("change"),
+        F.round(F.sum("_net").over(so_far), 6).alias("balance"),
+    )
+
+
 def token_leg_aggs(registry: list[Token]) -> dict[str, Column]:
     """Per-token sums sent to contracts, sent and received, as aggregates over legs that
     carry ``token_idx``; used to build the wide feature table in one grouping."""
@@ -212,8 +285,8 @@ def token_leg_aggs(registry: list[Token]) -> dict[str, Column]:
     ]
     aggs: dict[str, Column] = {}
     for cond, suffix in specs:
-        for i, t in enumerate(registry):
-            aggs[f"{t.column}_{suffix}"] = zero_if_null(
-                F.sum(F.when(cond & (F.col("token_idx") == i), value))
+        for column, contracts in _column_positions(registry).items():
+            aggs[f"{column}_{suffix}"] = zero_if_null(
+                F.sum(F.when(cond & F.col("token_idx").isin(contracts), value))
             ).cast("double")
     return aggs

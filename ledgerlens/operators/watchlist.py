@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.base58 import strip_space, with_base58check
 from ledgerlens.operators.ledger import DEFAULT_CHAIN, Chain, address_legs
-from ledgerlens.operators.skew import fits_broadcast, split_hot_join
+from ledgerlens.operators.skew import fits_broadcast, heavy_values, split_hot_join
 from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage
 
 
@@ -109,18 +109,22 @@ TRANSACTION_COLUMNS = ["ts", "src", "dst", "coin", "value", "tx_hash", "tx_type"
 def watchlist_transactions(ledger: DataFrame, hexes: DataFrame) -> DataFrame:
     """Distinct ledger rows with a reported address at either end.
 
-    A broadcastable watchlist tags both ends in one map-side pass. A larger one takes two
-    salted semi joins (by sender, by receiver), so an exchange address on the watchlist
-    does not pile its rows onto one task; the final distinct merges rows found twice.
+    A broadcastable watchlist tags both ends in one map-side pass. For a larger one each row
+    is offered under both its parties to one salted semi join, so an exchange address on the
+    watchlist does not pile its rows onto one task; the final distinct merges rows found
+    twice.
     """
     rows = ledger.select(*TRANSACTION_COLUMNS)
     if fits_broadcast(hexes):
         flagged = _flag(_flag(rows, "src", hexes, "_src_hit"), "dst", hexes, "_dst_hit")
         hits = flagged.where(F.col("_src_hit") | F.col("_dst_hit")).select(*TRANSACTION_COLUMNS)
     else:
-        by_sender = split_hot_join(rows, hexes, "src", "address", how="left_semi")
-        by_receiver = split_hot_join(rows, hexes, "dst", "address", how="left_semi")
-        hits = by_sender.unionByName(by_receiver)
+        offered = rows.select("*", F.explode(F.array("src", "dst")).alias("_party")).where(
+            F.col("_party").isNotNull()
+        )
+        hits = split_hot_join(offered, hexes, "_party", "address", how="left_semi").select(
+            *TRANSACTION_COLUMNS
+        )
     return hits.distinct()
 
 
@@ -138,8 +142,10 @@ def flagged_counterparty_exposure(
         legs = _flag(legs, "peer", hexes, "_peer_hit").where("_peer_hit")
         legs = _flag(legs, "address", hexes, "_self_hit").where(~F.col("_self_hit"))
     else:
-        legs = split_hot_join(legs, hexes, "peer", "address", how="left_semi")
-        legs = split_hot_join(legs, hexes, "address", "address", how="left_anti")
+        # Every row gives a leg to each side, so an address is as frequent here as a peer.
+        hot = heavy_values(legs, "address", "address")
+        legs = split_hot_join(legs, hexes, "peer", "address", hot=hot, how="left_semi")
+        legs = split_hot_join(legs, hexes, "address", "address", hot=hot, how="left_anti")
     native = F.col("tx_type") == chain.native
     return legs.groupBy("address").agg(
         F.count_distinct("peer").alias("flagged_peers"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators.ledger import normalize_transfers
+from ledgerlens.operators.ledger import normalize_transfers, raw_rows_within
 from ledgerlens.sources.tables import load
 
 
@@ -19,9 +19,11 @@ def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load(spark, data_dir, name)
 
 
-def clean_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfer export as a clean ledger (case folded, block time parsed as UTC)."""
-    return normalize_transfers(load(spark, data_dir, "transfers"))
+def clean_ledger(spark: SparkSession, data_dir: str, *periods: tuple) -> DataFrame:
+    """The transfer export as a clean ledger (case folded, block time parsed as UTC). With
+    periods, files and row groups that hold nothing of them are skipped."""
+    raw = load(spark, data_dir, "transfers")
+    return normalize_transfers(raw_rows_within(raw, *periods) if periods else raw)
 
 
 # The clean ledger: case folded, block time parsed only when it is exactly the export form.

@@ -45,11 +45,18 @@ def basic_features(spark: SparkSession, data_dir: str) -> DataFrame:
 BASIC_FEATURES_SQL = BASE_WITH_FEATURES + "SELECT * FROM basic"
 
 
+def forwarding_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each address sends native coin on after receiving some."""
+    return feat.forwarding_delay(clean_ledger(spark, data_dir))
+
+
 def window_basic_features(
     spark: SparkSession, data_dir: str, start: str = "2022-01-01", end: str = "2022-02-15"
 ) -> DataFrame:
     """Basic features over a half-open UTC window, e.g. a training period."""
-    return feat.window_basic_features(clean_ledger(spark, data_dir), start, end)
+    return feat.window_basic_features(
+        clean_ledger(spark, data_dir, (start, end)), start, end
+    )
 
 
 WINDOW_BASIC_FEATURES_SQL = with_ctes(
@@ -315,3 +322,14 @@ TOP_ACTIVE_ADDRESSES_SQL = BASE + (
     "SELECT address, count(*) AS n FROM legs GROUP BY address) "
     "ORDER BY n DESC, address LIMIT 100"
 )
+
+FORWARDING_DELAY_SQL = with_ctes(LEDGER_CTE) + (
+    ", moves AS (SELECT src, dst, CAST(epoch(ts) AS BIGINT) AS t FROM ledger WHERE tx_type = 'trx' "
+    "AND ts IS NOT NULL AND dst IS NOT NULL AND src <> dst), "
+    "sends AS (SELECT DISTINCT src, t FROM moves), "
+    "followed AS (SELECT r.dst AS address, r.t, s.t AS sent FROM moves r "
+    "ASOF LEFT JOIN sends s ON r.dst = s.src AND r.t <= s.t) "
+    "SELECT address, count(*) AS receipts, count(sent) AS forwarded, "
+    "CAST(coalesce(floor(sum(sent - t) / nullif(count(sent), 0)), 0) AS BIGINT) AS avg_delay_s "
+    "FROM followed GROUP BY address"
+)

@@ -3,7 +3,10 @@ components and PageRank."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import graph as gr
@@ -19,8 +22,12 @@ from ledgerlens.plans.common import (
     raw_table,
     with_ctes,
 )
-from ledgerlens.plans.labels import LABEL_BASE, build_labelled_dataset
-from ledgerlens.sources.sinks import new_run_dir, write_table
+from ledgerlens.plans.labels import LABEL_BASE, build_labelled_dataset, label_features
+from ledgerlens.plans.ledger import MERGE_LEGACY_LEDGER_SQL
+from ledgerlens.plans.watchlist import CONVERT_WATCHLIST_SQL
+from ledgerlens.sources.csv import read_ledger_csv
+from ledgerlens.sources.fs import exists
+from ledgerlens.sources.sinks import new_run_dir, write_table, write_whole
 
 SMOOTHED_FEATURES = ["total_transactions", "received_total", "sent_total"]
 
@@ -56,15 +63,74 @@ def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     of the label over neighbours inside the labelled set; written as the final dataset."""
     run = new_run_dir(spark, "graph_features")
     labelled = build_labelled_dataset(spark, data_dir, run)
-    edges = gr.induced_edges(gr.edge_list(clean_ledger(spark, data_dir)), labelled)
-    columns = BASIC_FEATURES + ["label"]
+    edges = gr.edge_list(clean_ledger(spark, data_dir))
+    dataset = gr.with_labelled_neighbors(labelled, edges, BASIC_FEATURES + ["label"])
+    return write_table(dataset, run + "/graph_features")
+
+
+def graph_features_from_csv(
+    spark: SparkSession, export: str, watchlist: DataFrame, folder: str
+) -> DataFrame:
+    """The final labelled dataset from a ledger exported as CSV files (``export`` is a path or
+    glob), stage by stage: ``ledger``, ``features``, ``labelled``, ``edges`` and
+    ``graph_features`` under ``folder``.
+
+    A stage that ``folder`` already holds is read, not computed, and what only it needs is not
+    read at all. So a stopped run goes on where it was, and tables put there by other jobs
+    serve as the start.
+    """
+
+    def stored(stage: str, make: Callable[[], DataFrame]) -> DataFrame:
+        target = f"{folder}/{stage}"
+        if not exists(spark, target):
+            write_whole(make(), folder, target)
+        return spark.read.parquet(target)
+
+    def ledger() -> DataFrame:
+        return stored("ledger", lambda: read_ledger_csv(spark, export, multi_line=True))
+
+    def features() -> DataFrame:
+        return stored("features", lambda: feat.basic_features(ledger()))
+
+    def labelled() -> DataFrame:
+        return stored("labelled", lambda: label_features(features(), watchlist))
+
+    def edges() -> DataFrame:
+        return stored("edges", lambda: gr.edge_list(ledger()))
+
+    return stored(
+        "graph_features",
+        lambda: gr.with_labelled_neighbors(labelled(), edges(), BASIC_FEATURES + ["label"]),
+    )
+
+
+def whole_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled dataset with the mean of each feature over an address's neighbours in the
+    whole graph. Labels are not averaged, so none leaks; written as the final dataset."""
+    run = new_run_dir(spark, "whole_graph_features")
+    labelled = build_labelled_dataset(spark, data_dir, run)
+    features = spark.read.parquet(run + "/features")
     means = gr.neighbor_means(
-        labelled, edges, columns, hot=gr.hot_vertices(labelled, "total_transactions")
+        features,
+        gr.edge_list(clean_ledger(spark, data_dir)),
+        BASIC_FEATURES,
+        hot=gr.hot_vertices(features, "total_transactions"),
+        targets=labelled,
     )
-    dataset = labelled.join(means, "address").select(
-        *labelled.columns, *[f"mean_{c}" for c in columns]
+    return write_table(labelled.join(means, "address"), run + "/whole_graph_features")
+
+
+def flagged_funds_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When funds of reported addresses can first have reached each other address, followed
+    forward in time through the current and the older export."""
+    merged = led.merge_legacy(
+        clean_ledger(spark, data_dir),
+        led.normalize_legacy(raw_table(spark, data_dir, "legacy_transfers")),
     )
-    return write_table(dataset, run + "/graph_features")
+    moves = merged.where(
+        (F.col("value") > 0) & F.col("ts").isNotNull() & F.col("dst").isNotNull()
+    )
+    return gr.first_reached(moves, wl.watchlist_hexes(raw_table(spark, data_dir, "watchlist")))
 
 
 def two_hop_neighbor_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +213,31 @@ GRAPH_FEATURES_SQL = (
     + " FROM labelled l JOIN gmeans g ON g.address = l.address"
 )
 
+WHOLE_GRAPH_FEATURES_SQL = (
+    LABEL_BASE.rstrip("\n")
+    + ",\n"
+    + EDGES_CTE
+    + ",\ngmeans AS ("
+    + _means_sql("basic", "edges", BASIC_FEATURES, "mean_")
+    + ")\nSELECT l.*, "
+    + ", ".join(f"g.mean_{c}" for c in BASIC_FEATURES)
+    + " FROM labelled l JOIN gmeans g ON g.address = l.address"
+)
+
+# Every (address, time) at which a trail can arrive, then the earliest per address.
+FLAGGED_FUNDS_TRAIL_SQL = f"""WITH RECURSIVE
+moves AS (SELECT DISTINCT src, dst, ts FROM ({MERGE_LEGACY_LEDGER_SQL})
+          WHERE value > 0 AND ts IS NOT NULL AND dst IS NOT NULL),
+starts AS (SELECT DISTINCT hex_address AS address FROM ({CONVERT_WATCHLIST_SQL})
+           WHERE hex_address IS NOT NULL),
+trail(address, ts) AS (
+  SELECT dst, ts FROM moves WHERE src IN (SELECT address FROM starts)
+  UNION
+  SELECT m.dst, m.ts FROM trail t JOIN moves m ON m.src = t.address AND m.ts >= t.ts
+)
+SELECT address, min(ts) AS reached_at FROM trail
+WHERE address NOT IN (SELECT address FROM starts) GROUP BY address"""
+
 TWO_HOP_NEIGHBOR_MEANS_SQL = (
     with_ctes(
         LEDGER_CTE,

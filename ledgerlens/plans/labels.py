@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import labels as lab
 from ledgerlens.operators import watchlist as wl
+from ledgerlens.operators.skew import broadcast_if_small
 from ledgerlens.plans.common import (
     BASIC_FEATURES_CTE,
     LEDGER_CTE,
@@ -17,7 +19,7 @@ from ledgerlens.plans.common import (
     with_ctes,
 )
 from ledgerlens.plans.watchlist import CONVERTED_CTE
-from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage, new_run_dir, write_table
+from ledgerlens.sources.sinks import cut_lineage, new_run_dir, write_table
 
 TRAIN_PERIOD = ("2022-01-01", "2022-02-15")
 TEST_PERIOD = ("2022-02-15", "2022-04-01")
@@ -25,19 +27,22 @@ TEST_PERIOD = ("2022-02-15", "2022-04-01")
 
 def features_and_active(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
     """The basic feature table (written under ``run``) and the active watchlist
-    (checkpointed): the two inputs every labelling step reuses."""
-    ledger = clean_ledger(spark, data_dir)
-    features = write_table(feat.basic_features(ledger), run + "/features")
-    hexes = wl.watchlist_hexes(raw_table(spark, data_dir, "watchlist"))
-    checkpoint_dir(spark)
-    active = wl.active_watchlist(wl.match_watchlist(ledger, hexes)).transform(cut_lineage)
-    return features, active
+    (checkpointed): the two inputs every labelling step reuses. The ledger is read once."""
+    features = write_table(feat.basic_features(clean_ledger(spark, data_dir)), run + "/features")
+    return features, active_among(features, raw_table(spark, data_dir, "watchlist"))
+
+
+def active_among(features: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Reported addresses that have features, which are those that occur in the ledger."""
+    hexes = wl.watchlist_hexes(watchlist)
+    active = features.select("address").join(broadcast_if_small(hexes), "address", "left_semi")
+    return cut_lineage(active)
 
 
 def flagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic feature rows of active watchlist addresses."""
-    features, active = features_and_active(spark, data_dir, new_run_dir(spark, "flagged_features"))
-    return lab.flagged_features(features, active)
+    hexes = wl.watchlist_hexes(raw_table(spark, data_dir, "watchlist"))
+    return feat.basic_features_of(clean_ledger(spark, data_dir), hexes)
 
 
 def unflagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +73,17 @@ def sample_negatives(
 
 def build_labelled_dataset(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     """The labelled dataset, written under ``run`` and returned as stored."""
-    features, active = features_and_active(spark, data_dir, run)
-    dataset = lab.labelled_dataset(
+    features = write_table(feat.basic_features(clean_ledger(spark, data_dir)), run + "/features")
+    dataset = label_features(features, raw_table(spark, data_dir, "watchlist"))
+    return write_table(dataset, run + "/labelled")
+
+
+def label_features(features: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The labelled dataset of a stored feature table."""
+    active = active_among(features, watchlist)
+    return lab.labelled_dataset(
         lab.flagged_features(features, active), lab.unflagged_features(features, active)
     )
-    return write_table(dataset, run + "/labelled")
 
 
 def labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +94,32 @@ def labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses active in both the training and the test period."""
-    return lab.period_overlap(clean_ledger(spark, data_dir), TRAIN_PERIOD, TEST_PERIOD)
+    return lab.period_overlap(
+        clean_ledger(spark, data_dir, TRAIN_PERIOD, TEST_PERIOD), TRAIN_PERIOD, TEST_PERIOD
+    )
 
 
 def overlap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basic feature rows of addresses active in both periods."""
-    ledger = clean_ledger(spark, data_dir)
-    overlap = lab.period_overlap(ledger, TRAIN_PERIOD, TEST_PERIOD)
-    return lab.overlap_features(feat.basic_features(ledger), overlap)
+    return lab.overlap_features(clean_ledger(spark, data_dir), TRAIN_PERIOD, TEST_PERIOD)
+
+
+def period_holdout_dataset(
+    spark: SparkSession, data_dir: str, train: tuple = TRAIN_PERIOD, test: tuple = TEST_PERIOD
+) -> DataFrame:
+    """A training and a test set from separate periods, each written as a table of its own and
+    returned together. Features cover the period only and labels what was reported by its end,
+    so nothing of the later period leaks into the training set."""
+    run = new_run_dir(spark, "period_holdout_dataset")
+    reports = cut_lineage(lab.first_reports(raw_table(spark, data_dir, "watchlist")))
+    sets = []
+    for split, (start, end) in (("train", train), ("test", test)):
+        features = feat.window_basic_features(
+            clean_ledger(spark, data_dir, (start, end)), start, end
+        )
+        stored = write_table(lab.label_known_by(features, reports, end), f"{run}/{split}")
+        sets.append(stored.select(F.lit(split).alias("split"), "*"))
+    return sets[0].unionByName(sets[1])
 
 
 # ------------------------------------------------------------------ expected-result SQL
@@ -132,3 +161,26 @@ PERIOD_OVERLAP_SQL = with_ctes(LEDGER_CTE, LEGS_CTE, _OVERLAP_CTE) + "SELECT add
 OVERLAP_FEATURES_SQL = with_ctes(
     LEDGER_CTE, LEGS_CTE, UNIVERSE_CTE, BASIC_FEATURES_CTE, _OVERLAP_CTE
 ) + "SELECT * FROM basic WHERE address IN (SELECT address FROM overlap)"
+
+
+def _period_set_sql(split: str, start: str, end: str) -> str:
+    """One period's set: the basic features of that period's rows alone, then the label."""
+    within = (
+        f"ts >= TIMESTAMPTZ '{start} 00:00:00+00' AND ts < TIMESTAMPTZ '{end} 00:00:00+00'"
+    )
+    windowed = LEDGER_CTE.replace("ledger AS (", "whole AS (", 1)
+    ctes = with_ctes(
+        windowed, f"ledger AS (SELECT * FROM whole WHERE {within})",
+        LEGS_CTE, UNIVERSE_CTE, BASIC_FEATURES_CTE, CONVERTED_CTE,
+    )
+    return ctes + (
+        f"SELECT '{split}' AS split, *, CAST(address IN (SELECT hex_address FROM converted "
+        f"WHERE hex_address IS NOT NULL AND reported_at < TIMESTAMPTZ '{end} 00:00:00+00') "
+        "AS INTEGER) AS label FROM basic"
+    )
+
+
+PERIOD_HOLDOUT_DATASET_SQL = (
+    f"SELECT * FROM ({_period_set_sql('train', *TRAIN_PERIOD)}) "
+    f"UNION ALL SELECT * FROM ({_period_set_sql('test', *TEST_PERIOD)})"
+)

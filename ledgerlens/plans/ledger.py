@@ -134,7 +134,9 @@ def transfers_in_window(
     spark: SparkSession, data_dir: str, start: str = "2022-02-10", end: str = "2022-02-11"
 ) -> DataFrame:
     """Ledger rows whose block time falls in a half-open UTC window."""
-    return led.transfers_in_window(clean_ledger(spark, data_dir), start, end)
+    return led.transfers_in_window(
+        clean_ledger(spark, data_dir, (start, end)), start, end
+    )
 
 
 def drop_self_loops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def registry(spark: SparkSession, data_dir: str) -> list[tok.Token]:
     return tok.load_registry(raw_table(spark, data_dir, "tokens"))
 
 
+def symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The symbol or symbols of each registered contract."""
+    return tok.registry_symbols(raw_table(spark, data_dir, "tokens"))
+
+
 def token_sent_to_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender, the total of each registered token sent to a contract."""
     return tok.token_sent_to_contract(clean_ledger(spark, data_dir), registry(spark, data_dir))
@@ -48,19 +53,22 @@ def token_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registered_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers of registered tokens, named by symbol."""
-    return tok.registered_token_transfers(clean_ledger(spark, data_dir), registry(spark, data_dir))
+    return tok.registered_token_transfers(clean_ledger(spark, data_dir), symbols(spark, data_dir))
 
 
 def unregistered_token_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity of token contracts missing from the registry."""
-    return tok.unregistered_token_activity(
-        clean_ledger(spark, data_dir), registry(spark, data_dir)
-    )
+    return tok.unregistered_token_activity(clean_ledger(spark, data_dir), symbols(spark, data_dir))
 
 
 def token_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows, volume and distinct holders per registered token."""
-    return tok.token_daily_volume(clean_ledger(spark, data_dir), registry(spark, data_dir))
+    return tok.token_daily_volume(clean_ledger(spark, data_dir), symbols(spark, data_dir))
+
+
+def address_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily net flow and running balance per address, in the native coin and each token."""
+    return tok.balance_history(clean_ledger(spark, data_dir), symbols(spark, data_dir))
 
 
 def wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +145,19 @@ TOKEN_DAILY_VOLUME_SQL = _REGISTERED + (
 )
 
 
+ADDRESS_BALANCE_HISTORY_SQL = _REGISTERED.rstrip("\n") + (
+    ",\nassets AS (SELECT ts, src, dst, value, symbol AS asset FROM treg "
+    "UNION ALL SELECT ts, src, dst, value, 'native' FROM ledger "
+    "WHERE tx_type IN ('trx', 'toContract')),\n"
+    "flows AS (SELECT dst AS address, asset, ts, value AS v FROM assets WHERE dst IS NOT NULL "
+    "UNION ALL SELECT src, asset, ts, -value FROM assets),\n"
+    "days AS (SELECT address, asset, CAST(timezone('UTC', ts) AS DATE) AS day, "
+    "coalesce(sum(v), 0) AS net FROM flows WHERE ts IS NOT NULL GROUP BY ALL)\n"
+    "SELECT address, asset, day, round(net, 6) AS change, "
+    "round(sum(net) OVER (PARTITION BY address, asset ORDER BY day), 6) AS balance FROM days"
+)
+
+
 def _wide_sql() -> str:
     pivots = {
         "stc": ("src", "dst_type = 'contract'", "sent_to_contract"),

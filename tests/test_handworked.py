@@ -136,9 +136,23 @@ def test_token_filters(spark, ledger):
     assert coins.count("USDT") == 2 and "0x99" in coins
 
 
-def test_registry_case_duplicates_keep_best_rank(spark):
-    registry = tok.load_registry(tokens(spark, [("0xAB", "ONE"), ("0xab", "TWO"), ("0xcd", "THREE")]))
-    assert [(t.symbol, t.address) for t in registry] == [("ONE", "0xab"), ("THREE", "0xcd")]
+def test_two_symbols_on_one_contract_both_get_its_transfers(spark, ledger):
+    entries = tokens(spark, [("0x01", "ONE"), ("0X01", "TWO"), ("0xcd", "THREE")])
+    sent = tok.token_sent(ledger, tok.load_registry(entries))
+    assert sent.columns == ["address", "one_sent", "two_sent", "three_sent"]
+    totals = sent.agg(F.sum("one_sent"), F.sum("two_sent"), F.sum("three_sent")).first()
+    assert totals[0] == totals[1] > 0 and totals[2] == 0
+    rows = tok.registered_token_transfers(ledger, tok.registry_symbols(entries))
+    assert sorted(r["symbol"] for r in rows.collect()) == ["ONE", "ONE", "TWO", "TWO"]
+
+
+def test_registry_of_any_size_for_row_outputs(spark, ledger):
+    many = [("0x01", "USDT")] + [(f"0xf{i:05d}", f"T{i}") for i in range(1500)]
+    symbols = tok.registry_symbols(tokens(spark, many))
+    assert tok.registered_token_transfers(ledger, symbols).count() == 2
+    assert {r["symbol"] for r in tok.token_daily_volume(ledger, symbols).collect()} == {"USDT"}
+    unknown = {r["coin"] for r in tok.unregistered_token_activity(ledger, symbols).collect()}
+    assert "0x99" in unknown and "0x01" not in unknown
 
 
 def test_other_chain_type_names(spark, ledger):

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.operators.skew import BROADCAST_ROWS_CONF, HOT_KEYS_CONF, ROWS_PER_TASK_CONF
+from ledgerlens.operators.skew import BROADCAST_ROWS_CONF, ROWS_PER_TASK_CONF
 from tests.sqlcheck import assert_same_rows
 from tests.test_against_sql import CASES
 
@@ -14,10 +14,9 @@ from tests.test_against_sql import CASES
 @pytest.fixture()
 def no_broadcasts(spark):
     spark.conf.set(BROADCAST_ROWS_CONF, "0")
-    spark.conf.set(HOT_KEYS_CONF, "5")
     spark.conf.set(ROWS_PER_TASK_CONF, "7")
     yield
-    for conf in (BROADCAST_ROWS_CONF, HOT_KEYS_CONF, ROWS_PER_TASK_CONF):
+    for conf in (BROADCAST_ROWS_CONF, ROWS_PER_TASK_CONF):
         spark.conf.unset(conf)
 
 

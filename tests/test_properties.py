@@ -13,7 +13,6 @@ from ledgerlens.operators import watchlist as wl
 from ledgerlens.operators.ledger import normalize_transfers
 from ledgerlens.operators.skew import (
     BROADCAST_ROWS_CONF,
-    HOT_KEYS_CONF,
     ROWS_PER_TASK_CONF,
     split_hot_join,
 )
@@ -82,10 +81,9 @@ def forced_split(spark):
     """Make every join take the salted path: nothing fits a broadcast, and a hot key of more
     than four rows is spread over several salts."""
     spark.conf.set(BROADCAST_ROWS_CONF, "0")
-    spark.conf.set(HOT_KEYS_CONF, "3")
     spark.conf.set(ROWS_PER_TASK_CONF, "4")
     yield
-    for conf in (BROADCAST_ROWS_CONF, HOT_KEYS_CONF, ROWS_PER_TASK_CONF):
+    for conf in (BROADCAST_ROWS_CONF, ROWS_PER_TASK_CONF):
         spark.conf.unset(conf)
 
 
@@ -111,9 +109,12 @@ def test_neighbor_means_same_with_split(spark, raw, forced_split):
     split = gr.neighbor_means(f, edges, ["total_transactions", "sent_total"], hot=gr.hot_vertices(f, "total_transactions"))
     spark.conf.unset(BROADCAST_ROWS_CONF)
     plain = gr.neighbor_means(f, edges, ["total_transactions", "sent_total"])
-    rounded = [F.round(c, 6).alias(c) for c in ("mean_total_transactions", "mean_sent_total")]
     try:
-        assert same_rows(split.select("address", *rounded), plain.select("address", *rounded))
+        means = {r["address"]: r[1:] for r in plain.collect()}
+        got = {r["address"]: r[1:] for r in split.collect()}
+        assert got.keys() == means.keys()
+        # Sums of doubles differ in their last digits with the order of the addends.
+        assert all(got[a] == pytest.approx(means[a], rel=1e-12) for a in means)
     finally:
         f.unpersist()
         edges.unpersist()
