@@ -1,9 +1,9 @@
 """A reportable-address classifier trained on the labelled dataset with Spark ML.
 
-Every address is described by its sixteen basic features and the mean of each over its
-neighbours in the whole transfer graph (not the label mean, which would leak labels). Counts
-and amounts are heavy-tailed, so each is compressed with ``log1p`` before scaling. Training
-and scoring are distributed Spark ML stages; nothing is collected.
+Every address is described by its count, value, token and timing features and by the means of
+its neighbours in the whole transfer graph (not the label mean, which would leak labels).
+Counts and amounts are heavy-tailed, so each is compressed with ``log1p`` before scaling.
+Training and scoring are distributed Spark ML stages; nothing is collected.
 """
 
 from __future__ import annotations
@@ -16,24 +16,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.features import BASIC_FEATURES
 
-MODEL_FEATURES = BASIC_FEATURES + [f"mean_{c}" for c in BASIC_FEATURES]
+def _columns(inputs: DataFrame) -> list[str]:
+    return [c for c in inputs.columns if c != "address"]
 
 
 def model_inputs(features: DataFrame, neighbour_means: DataFrame) -> DataFrame:
-    """``address`` plus the model's input columns, log-compressed, for every address."""
+    """``address`` plus every column of both tables, log-compressed, for every address."""
     joined = features.join(neighbour_means, "address")
     return joined.select(
         "address",
-        *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in MODEL_FEATURES],
+        *[F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in _columns(joined)],
     )
 
 
-def _pipeline(reg: float) -> Pipeline:
+def _pipeline(columns: list[str], reg: float) -> Pipeline:
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=MODEL_FEATURES, outputCol="raw", handleInvalid="keep"),
+            VectorAssembler(inputCols=columns, outputCol="raw", handleInvalid="keep"),
             StandardScaler(inputCol="raw", outputCol="x", withMean=True, withStd=True),
             LogisticRegression(
                 featuresCol="x", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=100
@@ -45,7 +45,7 @@ def _pipeline(reg: float) -> Pipeline:
 def train(inputs: DataFrame, labelled: DataFrame, reg: float = 0.01) -> PipelineModel:
     """Fit on the labelled addresses (``address``, ``label``)."""
     rows = inputs.join(labelled.select("address", F.col("label").cast("double")), "address")
-    return _pipeline(reg).fit(rows)
+    return _pipeline(_columns(inputs), reg).fit(rows)
 
 
 def score(model: PipelineModel, inputs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -63,6 +63,6 @@ def held_out_auc(inputs: DataFrame, labelled: DataFrame, seed: int = 7, reg: flo
     """Area under the ROC curve on a seeded 25% hold-out of the labelled addresses."""
     rows = inputs.join(labelled.select("address", F.col("label").cast("double")), "address")
     train_rows, test_rows = rows.randomSplit([0.75, 0.25], seed=seed)
-    model = _pipeline(reg).fit(train_rows)
+    model = _pipeline(_columns(inputs), reg).fit(train_rows)
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     return float(evaluator.evaluate(model.transform(test_rows)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import graph as gr
 from ledgerlens.operators import ledger as led
+from ledgerlens.operators import tokens as tok
 from ledgerlens.operators import watchlist as wl
 from ledgerlens.operators.features import BASIC_FEATURES
 from ledgerlens.plans.common import (
@@ -288,7 +289,8 @@ ADDRESS_COMPONENTS_SQL = (
 
 
 def classifier_inputs(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
-    """Model inputs for every address and the labelled dataset, both stored under ``run``."""
+    """Model inputs for every address (the wide feature table and the neighbour means) and the
+    labelled dataset, both stored under ``run``."""
     from ledgerlens.operators import classifier as clf
 
     labelled = build_labelled_dataset(spark, data_dir, run)
@@ -297,16 +299,23 @@ def classifier_inputs(spark: SparkSession, data_dir: str, run: str) -> tuple[Dat
     means = gr.neighbor_means(
         features, edges, BASIC_FEATURES, hot=gr.hot_vertices(features, "total_transactions")
     )
-    inputs = write_table(clf.model_inputs(features, means), run + "/model_inputs")
+    registry = tok.load_registry(raw_table(spark, data_dir, "tokens"))
+    wide = feat.wide_features(clean_ledger(spark, data_dir), registry)
+    inputs = write_table(clf.model_inputs(wide, means), run + "/model_inputs")
     return inputs, labelled
 
 
 def flagged_address_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier on the labelled dataset and score every address: ``address,
-    score, label`` (label only where known). Writes the scores table."""
+    score, label, held_out_auc``. The label is there only where known. The last column, equal
+    on all rows, says how well such a model ranks labelled addresses it has not seen (0.5 is
+    chance). Writes the scores table."""
     from ledgerlens.operators import classifier as clf
 
     run = new_run_dir(spark, "flagged_address_classifier")
     inputs, labelled = classifier_inputs(spark, data_dir, run)
     model = clf.train(inputs, labelled)
-    return write_table(clf.score(model, inputs, labelled), run + "/scores")
+    scores = clf.score(model, inputs, labelled).withColumn(
+        "held_out_auc", F.lit(clf.held_out_auc(inputs, labelled))
+    )
+    return write_table(scores, run + "/scores")

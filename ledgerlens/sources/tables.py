@@ -7,7 +7,10 @@ binds columns by name, never by position.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schema as S
@@ -41,6 +44,21 @@ def read_declared(
     return df.select(*[f.name for f in declared.fields])
 
 
+def check_files(rows: DataFrame, file_column: str, declared: T.StructType, what: str) -> None:
+    """Fail if a Parquet file that ``rows`` came from lacks a declared column.
+
+    ``file_column`` holds their ``_metadata.file_path``, which is URL-encoded. Read with a
+    declared schema, a missing column is silently NULL. So only files with a column that is
+    NULL throughout can be at fault, and only their footers are looked at.
+    """
+    names = [f.name for f in declared.fields]
+    filled = rows.groupBy(file_column).agg(*[F.count(F.col(n)).alias(n) for n in names])
+    suspects = filled.where(F.least(*names) == 0).select(file_column)
+    for (encoded,) in suspects.toLocalIterator():
+        path = unquote(encoded)
+        _check_schema(rows.sparkSession.read.parquet(path).schema, declared, f"{what}, {path}")
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named export inside a data directory: one Parquet file or folder each."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

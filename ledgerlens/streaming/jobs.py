@@ -31,6 +31,7 @@ from ledgerlens.operators.ledger import (
 from ledgerlens.operators.skew import broadcast_if_small
 from ledgerlens.schema import TRANSFERS
 from ledgerlens.sources.fs import is_directory
+from ledgerlens.sources.tables import check_files
 from ledgerlens.streaming.changelog import (
     changelog_writer,
     compact_changelog,
@@ -73,19 +74,22 @@ def stream_ingest(
     One query reads each arriving file once: the micro-batch (bounded by the source's
     per-trigger limits) is persisted while both tables are written, each batch into its own
     ``batch_id`` folder. A replayed batch skips the folders it already committed, so
-    restarts neither lose nor repeat rows; repeated and late rows are kept as they come.
+    restarts neither lose nor repeat rows; repeated and late rows are kept as they come. A
+    file that lacks a declared column fails the run before anything of its batch is written.
     Read the tables back with ``read_batches``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            check_files(batch, "_file", TRANSFERS, "transfers")
             write_batch_once(normalize_transfers(batch), ledger_path, batch_id)
-            write_batch_once(unparsed_block_times(batch), quarantine_path, batch_id)
+            write_batch_once(unparsed_block_times(batch).drop("_file"), quarantine_path, batch_id)
         finally:
             batch.unpersist()
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    named = stream.select("*", F.col("_metadata.file_path").alias("_file"))
+    writer = named.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, trigger)
 
 

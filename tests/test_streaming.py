@@ -140,3 +140,20 @@ def test_hourly_counts_take_rows_three_days_late(spark):
         jobs.stream_hourly_type_counts(stream, f"{root}/hourly", f"{root}/ck")
     got = {(r["rows"], r["native_value"]) for r in jobs.current_hourly_counts(spark, f"{root}/hourly").collect()}
     assert got == {(2, 3.0), (1, 5.0)}
+
+
+def test_ingest_refuses_a_file_without_a_declared_column(spark, sf0001):
+    from ledgerlens.plans.ledger import ingest_transfers
+
+    folder = tempfile.mkdtemp(prefix="ledgerlens-late column-")
+    export = os.path.join(folder, "transfers.parquet")
+    rows = spark.read.parquet(f"{sf0001}/transfers.parquet").coalesce(1)
+    run = os.path.join(folder, "run")
+    rows.write.parquet(export)
+    n = ingest_transfers(spark, folder, run=run).count()
+    rows.withColumn("fee", F.lit(None).cast("double")).write.mode("append").parquet(export)
+    assert ingest_transfers(spark, folder, run=run).count() == 2 * n  # all NULL, but there
+    rows.drop("fee").write.mode("append").parquet(export)
+    with pytest.raises(Exception, match="missing column 'fee'"):
+        ingest_transfers(spark, folder, run=run)
+    assert spark.read.parquet(f"{run}/ledger").count() == 2 * n
