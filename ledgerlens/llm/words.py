@@ -87,9 +87,10 @@ class WordTable(ABC):
         """Packed ids of each word, or of any text, found from the vocabulary."""
 
     def look_up(self, words: list[str]) -> list[bytes]:
-        """Packed ids of distinct words."""
+        """Packed ids of each word. A word may be given twice: with white space before it and
+        without."""
         known = self.known
-        new = [w for w in words if w not in known]
+        new = [w for w in dict.fromkeys(words) if w not in known]
         known.update(zip(new, self.encode_words(new)))
         ids = [known[w] for w in words]
         if len(known) > self.words_kept:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from ledgerlens.llm.bpe import encode_and_decode, word_encoder
-from ledgerlens.llm.packing import binary_lengths, pack_documents, packing_plan
+from ledgerlens.llm.packing import WordIds, binary_lengths, pack_documents, packing_plan
 from ledgerlens.llm.token_counts import END, character_classes, count_tokens, pretoken_starts
 from ledgerlens.llm.words import pack_ids, tokenizer_path
 
@@ -95,6 +95,17 @@ def test_packing_holds_every_id_once(docs):
     assert plan.ids_crc32 == zlib.crc32(pack_ids([2]))
 
 
+def test_a_full_word_table_forgets_new_words():
+    # "rodger" comes both after a space and after a quote.
+    texts = ['a rodger "rodger" b', "rodger", "other words"]
+    few = WordIds(WORDS, words_kept=1)
+    library = Tokenizer.from_file(WORDS)
+    for _ in range(2):
+        got = [np.frombuffer(ids, "<u4").tolist() for ids in few.encode(texts)]
+        assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert set(few.known) == {""}
+
+
 def test_empty_table(docs):
     none = docs.where("doc_id < 0")
     assert encode_and_decode(none, WORDS).isEmpty()
