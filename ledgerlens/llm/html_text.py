@@ -119,10 +119,12 @@ def _region(tag: str, attributes: str, around: str) -> str:
 
 def features(words: np.ndarray, linked: np.ndarray, region: np.ndarray) -> np.ndarray:
     """A row for each block of one page: words and link density of it, of the block before and
-    of the block after, then the place of its region in ``REGIONS``."""
+    of the block after, then the place of its region in ``REGIONS``.
+
+    At the edge of a page a block stands in for its missing neighbour, so that the edge itself
+    says nothing about it: an article may be the first or last thing on a page."""
     own = np.stack([words, linked / np.maximum(words, 1)], axis=1).astype(float)
-    edge = np.zeros((1, 2))
-    around = [own, np.concatenate([edge, own[:-1]]), np.concatenate([own[1:], edge])]
+    around = [own, np.concatenate([own[:1], own[:-1]]), np.concatenate([own[1:], own[-1:]])]
     return np.concatenate([*around, region[:, None]], axis=1)
 
 

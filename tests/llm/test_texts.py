@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.fingerprints import fingerprint_edits
-from ledgerlens.llm.html_text import extract_text
+from ledgerlens.llm.html_text import block_classifier, extract_text, main_text
 from ledgerlens.llm.language import predict_languages
 
 # A made-up page with everything around an article that must go.
@@ -34,6 +35,19 @@ def test_extract_text(spark):
         assert r.n_chars == len(r.text)
 
 
+@pytest.mark.parametrize("element", ["article", "div"])
+@pytest.mark.parametrize(
+    "footer", ["", "<footer>Imprint</footer>", "<footer>" + "<a href=x>Link</a> " * 6 + "</footer>"]
+)
+def test_article_is_whole_whatever_follows_it(element, footer):
+    # Made-up paragraphs of so many words.
+    for sizes in ([60], [8, 60], [3, 3, 60], [8, 60, 40], [8, 60, 5], [8, 60, 2], [8, 60, 1, 40]):
+        lines = [" ".join(["word"] * n) for n in sizes]
+        article = "".join(f"<p>{line}</p>" for line in lines)
+        page = f"<nav>{'<a href=/>Home</a> ' * 6}</nav><{element}>{article}</{element}>{footer}"
+        assert main_text(page, block_classifier()) == "\n".join(lines)
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = predict_languages(docs).join(docs.select("doc_id", "lang"), "doc_id")
