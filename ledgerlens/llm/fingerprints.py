@@ -1,7 +1,7 @@
 """Document fingerprints: threshold-scaled sketches of word shingles.
 
-A fingerprint keeps every shingle hash in the lowest sixteenth of the hash range, so it grows
-with the document. Two fingerprints can be merged by union, and the share of one that is in
+A fingerprint keeps every shingle hash in the lower half of the hash range, so it grows with
+the document. Two fingerprints can be merged by union, and the share of one that is in
 the other estimates containment however unequal the documents are. Everything here is built
 from DataFrame functions.
 """
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from ledgerlens.sources.sinks import cut_lineage
 
 SHINGLE_WORDS = 5
-KEPT_FRACTION = 1 / 16
+# The same for all texts, so that any two fingerprints can be compared. A text of 30 words still
+# has about 13 hashes; with a sixteenth it would have one or two, and its likeness be chance.
+KEPT_FRACTION = 1 / 2
 
 _HASHES = 2.0**64
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,3 +78,21 @@ def test_fingerprints(spark):
     assert rows[1].fingerprint == rows[9].fingerprint != ""
     assert rows[9].near_next == 1.0
     assert 0.35 < rows[1].near_next < 0.65
+
+
+@pytest.mark.parametrize("length, error", [(20, 0.15), (45, 0.1), (120, 0.06)])
+def test_likeness_of_short_texts(spark, length, error):
+    def shingles(text):
+        found = text.split()
+        return {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, 1))}
+
+    rng = random.Random(length)
+    texts = [" ".join(f"w{rng.randrange(10**5)}" for _ in range(length)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    apart = []
+    for r in fingerprint_edits(docs).collect():
+        text, quarter = texts[r.doc_id], len(texts[r.doc_id]) // 4
+        following = texts[(r.doc_id + 1) % len(texts)]
+        a, b = shingles(text), shingles(text[: len(text) - quarter] + following[:quarter])
+        apart.append(abs(r.near_edited - len(a & b) / len(a | b)))
+    assert sum(apart) / len(apart) < error
