@@ -105,6 +105,21 @@ def test_chunks_find_passages_and_spare_clean_texts(spark):
     assert all(found[i].n_spans == 0 for i in [*range(0, 40, 2), 99])
 
 
+def test_passages_of_51_words_are_found_to_their_edges(spark):
+    rng = random.Random(51)
+    fresh = lambda n: " ".join("".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(n))
+    passages = [fresh(51) for _ in range(300)]
+    # Capitals and digits at the edges keep chance matches out of the ranges.
+    rows = [(i, f"{fresh(30)} A{p}B {fresh(30)}") for i, p in enumerate(passages)]
+    rows += [(1000 + i, f"{fresh(20)} 1{p}2 {fresh(40)}") for i, p in enumerate(passages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in passage_report(docs).collect()}
+    for doc_id, text in rows:
+        passage = passages[doc_id % 1000]
+        start = text.index(passage)
+        assert found[doc_id] == ([(start, start + len(passage))] if doc_id >= 1000 else [])
+
+
 def test_near_duplicate_vectors(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 16))
