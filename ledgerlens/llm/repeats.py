@@ -3,7 +3,8 @@
 Every ``window``-byte string of every text is a suffix cut to that length. Equal strings have
 to meet, so each goes to the shard that its anchor names: the substring of ``ANCHOR`` bytes in
 it with the lowest hash. Neighbouring strings mostly have the same anchor and travel as one
-piece of text. Only anchors that occur in several documents are sent at all.
+piece of text. Only anchors that occur in several documents are sent at all, and of equal pieces
+only the lowest document's: the copies are known to repeat it before they reach a shard.
 
 A shard ranks its suffixes by induction: the order of strings of twice the length follows
 from sorting pairs of ranks of their halves, down to eight bytes that compare as a number.
@@ -28,6 +29,8 @@ WINDOW = 50
 ANCHOR = 16
 # Shards per shuffle partition. A task sorts one shard at a time, which bounds its memory.
 SHARDS_PER_TASK = 16
+# Pieces of text that a task remembers as common, 16 bytes each.
+COPIES_KEPT = 1_000_000
 
 
 def eights(raw: np.ndarray) -> np.ndarray:
@@ -157,6 +160,48 @@ def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     )
 
 
+class Copies:
+    """Tells the pieces of text that a lower document seen before or beside them has too.
+
+    Pieces that several documents of one block have are remembered for the blocks to come, so a
+    passage that much of the corpus holds leaves a task about once, not once per document.
+    """
+
+    def __init__(self, kept: int = COPIES_KEPT) -> None:
+        self.kept = kept
+        self.kinds = np.zeros(0, np.uint64)
+        self.docs = np.zeros(0, np.int64)
+
+    def find(self, kind: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Which pieces of a block are copies; equal pieces have an equal ``kind``."""
+        kinds, same = np.unique(kind, return_inverse=True)
+        lowest = np.full(len(kinds), np.iinfo(np.int64).max)
+        np.minimum.at(lowest, same, doc)
+        known = np.isin(kinds, self.kinds)
+        at = np.searchsorted(self.kinds, kinds[known])
+        lowest[known] = self.docs[at] = np.minimum(lowest[known], self.docs[at])
+        copied = doc > lowest[same]
+        common = np.zeros(len(kinds), bool)
+        common[same[copied]] = True
+        new = np.flatnonzero(common & ~known)[: self.kept - len(self.kinds)]
+        if len(new):
+            every = np.concatenate([self.kinds, kinds[new]])
+            order = np.argsort(every, kind="stable")
+            self.kinds, self.docs = every[order], np.concatenate([self.docs, lowest[new]])[order]
+        return copied
+
+
+def joined(
+    owner: np.ndarray, start: np.ndarray, stop: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges ordered by owner, start and stop, joined where they touch or overlap."""
+    new = np.ones(len(owner), bool)
+    new[1:] = (start[1:] > stop[:-1]) | (owner[1:] != owner[:-1])
+    begins = np.flatnonzero(new)
+    ends = np.append(begins[1:], len(owner))[: len(begins)] - 1
+    return owner[begins], start[begins], stop[ends]
+
+
 def covered(
     anchor: np.ndarray, doc: np.ndarray, size: np.ndarray, raw: np.ndarray, window: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -199,6 +244,7 @@ def repeated_strings(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack = ZstdCompressor(1).compress
+        copies = Copies()
         for block in text_blocks(batches):
             raw, first, anchor, text, start, strings = string_runs(block, window)
             shared = block["shared"]
@@ -208,6 +254,16 @@ def repeated_strings(texts: DataFrame, window: int = WINDOW) -> DataFrame:
             anchor, text, start, strings = (x[sent] for x in (anchor, text, start, strings))
             if not len(anchor):
                 continue
+            size = strings + window - 1
+            doc = block["doc_id"].to_numpy()[text]
+            kind = hash_runs(raw[spread(start, size)], np.cumsum(size) - size) + anchor
+            copied = copies.find(kind, doc)
+            place = (start - first[text])[copied]
+            order = np.lexsort([place, doc[copied]])
+            known = joined(doc[copied][order], place[order], (place + size[copied])[order])
+            # Copies need no shard, so they are dealt out by document.
+            rows = [(int(doc[0]) % tasks, [], [], pack(np.stack(known).tobytes()))]
+            anchor, text, start, strings = (x[~copied] for x in (anchor, text, start, strings))
             part = anchor // np.uint64(tasks) % np.uint64(SHARDS_PER_TASK)
             shard = (anchor % np.uint64(tasks) * np.uint64(SHARDS_PER_TASK) + part).astype(np.int64)
             order = np.lexsort([anchor, shard])
@@ -221,7 +277,6 @@ def repeated_strings(texts: DataFrame, window: int = WINDOW) -> DataFrame:
             )
             ends = np.append(0, np.cumsum(size))
             cuts = np.searchsorted(shard, np.arange(tasks * SHARDS_PER_TASK + 1)).reshape(-1)
-            rows = []
             for task in np.unique(shard // SHARDS_PER_TASK).tolist():
                 own = cuts[task * SHARDS_PER_TASK : (task + 1) * SHARDS_PER_TASK + 1].tolist()
                 bounds = list(zip(own, own[1:]))
@@ -230,18 +285,26 @@ def repeated_strings(texts: DataFrame, window: int = WINDOW) -> DataFrame:
                         task,
                         [pack(places[a:b].T.tobytes()) for a, b in bounds],
                         [pack(pieces[ends[a] : ends[b]].tobytes()) for a, b in bounds],
+                        None,
                     )
                 )
-            types = (pa.int32(), pa.list_(pa.binary()), pa.list_(pa.binary()))
+            types = (pa.int32(), pa.list_(pa.binary()), pa.list_(pa.binary()), pa.binary())
             yield pa.record_batch(
-                [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["task", "places", "pieces"]
+                [pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                ["task", "places", "pieces", "copies"],
             )
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = ZstdDecompressor().decompress
-        held = [
-            row for b in batches for row in zip(b["places"].to_pylist(), b["pieces"].to_pylist())
-        ]
+        names = ["doc_id", "start", "stop"]
+        held = []
+        for b in batches:
+            for places, pieces, copies in zip(*(b[n].to_pylist() for n in ("places", "pieces", "copies"))):
+                if copies is None:
+                    held.append((places, pieces))
+                else:
+                    known = np.frombuffer(unpack(copies), np.int64).reshape(3, -1)
+                    yield pa.record_batch([pa.array(x) for x in known], names)
         for shard in range(SHARDS_PER_TASK if held else 0):
             places, pieces = zip(*((row[0][shard], row[1][shard]) for row in held))
             anchor, doc, start, size = np.concatenate(
@@ -252,18 +315,11 @@ def repeated_strings(texts: DataFrame, window: int = WINDOW) -> DataFrame:
             at, owner = start[piece] + offset, doc[piece]
             order = np.lexsort([at, owner])
             at, owner = at[order], owner[order]
-            new = np.ones(len(at), bool)
-            new[1:] = (np.diff(at) > window) | (np.diff(owner) != 0)
-            begins = np.flatnonzero(new)
-            ends = np.append(begins[1:], len(at))[: len(begins)] - 1
-            yield pa.record_batch(
-                [pa.array(x) for x in (owner[begins], at[begins], at[ends] + window)],
-                ["doc_id", "start", "stop"],
-            )
+            yield pa.record_batch([pa.array(x) for x in joined(owner, at, at + window)], names)
 
     return (
         texts.join(shared_anchors(texts, window), "doc_id")
-        .mapInArrow(cut, "task int, places array<binary>, pieces array<binary>")
+        .mapInArrow(cut, "task int, places array<binary>, pieces array<binary>, copies binary")
         .repartition(tasks, "task")
         .mapInArrow(match, "doc_id long, start long, stop long")
         .groupBy("doc_id")

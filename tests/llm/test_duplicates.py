@@ -11,7 +11,7 @@ import pytest
 from ledgerlens.llm.chunks import passage_report
 from ledgerlens.llm.embeddings import near_duplicate_vectors
 from ledgerlens.llm.minhash import near_duplicates
-from ledgerlens.llm.repeats import removal_report, remove_repeats
+from ledgerlens.llm.repeats import Copies, removal_report, remove_repeats
 
 WHITE = " \t\n\x0b\x0c\r"
 
@@ -89,6 +89,16 @@ def test_removed_strings(docs, texts):
         assert rows[i].kept_sha256 == hashlib.sha256(left).hexdigest()
 
 
+def test_common_pieces_leave_a_task_once():
+    copies, sent = Copies(), 0
+    for block in range(50):
+        doc = np.arange(block * 100, block * 100 + 100)
+        sent += (~copies.find(np.full(100, 7, np.uint64), doc)).sum()
+    assert sent == 1
+    lower = copies.find(np.array([7, 7, 8], np.uint64), np.array([-5, 3, 3]))
+    assert lower.tolist() == [False, True, False]
+
+
 def test_text_left_is_whole_characters(docs):
     for r in remove_repeats(docs, as_text=True).collect():
         bytes(r.kept).decode()
