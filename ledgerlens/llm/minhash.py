@@ -164,11 +164,11 @@ def near_duplicates(
 
     A text that is null or has no words has no shingles and is linked with nothing. Rows that
     repeat a ``doc_id`` are one document having the links of each; a row without ``doc_id``
-    is kept.
+    is linked with nothing and kept.
     """
     sketches = cut_lineage(sketch(docs, words))
     classes = (
-        sketches.where("n_shingles > 0")
+        sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest")
         .agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("c"))
         .select("digest", F.col("c.doc_id").alias("id"), F.col("c.n_shingles").alias("n"), "c.bands")
@@ -224,7 +224,7 @@ def near_duplicates(
     components = connected_components(
         late.unionByName(stars.select(F.col("component").alias("a"), F.col("id").alias("b")))
     )
-    component = F.coalesce("component", "id", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "id", "doc_id"))
     return (
         sketches.select("doc_id", "n_shingles", "digest")
         .join(classes.select("digest", "id"), "digest", "left")

@@ -72,6 +72,13 @@ def test_near_duplicates(docs, texts, words):
         assert r.kept == (r.doc_id == expected[r.doc_id])
 
 
+def test_row_without_doc_id_leaves_its_copies_linked(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, text), (3, text), (4, text)], "doc_id long, text string")
+    found = {r.doc_id: (r.component_id, r.kept) for r in near_duplicates(docs).collect()}
+    assert found == {None: (None, True), 3: (3, True), 4: (3, False)}
+
+
 def test_removed_strings(docs, texts):
     rows = {r.doc_id: r for r in removal_report(docs).collect()}
     assert rows.keys() == texts.keys()
