@@ -67,21 +67,29 @@ def ranked(grams: np.ndarray, counts: np.ndarray, size: int = PROFILE_SIZE) -> n
     return grams[np.argsort(-counts, kind="stable")[:size]]
 
 
+def sample_per_language(usable: DataFrame, sample_docs: int) -> DataFrame:
+    """``doc_id`` of the ``sample_docs`` rows of each ``lang`` with the lowest hashes.
+
+    The lowest of each of many parts of a language are found first, so that no task has to sort
+    a whole language.
+    """
+    parts = int(usable.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
+    rows = usable.select("doc_id", "lang", F.pmod(F.hash("doc_id"), F.lit(parts)).alias("_part"))
+    for keys in (["lang", "_part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*by_hash))
+        rows = rows.withColumn("_place", place).where(F.col("_place") <= sample_docs).drop("_place")
+    return rows.select("doc_id").distinct()
+
+
 def learn_profiles(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> dict[str, np.ndarray]:
     """The profile of each value of ``lang`` in ``doc_id, text, lang``.
 
     At most ``sample_docs`` documents with a text teach each language. Their n-grams are
     counted on the cluster, and only the profiles come to the driver.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = (
-        usable.select("doc_id", "lang")
-        .withColumn("_place", F.row_number().over(order))
-        .where(F.col("_place") <= sample_docs)
-        .select("doc_id")
-        .distinct()
-    )
+    sample = sample_per_language(usable, sample_docs)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):

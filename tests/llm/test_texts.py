@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.fingerprints import fingerprint_edits
 from ledgerlens.llm.html_text import block_classifier, extract_text, main_text
-from ledgerlens.llm.language import predict_languages
+from ledgerlens.llm.language import predict_languages, sample_per_language
 
 # A made-up page with everything around an article that must go.
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body>
@@ -57,6 +57,16 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert found.where("score < 0 OR score > 1").isEmpty()
 
 
+def test_language_sample_is_the_lowest_hashes_and_ranked_in_parts(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("if(id % 5 = 0, 'de', 'en')").alias("lang"))
+    sample = sample_per_language(docs, 40)
+    rows = docs.withColumn("h", F.xxhash64("doc_id")).collect()
+    lowest = {lang: sorted((r.h, r.doc_id) for r in rows if r.lang == lang)[:40] for lang in ("de", "en")}
+    assert sorted(r.doc_id for r in sample.collect()) == sorted(i for v in lowest.values() for _, i in v)
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [") == 2
+
+
 def test_texts_without_letters_have_no_language(spark):
     rows = [(1, None, "en"), (2, "12 !", "en"), (3, "the cat and the dog", "en"), (4, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
