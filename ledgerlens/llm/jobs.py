@@ -11,8 +11,10 @@ from ledgerlens.llm import (
     fingerprints,
     html_text,
     language,
+    lines,
     minhash,
     packing,
+    phrases,
     repeats,
     token_counts,
 )
@@ -76,3 +78,13 @@ def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from labelled ones outside a held-out quarter."""
     return language.predict_languages(_documents(spark, data_dir))
+
+
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when lines that earlier documents have go."""
+    return lines.line_report(_documents(spark, data_dir))
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.collocations(_documents(spark, data_dir))
