@@ -29,3 +29,9 @@ def publish(spark: SparkSession, attempt: str, target: str) -> None:
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a working folder. Only for one that the calling job made itself in this run."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
