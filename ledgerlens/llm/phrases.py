@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.columns import lower_ascii
 from ledgerlens.operators.skew import split_hot_join
+from ledgerlens.sources.fs import remove_own
 from ledgerlens.sources.sinks import cut_lineage, new_run_dir, write_table
 
 LEAST_COUNT = 30
@@ -25,6 +26,8 @@ PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
 UNKNOWN = "und"
 # The candidates of a language are ranked in so many parts first, and their best ones together.
 RANKING_PARTS = 64
+# Positions of a piece that are joined together.
+TILE = 16
 
 
 def words_in_pieces(docs: DataFrame) -> DataFrame:
@@ -66,9 +69,21 @@ def places_of_words(docs: DataFrame, words: DataFrame) -> DataFrame:
 
 def extended(places: DataFrame) -> DataFrame:
     """Places of phrases (``piece, position, id``) merged with those one position on, as
-    ``piece, position, left, right``."""
-    on = places.select("piece", (F.col("position") - 1).alias("position"), F.col("id").alias("right"))
-    return places.withColumnRenamed("id", "left").join(on.hint("merge"), ["piece", "position"])
+    ``piece, position, left, right``.
+
+    Pieces are joined tile by tile. The last position of a tile is in the next one too, so that
+    neighbours always share exactly one. Both sides are then dealt out alike, and one shuffle
+    serves both.
+    """
+    position = F.col("position")
+    tiles = F.array_distinct(F.array(F.floor(position / TILE), F.floor((position + 1) / TILE)))
+    tiled = places.select("piece", F.explode(tiles).alias("tile"), "position", "id")
+    right = tiled.toDF("piece", "tile", "_next", "right").hint("merge")
+    # As a difference, so that the position isn't a key by which rows are dealt out.
+    adjacent = F.col("_next") - position == 1
+    return tiled.withColumnRenamed("id", "left").join(right, ["piece", "tile"]).where(adjacent).select(
+        "piece", "position", "left", "right"
+    )
 
 
 def described(groups: DataFrame, parts: DataFrame) -> DataFrame:
@@ -89,8 +104,9 @@ def described(groups: DataFrame, parts: DataFrame) -> DataFrame:
 
 def frequent_phrases(docs: DataFrame, words: DataFrame) -> list[DataFrame]:
     """The frequent phrases of 2, 3 ... ``MOST_WORDS`` words as ``described`` tables. ``words``
-    has the frequent words."""
-    folder = new_run_dir(docs.sparkSession, "phrase_places")
+    has the frequent words. Each relation of places is removed once the next one is stored."""
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "phrase_places")
     none = F.array().cast("array<bigint>")
     parts = words.withColumns({"heads": none, "tails": none})
     places = write_table(places_of_words(docs, words), f"{folder}/2")
@@ -105,7 +121,10 @@ def frequent_phrases(docs: DataFrame, words: DataFrame) -> list[DataFrame]:
             frequent = groups.select(F.struct("left", "right").alias("group"), "id")
             kept = split_hot_join(keyed, frequent, "group", "group").select("piece", "position", "id")
             kept = write_table(kept.sortWithinPartitions("piece", "position"), f"{folder}/{length}_frequent")
+            remove_own(spark, f"{folder}/{length}")
             places = write_table(extended(kept), f"{folder}/{length + 1}")
+            remove_own(spark, f"{folder}/{length}_frequent")
+    remove_own(spark, folder)
     return found
 
 
