@@ -78,11 +78,13 @@ def extended(places: DataFrame) -> DataFrame:
     position = F.col("position")
     tiles = F.array_distinct(F.array(F.floor(position / TILE), F.floor((position + 1) / TILE)))
     tiled = places.select("piece", F.explode(tiles).alias("tile"), "position", "id")
+    # Both sides rename the same columns: plans that differ in this would shuffle separately.
+    left = tiled.toDF("piece", "tile", "_at", "left")
     right = tiled.toDF("piece", "tile", "_next", "right").hint("merge")
     # As a difference, so that the position isn't a key by which rows are dealt out.
-    adjacent = F.col("_next") - position == 1
-    return tiled.withColumnRenamed("id", "left").join(right, ["piece", "tile"]).where(adjacent).select(
-        "piece", "position", "left", "right"
+    adjacent = F.col("_next") - F.col("_at") == 1
+    return left.join(right, ["piece", "tile"]).where(adjacent).select(
+        "piece", F.col("_at").alias("position"), "left", "right"
     )
 
 
