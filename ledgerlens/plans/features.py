@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import ledger as led
+from ledgerlens.operators import partials
 from ledgerlens.plans.common import (
     BASE,
     BASE_WITH_FEATURES,
@@ -69,6 +70,50 @@ WINDOW_BASIC_FEATURES_SQL = with_ctes(
 ) + "SELECT * FROM basic"
 
 
+def daily_feature_partials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of daily partial results that ``operators.partials`` gives features from, one
+    folder per day, so that a window reads only its own days."""
+    days = partials.daily_partials(clean_ledger(spark, data_dir)).hint("rebalance", "day")
+    run = new_run_dir(spark, "daily_feature_partials")
+    return write_table(days, run + "/days", partition_by=["day"])
+
+
+def weekly_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic features of every address over the four weeks before each Monday, from the
+    stored daily partial results."""
+    return partials.weekly_features(daily_feature_partials(spark, data_dir))
+
+
+def _kind_sql(kind: str, condition: str) -> str:
+    value = f"CASE WHEN {condition} THEN value END"
+    names = {"min": "min", "max": "max", "avg": "avg", "total": "sum"}
+    return ", ".join(
+        f"CAST(coalesce({agg}({value}), 0) AS DOUBLE) AS {kind}_{name}" for name, agg in names.items()
+    )
+
+
+# Every leg joined to each Monday within four weeks after it.
+WEEKLY_FEATURE_HISTORY_SQL = with_ctes(
+    LEDGER_CTE,
+    LEGS_CTE,
+    "timed AS (SELECT *, CAST(timezone('UTC', ts) AS DATE) AS day FROM legs WHERE ts IS NOT NULL)",
+    "mondays AS (SELECT CAST(unnest(generate_series(CAST(date_trunc('week', min(day)) AS TIMESTAMP), "
+    "CAST(max(day) AS TIMESTAMP) + INTERVAL 28 DAY, INTERVAL 7 DAY)) AS DATE) AS as_of FROM timed)",
+) + (
+    "SELECT as_of, address, count(*) AS total_transactions, "
+    "count(*) FILTER (WHERE NOT is_out) AS received_count, count(*) FILTER (WHERE is_out) AS sent_count, "
+    "count(*) FILTER (WHERE is_out AND tx_type = 'createContract') AS contracts_created, "
+    + ", ".join(
+        (
+            _kind_sql("received", "NOT is_out AND tx_type = 'trx'"),
+            _kind_sql("sent", "is_out AND tx_type = 'trx'"),
+            _kind_sql("to_contract", "is_out AND tx_type = 'toContract'"),
+        )
+    )
+    + " FROM timed JOIN mondays ON day < as_of AND day >= as_of - 28 GROUP BY as_of, address"
+)
+
+
 def total_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legs per address, all types and statuses; a self-transfer counts twice."""
     return feat.total_transactions(clean_ledger(spark, data_dir))

@@ -18,6 +18,7 @@ PLAN_MODULES = [
     "ledgerlens.plans.graph",
     "ledgerlens.plans.ledger",
     "ledgerlens.plans.streams",
+    "ledgerlens.plans.flows",
 ]
 
 
