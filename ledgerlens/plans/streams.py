@@ -14,7 +14,7 @@ from ledgerlens.plans.common import BASE_WITH_FEATURES, LEDGER_CTE, raw_table, w
 from ledgerlens.plans.watchlist import WATCH_BASE
 from ledgerlens.sources.sinks import new_run_dir
 from ledgerlens.sources.tables import table_path
-from ledgerlens.streaming import jobs
+from ledgerlens.streaming import jobs, late_reports
 from ledgerlens.streaming.changelog import read_batches
 
 
@@ -47,6 +47,19 @@ def stream_watchlist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run + "/alerts")
 
 
+def stream_late_report_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert on every streamed row with a party that is reported before it or up to 30 days
+    after."""
+    run = new_run_dir(spark, "stream_late_report_alerts")
+    late_reports.stream_late_report_alerts(
+        jobs.transfer_stream(spark, _source(data_dir)),
+        jobs.report_stream(spark, table_path(data_dir, "watchlist")),
+        run + "/alerts",
+        run + "/_checkpoints/alerts",
+    )
+    return spark.read.schema(late_reports.ALERTS).parquet(run + "/alerts")
+
+
 def stream_hourly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rows and native value per type from the stream, late rows included."""
     run = new_run_dir(spark, "stream_hourly_type_counts")
@@ -69,6 +82,22 @@ STREAM_WATCHLIST_ALERTS_SQL = WATCH_BASE + (
     "OR dst IN (SELECT address FROM hexes)"
 )
 
+STREAM_LATE_REPORT_ALERTS_SQL = WATCH_BASE.rstrip("\n") + """,
+reports AS (
+  SELECT c.hex_address AS address, min(w.reported_at) AS reported_at FROM watchlist w
+  JOIN (SELECT DISTINCT address, hex_address FROM converted WHERE hex_address IS NOT NULL) c
+    ON c.address = w.address
+  WHERE w.reported_at IS NOT NULL GROUP BY c.hex_address
+),
+parties AS (
+  SELECT src AS address, * FROM ledger
+  UNION ALL SELECT dst, * FROM ledger WHERE dst IS NOT NULL AND dst <> src
+)
+SELECT p.address, reported_at, greatest(ingested_at, reported_at) AS alerted_at,
+       ts, src, dst, coin, value, tx_hash, tx_type, ingested_at
+FROM parties p JOIN reports r ON r.address = p.address
+WHERE reported_at <= ingested_at + INTERVAL 30 DAY"""
+
 STREAM_HOURLY_TYPE_COUNTS_SQL = with_ctes(LEDGER_CTE) + (
     "SELECT to_timestamp(floor(epoch(ts) / 3600) * 3600) AS hour_start, tx_type, "
     "count(*) AS rows, "

@@ -18,6 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ledgerlens.functions.columns import epoch_seconds
 from ledgerlens.operators.features import basic_feature_aggs
@@ -29,7 +30,7 @@ from ledgerlens.operators.ledger import (
     unparsed_block_times,
 )
 from ledgerlens.operators.skew import broadcast_if_small
-from ledgerlens.schema import TRANSFERS
+from ledgerlens.schema import TRANSFERS, WATCHLIST
 from ledgerlens.sources.fs import is_directory
 from ledgerlens.sources.tables import check_files
 from ledgerlens.streaming.changelog import (
@@ -43,13 +44,15 @@ from ledgerlens.streaming.changelog import (
 MAX_FILE_AGE = "36500d"
 
 
-def transfer_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The raw transfer export as a stream with the declared schema.
+def export_stream(
+    spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A raw export as a stream with its declared schema.
 
     ``source`` is a landing folder of Parquet files, or one file (then its folder is
     watched for that name only).
     """
-    reader = spark.readStream.schema(TRANSFERS).option("maxFileAge", MAX_FILE_AGE)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_directory(spark, source):
@@ -58,7 +61,18 @@ def transfer_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run(writer, trigger: dict | None) -> StreamingQuery:
+def transfer_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The raw transfer export as a stream, see ``export_stream``."""
+    return export_stream(spark, source, TRANSFERS, max_files_per_trigger)
+
+
+def report_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The reports of the watchlist as a stream, see ``export_stream``."""
+    return export_stream(spark, source, WATCHLIST, max_files_per_trigger)
+
+
+def run_query(writer, trigger: dict | None) -> StreamingQuery:
+    """Start a query; with a trigger that ends, wait for it."""
     trigger = trigger or {"availableNow": True}
     query = writer.trigger(**trigger).start()
     if trigger.get("availableNow") or trigger.get("once"):
@@ -90,7 +104,7 @@ def stream_ingest(
 
     named = stream.select("*", F.col("_metadata.file_path").alias("_file"))
     writer = named.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, trigger)
+    return run_query(writer, trigger)
 
 
 def stream_basic_features(
@@ -114,7 +128,7 @@ def stream_basic_features(
         .foreachBatch(changelog_writer(table))
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, trigger)
+    return run_query(writer, trigger)
 
 
 def current_features(spark: SparkSession, table: str) -> DataFrame:
@@ -157,7 +171,7 @@ def stream_watchlist_alerts(
         .option("path", alerts_path)
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, trigger)
+    return run_query(writer, trigger)
 
 
 def stream_hourly_type_counts(
@@ -188,7 +202,7 @@ def stream_hourly_type_counts(
         .foreachBatch(changelog_writer(table))
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer, trigger)
+    return run_query(writer, trigger)
 
 
 def current_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
