@@ -65,6 +65,28 @@ def test_ledger_csv_round_trip(spark):
     assert C.read_ledger_csv(spark, path).columns == LEDGER_COLUMNS
 
 
+def test_readers_take_what_is_written(spark):
+    """Quotes, commas, line breaks, outer spaces, flags written 1.0 and unreadable numbers."""
+    odd = 'a "b",\n c '
+    values = ["2022/01/01, 00:00:00", odd, "0xB", odd, "1.5", "ab", "x", "", "0", odd, "n", "trx", "1.0", "0.0"]
+    record = dict(zip(C.CSV_LEDGER_COLUMNS, values))
+    longer = {c: record.get(c, "7") for c in C.CSV_EXTENDED_COLUMNS} | {"timestamp": "1640995200.0"}
+    want = {"src": odd.lower(), "dst": "0xb", "coin": odd.lower(), "value": 1.5, "gas_used": None,
+            "gas_limit": None, "fee": 0.0, "src_type": odd, "is_loop": 1, "status": 0}
+    for fields, read in ((record, C.read_ledger_csv), (record, C.read_ledger_typed), (longer, C.read_ledger_extended)):
+        path = _fresh("odd_csv")
+        C.write_csv(spark.createDataFrame([tuple(fields.values())], list(fields)), path)
+        (row,) = read(spark, path, multi_line=True).collect()
+        assert want.items() <= row.asDict().items()
+        assert row["ts"].timestamp() == 1640995200 or row["ts"].isoformat() == "2022-01-01T00:00:00"
+    listed = _fresh("odd_list")
+    C.write_csv(spark.createDataFrame([(odd, 'co"in'), ("", None)], "address string, other string"), listed)
+    assert {r["address"] for r in C.read_address_list(spark, listed, "address", multi_line=True).collect()} == {odd, None}
+    table = _fresh("table")
+    C.write_csv(spark.createDataFrame([('co"in', 2.0)], "address string, n double"), table)
+    assert C.read_feature_table(spark, table).collect() == [('co"in', 2.0)]
+
+
 def test_typed_csv_rejects_reordered_header(spark):
     ledger = normalize_transfers(transfers(spark, ROWS))
     path = _fresh("reordered_csv")
