@@ -332,18 +332,21 @@ def forwarding_delay(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFra
 # ---------------------------------------------------------------- the wide table
 
 def wide_features(ledger: DataFrame, registry, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
-    """The wide feature table in one grouping: basic features, per-token sums sent to
-    contracts, sent and received (registry order), timing features, then in- and out-degree.
+    """The wide feature table: basic features, per-token sums sent to contracts, sent and
+    received (registry order), timing features, then in- and out-degree. It takes one grouping,
+    or a second one for the tokens if there are many.
     """
-    from ledgerlens.operators.tokens import token_index, token_leg_aggs
-
-    legs = address_legs(ledger).withColumn("token_idx", token_index(registry))
-    aggs = dict(basic_feature_aggs(chain))
-    aggs.update(token_leg_aggs(registry))
-    aggs.update(time_feature_aggs(chain))
-    aggs["in_degree"] = _count_if(_in())
-    aggs["out_degree"] = _count_if(_out())
-    return aggregate_legs(legs, aggs)
+    from ledgerlens.operators import tokens as tok
+
+    legs = tok.with_token_index(address_legs(ledger), registry)
+    basic = basic_feature_aggs(chain)
+    others = time_feature_aggs(chain) | {"in_degree": _count_if(_in()), "out_degree": _count_if(_out())}
+    if len(registry) <= tok.FEW_TOKENS:
+        return aggregate_legs(legs, basic | tok.token_leg_aggs(registry) | others)
+    sums = tok.sums_in_columns(legs, registry, tok.leg_sums())
+    return aggregate_legs(legs, basic | others).join(sums, "address").select(
+        "address", *basic, *[c for c in sums.columns if c != "address"], *others
+    )
 
 
 def assemble_features(universe: DataFrame, *tables: DataFrame) -> DataFrame:

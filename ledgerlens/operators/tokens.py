@@ -19,8 +19,11 @@ from ledgerlens.functions.columns import fold_case, zero_if_null
 from ledgerlens.operators.ledger import DEFAULT_CHAIN, Chain, address_legs
 from ledgerlens.operators.skew import broadcast_if_small, split_hot_join
 
-# A registry becomes one output column per token and direction; refuse absurd sizes.
-MAX_REGISTRY_TOKENS = 1000
+# A registry becomes one output column per token and direction, and no file format takes more.
+MAX_REGISTRY_TOKENS = 10_000
+# With more tokens, sums are made per address and token before they become columns: a sum per
+# column would look at every ledger row once for each token.
+FEW_TOKENS = 100
 
 
 @dataclass(frozen=True)
@@ -116,43 +119,80 @@ def map_token_symbols(ledger: DataFrame, registry: list[Token]) -> DataFrame:
     return ledger.withColumn("coin", F.coalesce(token_symbol(registry), F.col("coin")))
 
 
-def _per_token_sums(registry: list[Token], cond: Column, suffix: str, value: Column) -> list[Column]:
+def with_token_index(rows: DataFrame, registry: list[Token]) -> DataFrame:
+    """``rows`` with ``token_idx``, see ``token_index``."""
+    if len(registry) <= FEW_TOKENS:
+        return rows.withColumn("token_idx", token_index(registry))
+    positions = rows.sparkSession.createDataFrame(
+        list(_positions(registry).items()), "_contract string, token_idx int"
+    )
+    return rows.join(F.broadcast(positions), F.col("coin") == F.col("_contract"), "left").drop("_contract")
+
+
+def _per_token_sums(registry: list[Token], cond: Column, suffix: str, value: Column) -> dict[str, Column]:
     idx = F.col("token_idx")
-    return [
-        zero_if_null(F.sum(F.when(cond & idx.isin(contracts), value))).cast("double").alias(
-            f"{column}_{suffix}"
-        )
+    return {
+        f"{column}_{suffix}": zero_if_null(F.sum(F.when(cond & idx.isin(contracts), value))).cast("double")
         for column, contracts in _column_positions(registry).items()
-    ]
+    }
+
+
+def sums_in_columns(
+    rows: DataFrame, registry: list[Token], sums: dict[str, tuple[Column, Column]]
+) -> DataFrame:
+    """``address`` and a column per token and sum: for each suffix in ``sums``, the total of its
+    value over the rows that meet its condition. ``rows`` have ``address`` and ``token_idx``."""
+    if len(registry) <= FEW_TOKENS:
+        aggs = {}
+        for suffix, (cond, value) in sums.items():
+            aggs.update(_per_token_sums(registry, cond, suffix, value))
+        return rows.groupBy("address").agg(*[c.alias(n) for n, c in aggs.items()])
+    per_token = rows.groupBy("address", "token_idx").agg(
+        *[F.sum(F.when(cond, value)).alias(suffix) for suffix, (cond, value) in sums.items()]
+    )
+
+    def by_token(suffix: str) -> Column:
+        known = F.when(F.col("token_idx").isNotNull(), F.struct("token_idx", suffix))
+        return F.map_from_entries(F.collect_list(known)).alias(suffix)
 
+    held = per_token.groupBy("address").agg(*[by_token(suffix) for suffix in sums])
 
-def _tagged(ledger: DataFrame, registry: list[Token]) -> DataFrame:
-    return ledger.withColumn("token_idx", token_index(registry))
+    def total(suffix: str, contracts: list[int]) -> Column:
+        first, *others = [zero_if_null(F.try_element_at(suffix, F.lit(i))) for i in contracts]
+        return sum(others, first).cast("double")
+
+    return held.select(
+        "address",
+        *[
+            total(suffix, contracts).alias(f"{column}_{suffix}")
+            for suffix in sums
+            for column, contracts in _column_positions(registry).items()
+        ],
+    )
+
+
+def _tagged(ledger: DataFrame, registry: list[Token], party: str) -> DataFrame:
+    """Rows of registered tokens, with one of their parties as ``address``."""
+    rows = with_token_index(ledger, registry).where(F.col("token_idx").isNotNull())
+    return rows.withColumn("address", F.col(party))
 
 
 def token_sent_to_contract(ledger: DataFrame, registry: list[Token]) -> DataFrame:
     """Per sender, the total of each registered token sent to a contract."""
-    rows = _tagged(ledger, registry).where(
-        F.col("token_idx").isNotNull() & (F.col("dst_type") == "contract")
-    )
-    sums = _per_token_sums(registry, F.lit(True), "sent_to_contract", F.col("value"))
-    return rows.groupBy(F.col("src").alias("address")).agg(*sums)
+    rows = _tagged(ledger, registry, "src").where(F.col("dst_type") == "contract")
+    return sums_in_columns(rows, registry, {"sent_to_contract": (F.lit(True), F.col("value"))})
 
 
 def token_sent(ledger: DataFrame, registry: list[Token]) -> DataFrame:
     """Per sender, the total of each registered token sent."""
-    rows = _tagged(ledger, registry).where(F.col("token_idx").isNotNull())
-    sums = _per_token_sums(registry, F.lit(True), "sent", F.col("value"))
-    return rows.groupBy(F.col("src").alias("address")).agg(*sums)
+    rows = _tagged(ledger, registry, "src")
+    return sums_in_columns(rows, registry, {"sent": (F.lit(True), F.col("value"))})
 
 
 def token_received(ledger: DataFrame, registry: list[Token]) -> DataFrame:
     """Per receiver, the total of each registered token received."""
-    rows = _tagged(ledger, registry).where(
-        F.col("token_idx").isNotNull() & F.col("dst").isNotNull()
-    )
-    sums = _per_token_sums(registry, F.lit(True), "received", F.col("value"))
-    return rows.groupBy(F.col("dst").alias("address")).agg(*sums)
+    rows = _tagged(ledger, registry, "dst").where(F.col("dst").isNotNull())
+    return sums_in_columns(rows, registry, {"received": (F.lit(True), F.col("value"))})
 
 
 def _signed_value() -> Column:
@@ -168,15 +208,15 @@ def token_balances(
 ) -> DataFrame:
     """Net flow (received minus sent) per address of each registered token and of the
     native coin, within the ledger; fees and opening balances are not known."""
-    legs = address_legs(ledger).withColumn("token_idx", token_index(registry))
+    legs = with_token_index(address_legs(ledger), registry)
     legs = legs.where(F.col("token_idx").isNotNull() | _is_native_flow(chain))
-    cols = _per_token_sums(registry, F.lit(True), "balance", _signed_value())
-    cols.append(
-        zero_if_null(F.sum(F.when(_is_native_flow(chain), _signed_value())))
-        .cast("double")
-        .alias("native_balance")
-    )
-    return legs.groupBy("address").agg(*cols)
+    native = zero_if_null(F.sum(F.when(_is_native_flow(chain), _signed_value()))).cast("double")
+    if len(registry) <= FEW_TOKENS:
+        sums = _per_token_sums(registry, F.lit(True), "balance", _signed_value())
+        sums["native_balance"] = native
+        return legs.groupBy("address").agg(*[c.alias(n) for n, c in sums.items()])
+    tokens = sums_in_columns(legs, registry, {"balance": (F.lit(True), _signed_value())})
+    return tokens.join(legs.groupBy("address").agg(native.alias("native_balance")), "address")
 
 
 def _with_symbol(ledger: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -273,20 +313,21 @@ def balance_history(
     )
 
 
-def token_leg_aggs(registry: list[Token]) -> dict[str, Column]:
-    """Per-token sums sent to contracts, sent and received, as aggregates over legs that
-    carry ``token_idx``; used to build the wide feature table in one grouping."""
-    value = F.col("value")
+def leg_sums() -> dict[str, tuple[Column, Column]]:
+    """What is summed per token over legs: sent to contracts, sent and received."""
     out = F.col("is_out")
-    specs = [
-        (out & (F.col("peer_type") == "contract"), "sent_to_contract"),
-        (out, "sent"),
-        (~out, "received"),
-    ]
+    value = F.col("value")
+    return {
+        "sent_to_contract": (out & (F.col("peer_type") == "contract"), value),
+        "sent": (out, value),
+        "received": (~out, value),
+    }
+
+
+def token_leg_aggs(registry: list[Token]) -> dict[str, Column]:
+    """``leg_sums`` as aggregates over legs that carry ``token_idx``; used to build the wide
+    feature table in one grouping."""
     aggs: dict[str, Column] = {}
-    for cond, suffix in specs:
-        for column, contracts in _column_positions(registry).items():
-            aggs[f"{column}_{suffix}"] = zero_if_null(
-                F.sum(F.when(cond & F.col("token_idx").isin(contracts), value))
-            ).cast("double")
+    for suffix, (cond, value) in leg_sums().items():
+        aggs.update(_per_token_sums(registry, cond, suffix, value))
     return aggs
