@@ -26,6 +26,7 @@ from ledgerlens.llm.blocks import text_blocks, texts_of
 # Comments, elements whose content isn't page text, and tags. Unclosed ones reach to the end.
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
+    |<svg\b[^>]*/>
     |<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^"'>])*+)>
     |<[/!?a-z][^>]*(?:>|\Z)""",
@@ -36,16 +37,18 @@ INLINE = frozenset(
     " q rp rt ruby s samp small source span strike strong sub sup td th time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
-SITE_PARTS = frozenset("nav header footer aside form menu dialog button".split())
+SITE_PARTS = frozenset("nav header footer aside menu dialog button".split())
+ATTRIBUTE = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 # Words in a class, id or role that mark what isn't the article.
 MARKED = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|"
+    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|"
     r"cookies?|consent|notice|alert|popup|modal|menu|nav\w*|breadcrumbs?|sidebar|widget|related|share|"
-    r"social|newsletter|subscri\w*|login|signup|comments?|replies|disqus|footer|contentinfo|search)(?![a-z])",
-    re.IGNORECASE,
+    r"social|newsletter|subscri\w*|login|signup|comments?|replies|disqus|footer|contentinfo|search)(?![a-z])"
 )
+# Names that say how a page is laid out around an element, not what the element holds.
+LAYOUT = re.compile(r"(?:has|no|with|without|is)[-_].*|.*[-_](?:page|enabled|disabled|layout|template)")
 # Parts of a page, from the least to the most likely to hold the article.
-REGIONS = ("marked", "site", "plain", "article")
+REGIONS = ("marked", "site", "form", "plain", "article")
 
 
 class Block(NamedTuple):
@@ -57,11 +60,13 @@ class Block(NamedTuple):
 
 def flat_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order. Inline tags, line breaks and table cells don't end
-    a block; all other tags do."""
+    a block; all other tags do. A link may go on over several blocks, but if it isn't closed it
+    ends with the element it began in."""
     blocks: list[Block] = []
     parts: list[str] = []
     linked = 0
     in_link = False
+    link_depth = link_item = items = 0
     open_tags: list[tuple[str, str]] = []
     region = "plain"
 
@@ -87,18 +92,23 @@ def flat_blocks(html: str) -> list[Block]:
         if not tag:
             continue
         if tag in INLINE:
-            in_link = not m["close"] if tag == "a" else in_link
+            if tag == "a":
+                in_link = not m["close"] and "href" in m["attributes"].lower()
+                link_depth, link_item = len(open_tags), items
             if tag in ("br", "td", "th"):
                 parts.append(" ")
             continue
         close_block()
-        in_link = False
-        if m["close"]:
+        if tag in ("p", "li"):  # often not closed, so they are only counted
+            items += not m["close"]
+            in_link = in_link and not (m["close"] and link_item == items)
+        elif m["close"]:
             depth = next((i for i in reversed(range(len(open_tags))) if open_tags[i][0] == tag), None)
             if depth is not None:
                 region = open_tags[depth][1]
                 del open_tags[depth:]
-        elif tag not in EMPTY and tag not in ("p", "li", "html", "body"):
+                in_link = in_link and link_depth <= depth
+        elif tag not in EMPTY and tag not in ("html", "body"):
             open_tags.append((tag, region))
             region = _region(tag, m["attributes"], region)
     add(html[at:])
@@ -106,15 +116,30 @@ def flat_blocks(html: str) -> list[Block]:
     return blocks
 
 
+def is_marked(attributes: str) -> bool:
+    """Whether an element's class, id or role says that it isn't part of the article."""
+    names = " ".join(v.strip("\"'") for v in ATTRIBUTE.findall(attributes)).lower().split()
+    return any(MARKED.search(name) and not LAYOUT.fullmatch(name) for name in names)
+
+
 def _region(tag: str, attributes: str, around: str) -> str:
-    """The part of the page that an element opens inside another part."""
+    """The part of the page that an element opens inside another part. A page has one ``main``,
+    so it counts wherever it is; an ``article`` may also be a comment or a teaser, but not where
+    a form is put around the whole page."""
+    marked = is_marked(attributes)
+    if tag == "main" and not marked:
+        return "article"
     if around in ("site", "marked"):
         return around
-    if MARKED.search(attributes):
+    if marked:
         return "marked"
+    if tag == "article":
+        return "article"
+    if tag == "form" or around == "form":
+        return "form"
     if tag in SITE_PARTS and not (tag == "header" and around == "article"):
         return "site"
-    return "article" if tag in ("article", "main") else around
+    return around
 
 
 def features(words: np.ndarray, linked: np.ndarray, region: np.ndarray) -> np.ndarray:

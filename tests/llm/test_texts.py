@@ -5,11 +5,18 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.fingerprints import fingerprint_edits
-from ledgerlens.llm.html_text import block_classifier, extract_text, main_text
+from ledgerlens.llm.html_text import (
+    REGIONS,
+    block_classifier,
+    extract_text,
+    features,
+    main_text,
+)
 from ledgerlens.llm.language import predict_languages, sample_per_language
 
 # A made-up page with everything around an article that must go.
@@ -49,6 +56,36 @@ def test_article_is_whole_whatever_follows_it(element, footer):
         assert main_text(page, block_classifier()) == "\n".join(lines)
 
 
+# A made-up article and what may lie around it.
+ARTICLE = "<h1>A made-up title</h1><p>" + "word " * 40 + "</p><p>Short end.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        *[f'<div class="{c}"><article>{{}}</article></div>'
+          for c in ("has-sidebar", "no-sidebar", "with-comments", "search-result-page", "wide share-enabled")],
+        "<form action=/ id=page><div>Go <input></div><article>{}</article></form>",
+        "<div class=sidebar-layout><div id=content>{}</div></div>",
+        "<svg class=i/><article>{}</article>",
+        "<a name=top><div>{}</div>",
+        "<article>{}</article><a href=/x><h3>Another one</h3><div>Read all about it here</div></a>",
+        "<article>{}</article><section id=comments><article>I liked this article a lot.</article></section>",
+        "<div><a href=/>One</a> <a href=/>Two</a></div><div>Topics</div><div><a href=/>Three</a></div>{}",
+    ],
+)
+def test_article_in_common_layouts(page):
+    expected = ["A made-up title", " ".join(["word"] * 40), "Short end."]
+    assert main_text(page.format(ARTICLE), block_classifier()).split("\n") == expected
+
+
+def test_neighbours_decide():
+    # Made-up blocks of two words without links, between links or between paragraphs.
+    for around, linked, main in ((12, 12, False), (50, 0, True)):
+        rows = features(np.array([around, 2, around]), np.array([linked, 0, linked]), np.full(3, REGIONS.index("plain")))
+        assert block_classifier().predict(rows)[1] == main
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = predict_languages(docs).join(docs.select("doc_id", "lang"), "doc_id")
