@@ -9,10 +9,12 @@ never more frequent than its parts, none is missed.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.columns import lower_ascii
+from ledgerlens.llm.manifest import numbered
 from ledgerlens.operators.skew import split_hot_join
 from ledgerlens.sources.fs import remove_own
 from ledgerlens.sources.sinks import cut_lineage, new_run_dir, write_table
@@ -22,7 +24,7 @@ MOST_WORDS = 4
 # A phrase gives way to a longer one that has at least this percentage of its occurrences.
 COVERED_PERCENT = 80
 TOP = 2000
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
+PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
 # The candidates of a language are ranked in so many parts first, and their best ones together.
 RANKING_PARTS = 64
@@ -33,11 +35,14 @@ TILE = 16
 def words_in_pieces(docs: DataFrame) -> DataFrame:
     """``lang, piece, position, word, following`` for every word. A piece has no punctuation and
     no line break; ``following`` is null for its last word."""
+    # With one kind of end, one kind of space and A-Z in lower case, no pattern is needed.
+    plain = F.translate(
+        "text", ascii_uppercase + PIECE_ENDS + "\t", ascii_lowercase + "\n" * len(PIECE_ENDS) + " "
+    )
     pieces = docs.select(
-        F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"),
-        F.explode(F.split(lower_ascii(F.col("text")), PIECE_ENDS)).alias("piece"),
+        F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.explode(F.split(plain, "\n")).alias("piece")
     )
-    words = F.filter(F.split("piece", r"[\x20\x09]+"), lambda w: w != "")
+    words = F.array_remove(F.split("piece", " "), "")
     return pieces.select(
         "lang", F.monotonically_increasing_id().alias("piece"), words.alias("words")
     ).select(
@@ -48,8 +53,10 @@ def words_in_pieces(docs: DataFrame) -> DataFrame:
 
 
 def numbered_groups(groups: DataFrame) -> DataFrame:
-    """``groups`` with an ``id`` for each, stored so that the ids stay."""
-    return cut_lineage(groups.withColumn("id", F.monotonically_increasing_id()))
+    """``groups`` with an ``id`` for each, from 0 for the most frequent one: small numbers take
+    less room in the relations and shuffles that are full of them."""
+    whole = numbered(cut_lineage(groups).withColumn("_all", F.lit(0)), "_all", [F.desc("a")])
+    return whole.withColumnRenamed("position", "id").drop("_all", "size")
 
 
 def places_of_words(docs: DataFrame, words: DataFrame) -> DataFrame:
