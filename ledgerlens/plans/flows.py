@@ -29,6 +29,11 @@ def pass_through_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.pass_through_pairs(clean_ledger(spark, data_dir))
 
 
+def circular_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of three addresses that pass transfers round in a circle."""
+    return flows.circular_transfers(clean_ledger(spark, data_dir))
+
+
 # ------------------------------------------------------------------ expected-result SQL
 
 VALUED_TRANSFERS_SQL = f"""WITH merged AS ({MERGE_LEGACY_LEDGER_SQL}),
@@ -52,3 +57,13 @@ PASS_THROUGH_PAIRS_SQL = with_ctes(
     "WHERE epoch(s.ts) - epoch(r.ts) BETWEEN 0 AND 3600 "
     "AND s.value BETWEEN CAST(0.95 AS DOUBLE) * r.value AND r.value"
 )
+
+CIRCULAR_TRANSFERS_SQL = with_ctes(
+    LEDGER_CTE,
+    "e AS (SELECT src, dst, CAST(coalesce(sum(CASE WHEN tx_type = 'trx' THEN value END), 0) AS DOUBLE) AS v "
+    "FROM ledger WHERE dst IS NOT NULL AND src <> dst GROUP BY src, dst)",
+) + (
+    "SELECT x.src AS address_a, y.src AS address_b, z.src AS address_c, least(x.v, y.v, z.v) AS circulated "
+    "FROM e x JOIN e y ON y.src = x.dst JOIN e z ON z.src = y.dst AND z.dst = x.src "
+    "WHERE x.src < y.src AND x.src < z.src"
+)

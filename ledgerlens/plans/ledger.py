@@ -149,6 +149,16 @@ def daily_type_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.daily_type_volume(clean_ledger(spark, data_dir))
 
 
+def activity_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity by day, transaction type and kinds of party, with every subtotal."""
+    return act.activity_subtotals(clean_ledger(spark, data_dir))
+
+
+def activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of each address's activity, an hour or more apart."""
+    return act.activity_sessions(clean_ledger(spark, data_dir))
+
+
 def approx_distinct_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct counterparties per address."""
     return act.approx_distinct_counterparties(clean_ledger(spark, data_dir))
@@ -256,3 +266,25 @@ DAILY_TYPE_VOLUME_SQL = _LEDGER_ONLY + (
     "CAST(coalesce(sum(CASE WHEN tx_type = 'trx' THEN value END), 0) AS DOUBLE) AS native_value "
     "FROM ledger WHERE ts IS NOT NULL GROUP BY ALL"
 )
+
+
+ACTIVITY_SUBTOTALS_SQL = _LEDGER_ONLY + (
+    "SELECT concat_ws(',', CASE WHEN grouping(day) = 0 THEN 'day' END, "
+    "CASE WHEN grouping(tx_type) = 0 THEN 'tx_type' END, "
+    "CASE WHEN grouping(sender_type) = 0 THEN 'sender_type' END, "
+    "CASE WHEN grouping(receiver_type) = 0 THEN 'receiver_type' END) AS level, "
+    "day, tx_type, sender_type, receiver_type, count(*) AS rows, "
+    "count(*) FILTER (WHERE status = 0) AS failed, count(DISTINCT src) AS senders, "
+    "CAST(coalesce(sum(native), 0) AS DOUBLE) AS native_value FROM ("
+    "SELECT CAST(timezone('UTC', ts) AS DATE) AS day, tx_type, src_type AS sender_type, "
+    "dst_type AS receiver_type, status, src, CASE WHEN tx_type = 'trx' THEN value END AS native "
+    "FROM ledger) GROUP BY CUBE (day, tx_type, sender_type, receiver_type)"
+)
+
+ACTIVITY_SESSIONS_SQL = BASE + (
+    "SELECT address, min(ts) AS started_at, max(ts) AS ended_at, "
+    "count(*) FILTER (WHERE is_out) AS sent_count, count(*) FILTER (WHERE NOT is_out) AS received_count "
+    "FROM (SELECT *, sum(starts) OVER (PARTITION BY address ORDER BY ts) AS session FROM ("
+    "SELECT address, ts, is_out, CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY address ORDER BY ts)) "
+    "<= 3600 THEN 0 ELSE 1 END AS starts FROM legs WHERE ts IS NOT NULL)) GROUP BY address, session"
+)
