@@ -16,7 +16,6 @@ from tests.builders import START, transfers
 DAY = 86400
 
 
-
 def test_latest_price_is_that_of_a_plain_search(spark):
     rng = random.Random(4)
     quotes = {(rng.choice("ab"), rng.randrange(0, 40 * 3600, 600)): rng.random() for _ in range(60)}
