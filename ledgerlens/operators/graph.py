@@ -1,4 +1,5 @@
-"""Transfer-graph operators: edges, neighbour means, reachability, components and PageRank.
+"""Transfer-graph operators: edges, neighbour means, reachability, components, communities,
+dense cores and PageRank.
 
 The graph is two plain DataFrames, vertices keyed by ``address`` and directed edges
 ``(src, dst)``. Message passing is a join of edges with vertex values followed by one
@@ -10,10 +11,11 @@ shared checkpoint folder every round, so a lost executor costs one round, not th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.skew import (
+    broadcast_if_small,
     broadcast_row_limit,
     fits_broadcast,
     heavy_keys,
@@ -315,6 +317,92 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``address, core``: the largest k for which the address belongs to a set whose members all
+    have at least k neighbours inside the set; 0 without neighbours.
+
+    Every address starts with its number of neighbours as an upper bound. In each round it takes
+    the largest k such that k neighbours have a bound of at least k, until no bound falls
+    (Montresor et al., 2013). What an address hears is first counted per bound. Different bounds
+    are at most about twice the square root of the edges in number, so even the busiest address
+    puts only that many rows in order.
+    """
+    checkpoint_dir(edges.sparkSession)
+    ids = vertex_ids(vertices)
+    adjacent = _undirected(edges_as_ids(edges, ids)).transform(cut_lineage)
+    bounds = adjacent.groupBy(F.col("a").alias("vid")).agg(F.count(F.lit(1)).alias("core")).transform(cut_lineage)
+    hot = heavy_keys(bounds, "vid", "core")
+    total = bounds.agg(F.sum("core")).first()[0]
+    while total:
+        heard = (
+            split_hot_join(adjacent, bounds, "b", "vid", hot=hot)
+            .groupBy(F.col("a").alias("vid"), "core")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        as_high = F.sum("n").over(Window.partitionBy("vid").orderBy(F.col("core").desc()))
+        bounds = (
+            heard.select("vid", F.least("core", as_high).alias("core"))
+            .groupBy("vid")
+            .agg(F.max("core").alias("core"))
+            .transform(cut_lineage)
+        )
+        # Bounds never rise, so an equal sum means that none fell.
+        before, total = total, bounds.agg(F.sum("core")).first()[0]
+        if total == before:
+            break
+    return ids.join(bounds, "vid", "left").select(
+        "address", F.coalesce("core", F.lit(0)).cast("int").alias("core")
+    )
+
+
+def communities(vertices: DataFrame, edges: DataFrame, rounds: int = 3) -> DataFrame:
+    """``address, community``: groups of addresses that mostly deal with each other, found by
+    label propagation.
+
+    Every address starts as its own community, named after it. In each round all addresses at
+    once take the community most frequent among themselves and their neighbours after the round
+    before, of equally frequent ones the smallest name. So the result depends on the graph alone.
+    """
+    checkpoint_dir(edges.sparkSession)
+    ids = vertex_ids(vertices)
+    adjacent = _undirected(edges_as_ids(edges, ids))
+    own = ids.select(F.col("vid").alias("a"), F.col("vid").alias("b"))
+    adjacent = adjacent.unionByName(own).transform(cut_lineage)
+    hot = heavy_values(adjacent, "b", "vid")
+    # Ids follow the order of addresses, so the smallest id has the smallest name.
+    labels = ids.select("vid", F.col("vid").alias("label"))
+    for _ in range(rounds):
+        votes = (
+            split_hot_join(adjacent, labels, "b", "vid", hot=hot)
+            .groupBy("a", "label")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        labels = (
+            votes.groupBy(F.col("a").alias("vid"))
+            .agg(F.min(F.struct(-F.col("n"), "label")).alias("winner"))
+            .select("vid", "winner.label")
+            .transform(cut_lineage)
+        )
+    names = ids.select(F.col("vid").alias("_named"), F.col("address").alias("community"))
+    return split_hot_join(labels, names, "label", "_named").join(ids, "vid").select("address", "community")
+
+
+def with_group_sizes(members: DataFrame, group: str, flagged: DataFrame) -> DataFrame:
+    """``members`` (``address`` and its ``group``) plus ``<group>_size`` and ``flagged_members``,
+    the number of addresses in the group and of those that are in ``flagged``."""
+    marked = members.join(
+        broadcast_if_small(flagged).select("address", F.lit(1).alias("_flagged")), "address", "left"
+    )
+    sizes = cut_lineage(
+        marked.groupBy(group).agg(
+            F.count(F.lit(1)).alias(f"{group}_size"), F.count("_flagged").alias("flagged_members")
+        )
+    )
+    hot = heavy_keys(sizes, group, f"{group}_size")
+    return split_hot_join(members, sizes.withColumnRenamed(group, "_group"), group, "_group",
+                          hot=hot.withColumnRenamed(group, "_group"))
+
+
 def pagerank(
     vertices: DataFrame,
     edges: DataFrame,

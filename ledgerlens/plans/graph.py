@@ -28,7 +28,7 @@ from ledgerlens.plans.ledger import MERGE_LEGACY_LEDGER_SQL
 from ledgerlens.plans.watchlist import CONVERT_WATCHLIST_SQL
 from ledgerlens.sources.csv import read_ledger_csv
 from ledgerlens.sources.fs import exists
-from ledgerlens.sources.sinks import new_run_dir, write_table, write_whole
+from ledgerlens.sources.sinks import cut_lineage, new_run_dir, write_table, write_whole
 
 SMOOTHED_FEATURES = ["total_transactions", "received_total", "sent_total"]
 
@@ -105,6 +105,21 @@ def graph_features_from_csv(
     )
 
 
+def address_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each address sits in the densely connected cores of the transfer graph."""
+    ledger = clean_ledger(spark, data_dir)
+    return gr.core_numbers(led.address_universe(ledger), gr.edge_list(ledger))
+
+
+def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of addresses that mostly deal with each other, with their size and the number of
+    reported addresses in them."""
+    ledger = clean_ledger(spark, data_dir)
+    groups = gr.communities(led.address_universe(ledger), gr.edge_list(ledger)).transform(cut_lineage)
+    reported = wl.watchlist_hexes(raw_table(spark, data_dir, "watchlist"))
+    return gr.with_group_sizes(groups, "community", reported)
+
+
 def whole_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled dataset with the mean of each feature over an address's neighbours in the
     whole graph. Labels are not averaged, so none leaks; written as the final dataset."""
@@ -288,6 +303,33 @@ ADDRESS_COMPONENTS_SQL = (
 )
 
 
+
+def _community_round_sql(number: int, before: str) -> str:
+    return (
+        f"round{number} AS (SELECT address, community FROM (SELECT v.address, l.community, count(*) AS n "
+        f"FROM votes v JOIN {before} l ON l.address = v.other GROUP BY ALL) "
+        "QUALIFY row_number() OVER (PARTITION BY address ORDER BY n DESC, community) = 1)"
+    )
+
+
+ADDRESS_COMMUNITIES_SQL = (
+    LABEL_BASE.rstrip("\n")
+    + ",\n"
+    + ",\n".join(
+        (
+            EDGES_CTE,
+            _ADJ_CTE,
+            "votes(address, other) AS (SELECT a, b FROM adj UNION ALL SELECT address, address FROM universe)",
+            "round0 AS (SELECT address, address AS community FROM universe)",
+            *[_community_round_sql(i, f"round{i - 1}") for i in (1, 2, 3)],
+        )
+    )
+    + "\nSELECT address, community, count(*) OVER (PARTITION BY community) AS community_size, "
+    "count(*) FILTER (address IN (SELECT address FROM active)) OVER (PARTITION BY community) AS flagged_members "
+    "FROM round3"
+)
+
+
 def classifier_inputs(spark: SparkSession, data_dir: str, run: str) -> tuple[DataFrame, DataFrame]:
     """Model inputs for every address (the wide feature table and the neighbour means) and the
     labelled dataset, both stored under ``run``."""

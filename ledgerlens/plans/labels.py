@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import labels as lab
+from ledgerlens.operators import reports
 from ledgerlens.operators import watchlist as wl
 from ledgerlens.operators.skew import broadcast_if_small
 from ledgerlens.plans.common import (
@@ -122,6 +123,16 @@ def period_holdout_dataset(
     return sets[0].unionByName(sets[1])
 
 
+def feature_report(
+    spark: SparkSession, data_dir: str, train: tuple = TRAIN_PERIOD, test: tuple = TEST_PERIOD
+) -> DataFrame:
+    """How well each basic feature tells flagged from unflagged addresses, and how far it shifts
+    from the training to the test period."""
+    features, active = features_and_active(spark, data_dir, new_run_dir(spark, "feature_report"))
+    periods = [feat.window_basic_features(clean_ledger(spark, data_dir, p), *p) for p in (train, test)]
+    return reports.feature_report(features, active, *periods, feat.BASIC_FEATURES)
+
+
 # ------------------------------------------------------------------ expected-result SQL
 
 ACTIVE_CTE = (
@@ -184,3 +195,35 @@ PERIOD_HOLDOUT_DATASET_SQL = (
     f"SELECT * FROM ({_period_set_sql('train', *TRAIN_PERIOD)}) "
     f"UNION ALL SELECT * FROM ({_period_set_sql('test', *TEST_PERIOD)})"
 )
+
+# Pairs are counted by ranks, and shares of addresses from the counts of each value.
+_VALUES = f"UNPIVOT (value FOR feature IN ({', '.join(feat.BASIC_FEATURES)}))"
+FEATURE_REPORT_SQL = f"""WITH known AS (
+  SELECT feature, round(value, 6) AS value, flagged FROM (
+    SELECT * REPLACE ({', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in feat.BASIC_FEATURES)})
+    FROM (SELECT *, true AS flagged FROM ({FLAGGED_FEATURES_SQL})
+          UNION ALL SELECT *, false FROM ({UNFLAGGED_FEATURES_SQL}))) {_VALUES}
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY feature ORDER BY value)
+            + (count(*) OVER (PARTITION BY feature, value) - 1) / 2 AS place FROM known
+),
+separation AS (
+  SELECT feature, count(*) FILTER (flagged) AS f, count(*) FILTER (NOT flagged) AS u,
+         (sum(place) FILTER (flagged) - f * (f + 1) / 2) / nullif(f * u, 0) AS auc,
+         avg(CASE WHEN value = 0 THEN 1 ELSE 0 END) AS zero_share
+  FROM ranked GROUP BY feature
+),
+periods AS (
+  SELECT feature, round(value, 6) AS value, split FROM (
+    SELECT * REPLACE ({', '.join(f'CAST({c} AS DOUBLE) AS {c}' for c in feat.BASIC_FEATURES)})
+    FROM ({PERIOD_HOLDOUT_DATASET_SQL})) {_VALUES}
+),
+shares AS (
+  SELECT feature,
+    count(*) FILTER (split = 'train') OVER upto / nullif(count(*) FILTER (split = 'train') OVER whole, 0)
+    - count(*) FILTER (split = 'test') OVER upto / nullif(count(*) FILTER (split = 'test') OVER whole, 0) AS apart
+  FROM periods WINDOW upto AS (PARTITION BY feature ORDER BY value), whole AS (PARTITION BY feature)
+)
+SELECT feature, auc, (SELECT max(abs(apart)) FROM shares s WHERE s.feature = p.feature) AS drift, zero_share
+FROM separation p"""

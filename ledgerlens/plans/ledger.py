@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import activity as act
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import ledger as led
+from ledgerlens.operators import reports
 from ledgerlens.plans.common import BASE, LEDGER_CTE, clean_ledger, raw_table, with_ctes
 from ledgerlens.sources.sinks import new_run_dir, write_table
 from ledgerlens.sources.snapshots import replace_snapshot
@@ -174,6 +175,20 @@ def approx_daily_active_addresses(spark: SparkSession, data_dir: str) -> DataFra
     return act.approx_daily_active_addresses(clean_ledger(spark, data_dir))
 
 
+def gap_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of the time between each address's native transfers."""
+    return act.gap_spread(clean_ledger(spark, data_dir))
+
+
+def export_reconciliation(
+    spark: SparkSession, data_dir: str, start: str = "2022-01-01", end: str = "2022-01-08"
+) -> DataFrame:
+    """What either export lacks and where they disagree, for transactions of the time that both
+    cover."""
+    legacy = led.normalize_legacy(raw_table(spark, data_dir, "legacy_transfers"))
+    return reports.reconcile_exports(clean_ledger(spark, data_dir), legacy, start, end)
+
+
 # ------------------------------------------------------------------ expected-result SQL
 
 _LEDGER_ONLY = with_ctes(LEDGER_CTE)
@@ -288,3 +303,44 @@ ACTIVITY_SESSIONS_SQL = BASE + (
     "SELECT address, ts, is_out, CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY address ORDER BY ts)) "
     "<= 3600 THEN 0 ELSE 1 END AS starts FROM legs WHERE ts IS NOT NULL)) GROUP BY address, session"
 )
+
+
+def _gap_columns_sql(name: str, side: str) -> str:
+    percentiles = ", ".join(
+        f"min(gap) FILTER ({side} AND 10 * place >= {tenths} * n) AS {name}_gap_p{tenths}0" for tenths in (5, 9)
+    )
+    return f"count(*) FILTER ({side}) AS {name}_gaps, {percentiles}"
+
+
+GAP_SPREAD_SQL = BASE + (
+    f"SELECT address, {_gap_columns_sql('sent', 'is_out')}, {_gap_columns_sql('received', 'NOT is_out')} FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY address, is_out ORDER BY gap) AS place, "
+    "count(*) OVER (PARTITION BY address, is_out) AS n FROM (SELECT address, is_out, "
+    "CAST(epoch(ts) - epoch(lag(ts) OVER (PARTITION BY address, is_out ORDER BY ts)) AS BIGINT) AS gap "
+    "FROM legs WHERE tx_type = 'trx' AND ts IS NOT NULL) WHERE gap IS NOT NULL) GROUP BY address"
+)
+
+
+def _values_sql(column: str, origin: str) -> str:
+    value = f"coalesce(CAST({column} AS VARCHAR), '(null)')"
+    return f"list_sort(list(DISTINCT {value}) FILTER (origin = '{origin}'))"
+
+
+_DIFFERENCES_SQL = ", ".join(
+    f"CASE WHEN {_values_sql(c, 'current')} <> {_values_sql(c, 'legacy')} THEN '{c}' END"
+    for c in reports.COMPARED_COLUMNS
+)
+
+EXPORT_RECONCILIATION_SQL = _LEDGER_ONLY.rstrip("\n") + f""",
+both_exports AS (
+  SELECT *, 'current' AS origin FROM ledger
+  UNION ALL BY NAME SELECT * EXCLUDE (id), 'legacy' AS origin FROM ({INGEST_LEGACY_TRANSFERS_SQL})
+)
+SELECT tx_hash,
+       CASE WHEN count(DISTINCT origin) = 2 THEN 'both' ELSE min(origin) END AS found_in,
+       count(*) FILTER (origin = 'current') AS current_rows,
+       count(*) FILTER (origin = 'legacy') AS legacy_rows,
+       CASE WHEN count(DISTINCT origin) = 2 THEN list_filter([{_DIFFERENCES_SQL}], lambda c: c IS NOT NULL)
+            ELSE [] END AS differences
+FROM both_exports GROUP BY tx_hash
+HAVING bool_or(ts >= TIMESTAMPTZ '2022-01-01 00:00:00+00' AND ts < TIMESTAMPTZ '2022-01-08 00:00:00+00')"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 
@@ -87,10 +89,72 @@ def test_hop_distance_small(graph, spark):
     assert got == {"a": 0, "b": 1, "c": 2, "d": 3, "s1": 0, "h": 1, "s2": 2, "s3": 2}
 
 
+def _core_numbers(vertices, edges):
+    """Remove the address with the fewest neighbours left, one by one."""
+    near = {v: set() for v in vertices}
+    for a, b in edges:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    core, k = {}, 0
+    while near:
+        v = min(near, key=lambda x: len(near[x]))
+        k = max(k, len(near[v]))
+        core[v] = k
+        for other in near.pop(v):
+            near[other].discard(v)
+    return core
+
+
+def test_core_numbers(graph, spark):
+    vertices, edges = graph
+    assert dict(map(tuple, gr.core_numbers(vertices, edges).collect())) == _core_numbers(VERTICES, EDGES)
+    rng = random.Random(5)
+    names = [f"v{i:02d}" for i in range(60)]
+    # A dense middle, a thinner rest and repeated edges.
+    pairs = [(rng.choice(names[:15]), rng.choice(names[:20])) for _ in range(150)]
+    pairs += [(rng.choice(names), rng.choice(names)) for _ in range(80)] + pairs[:20]
+    got = gr.core_numbers(
+        spark.createDataFrame([(n,) for n in names], "address string"),
+        spark.createDataFrame(pairs, "src string, dst string"),
+    )
+    assert dict(map(tuple, got.collect())) == _core_numbers(names, pairs)
+
+
+def test_communities_equal_a_plain_version(spark):
+    rng = random.Random(6)
+    names = [f"v{i:02d}" for i in range(40)]
+    # Made-up groups of ten that mostly deal with each other; the last address deals with nobody.
+    pairs = [(names[g + rng.randrange(10)], names[g + rng.randrange(9)]) for g in (0, 10, 20) for _ in range(30)]
+    pairs += [(rng.choice(names[:39]), rng.choice(names[:39])) for _ in range(12)]
+    near = {v: {v} for v in names}
+    for a, b in pairs:
+        near[a].add(b)
+        near[b].add(a)
+    labels = {v: v for v in names}
+    for _ in range(3):
+        votes = {v: [labels[o] for o in near[v]] for v in names}
+        labels = {v: min(set(votes[v]), key=lambda c: (-votes[v].count(c), c)) for v in names}
+    members = list(labels.values())
+    flagged = names[::7]
+    want = {
+        v: (c, members.count(c), sum(labels[f] == c for f in flagged)) for v, c in labels.items()
+    }
+
+    vertices = spark.createDataFrame([(n,) for n in names], "address string")
+    found = gr.communities(vertices, spark.createDataFrame(pairs, "src string, dst string"))
+    reported = spark.createDataFrame([(f,) for f in [*flagged, "elsewhere"]], "address string")
+    got = gr.with_group_sizes(found, "community", reported)
+    assert {r[0]: tuple(r)[1:] for r in got.select("address", "community", "community_size", "flagged_members").collect()} == want
+
+
 def test_empty_graph(spark):
     none = spark.createDataFrame([], "address string")
     no_edges = spark.createDataFrame([], "src string, dst string")
     assert gr.pagerank(none, no_edges).count() == 0
     assert gr.connected_components(none, no_edges).count() == 0
+    assert gr.core_numbers(none, no_edges).count() == 0
+    assert gr.communities(none, no_edges).count() == 0
     lone = spark.createDataFrame([("a",)], "address string")
     assert [tuple(r) for r in gr.connected_components(lone, no_edges).collect()] == [("a", "a", 1)]
+    assert [tuple(r) for r in gr.core_numbers(lone, no_edges).collect()] == [("a", 0)]
