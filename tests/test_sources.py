@@ -129,3 +129,27 @@ def test_write_refuses_existing_path(spark):
     C.write_csv(df, path)
     with pytest.raises(Exception):
         C.write_csv(df, path)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_damaged_records_become_rejects(spark, tmp_path, multi_line):
+    # Made-up damage: records cut short, with a field too many, and with commas in quoted fields.
+    sound = '"2022/01/04, 03:15:36",A,b,trx,{value},{hash},0,0,0,normal,normal,trx,0,1'
+    comma_coin = '"2022/01/04, 03:15:36",A,b,"t,""r"",x",1,h3,0,0,0,normal,normal,trx,0,1'
+    rejected = ['"2022/01/04, 03:15:36",A,,"t,""r"",x"', sound.format(value=1, hash="h4") + ",extra", "torn", comma_coin + ",,"]
+    lines = [",".join(C.CSV_LEDGER_COLUMNS), sound.format(value=2.5, hash="h1"), rejected[0], comma_coin]
+    lines += [rejected[1], "", sound.format(value="much", hash="h2"), rejected[2], rejected[3]]
+    path = tmp_path / "export.csv"
+    path.write_text("\n".join(lines) + "\n")
+    ledger, rejects = C.read_ledger_and_rejects(spark, str(path), multi_line=multi_line)
+    assert sorted(map(tuple, ledger.select("tx_hash", "coin", "value").collect()), key=str) == [
+        ("h1", "trx", 2.5), ("h2", "trx", None), ("h3", 't,"r",x', 1.0)
+    ]
+    assert ledger.count() == 3 and rejects.count() == 4
+    when = "2022/01/04, 03:15:36"
+    assert sorted(map(tuple, rejects.collect()), key=lambda r: r[0]) == [
+        (1, "torn", None, None, None, rejected[2]),
+        (4, when, "A", None, 't,"r",x', rejected[0]),
+        (15, when, "A", "b", "trx", rejected[1]),
+        (16, when, "A", "b", 't,"r",x', rejected[3]),
+    ]
