@@ -8,6 +8,8 @@ Training and scoring are distributed Spark ML stages; nothing is collected.
 
 from __future__ import annotations
 
+from statistics import mean, stdev
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources.sinks import cut_lineage
+
 
 def _columns(inputs: DataFrame) -> list[str]:
     return [c for c in inputs.columns if c != "address"]
@@ -59,10 +63,27 @@ def score(model: PipelineModel, inputs: DataFrame, labelled: DataFrame | None =
     return scored.join(labelled.select("address", "label"), "address", "left")
 
 
-def held_out_auc(inputs: DataFrame, labelled: DataFrame, seed: int = 7, reg: float = 0.01) -> float:
-    """Area under the ROC curve on a seeded 25% hold-out of the labelled addresses."""
-    rows = inputs.join(labelled.select("address", F.col("label").cast("double")), "address")
-    train_rows, test_rows = rows.randomSplit([0.75, 0.25], seed=seed)
-    model = _pipeline(_columns(inputs), reg).fit(train_rows)
+def held_out_auc(
+    inputs: DataFrame, labelled: DataFrame, folds: int = 5, reg: float = 0.01
+) -> tuple[float | None, float | None]:
+    """How well such models rank labelled addresses they were not trained on: the mean area under
+    the ROC curve over the folds, and its standard deviation.
+
+    An address's fold follows from a hash of it. Folds without both labels can't be judged; with
+    fewer than two others both figures are None.
+    """
+    rows = cut_lineage(
+        inputs.join(labelled.select("address", F.col("label").cast("double")), "address").withColumn(
+            "fold", F.crc32("address") % folds
+        )
+    )
+    both = rows.groupBy("fold").agg(F.count_distinct("label").alias("labels")).where("labels = 2")
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
-    return float(evaluator.evaluate(model.transform(test_rows)))
+    judged = sorted(r["fold"] for r in both.collect())
+    if len(judged) < 2:
+        return None, None
+    areas = []
+    for fold in judged:
+        model = _pipeline(_columns(inputs), reg).fit(rows.where(F.col("fold") != fold))
+        areas.append(evaluator.evaluate(model.transform(rows.where(F.col("fold") == fold))))
+    return mean(areas), stdev(areas)

@@ -349,15 +349,20 @@ def classifier_inputs(spark: SparkSession, data_dir: str, run: str) -> tuple[Dat
 
 def flagged_address_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a classifier on the labelled dataset and score every address: ``address,
-    score, label, held_out_auc``. The label is there only where known. The last column, equal
-    on all rows, says how well such a model ranks labelled addresses it has not seen (0.5 is
-    chance). Writes the scores table."""
+    score, label, held_out_auc, held_out_auc_spread``. The label is there only where known. The
+    last two, equal on all rows, say how well such models rank labelled addresses they have not
+    seen (0.5 is chance) and how much that varies; where it varies a lot, or is near chance, the
+    scores are not fit for use. Writes the scores table."""
     from ledgerlens.operators import classifier as clf
 
     run = new_run_dir(spark, "flagged_address_classifier")
     inputs, labelled = classifier_inputs(spark, data_dir, run)
     model = clf.train(inputs, labelled)
-    scores = clf.score(model, inputs, labelled).withColumn(
-        "held_out_auc", F.lit(clf.held_out_auc(inputs, labelled))
+    auc, spread = clf.held_out_auc(inputs, labelled)
+    scores = clf.score(model, inputs, labelled).withColumns(
+        {
+            "held_out_auc": F.lit(auc).cast("double"),
+            "held_out_auc_spread": F.lit(spread).cast("double"),
+        }
     )
     return write_table(scores, run + "/scores")

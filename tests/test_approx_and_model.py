@@ -79,7 +79,9 @@ def test_classifier_learns_a_planted_signal(spark):
     df = spark.createDataFrame(rows, ["address", "label", *MODEL_FEATURES])
     inputs = df.drop("label")
     labelled = df.select("address", "label")
-    assert clf.held_out_auc(inputs, labelled) > 0.9
+    area, spread = clf.held_out_auc(inputs, labelled)
+    assert area > 0.9 and spread < 0.1
+    assert clf.held_out_auc(inputs, labelled.where("label = 0")) == (None, None)
     scored = clf.score(clf.train(inputs, labelled), inputs, labelled)
     assert scored.count() == 600
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).isEmpty()
