@@ -4,8 +4,8 @@ Each micro-batch's changed rows are written under ``<table>/batch_id=<n>``. Spar
 batch with the same id and the same data after a failure, so a batch whose folder already
 exists is skipped. The folder appears whole, by renaming a finished attempt, so a write that
 broke off leaves nothing to readers or to the replay, and restarts neither lose nor duplicate
-rows. The file system's rename must be atomic. The current table is the newest row per key, read with one grouping; a
-compacted snapshot bounds how many batches that grouping has to read.
+rows. The file system's rename must be atomic. The current table is the newest row per key, read
+with one grouping.
 """
 
 from __future__ import annotations
@@ -15,14 +15,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.fs import exists
 from ledgerlens.sources.sinks import write_whole
 
 BATCH = "batch_id"
-# Compacted snapshots live in a hidden folder (ignored when the batch folders are read),
-# one per batch id they cover.
-COMPACTED = "_compacted"
-UPTO = "upto"
 
 
 def changelog_writer(table: str) -> Callable[[DataFrame, int], None]:
@@ -44,48 +39,11 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table).drop(BATCH)
 
 
-def _latest_compaction(spark: SparkSession, table: str) -> int | None:
-    folder = f"{table}/{COMPACTED}"
-    if not exists(spark, folder):
-        return None
-    row = spark.read.parquet(folder).agg(F.max(UPTO)).first()
-    return None if row is None or row[0] is None else int(row[0])
-
-
 def read_current(spark: SparkSession, table: str, key: list[str]) -> DataFrame:
-    """The newest row per key of a changelog table (without the batch column).
-
-    Starts from the newest compacted snapshot, if any, and reads only the batches after it;
-    the batch folders before it are pruned by their ``batch_id``.
-    """
+    """The newest row per key of a changelog table (without the batch column)."""
     log = spark.read.parquet(table)
     values = [c for c in log.columns if c not in key and c != BATCH]
-    upto = _latest_compaction(spark, table)
-    if upto is not None:
-        base = (
-            spark.read.parquet(f"{table}/{COMPACTED}")
-            .where(F.col(UPTO) == upto)
-            .select(*key, *values, F.lit(upto).cast(log.schema[BATCH].dataType).alias(BATCH))
-        )
-        log = log.where(F.col(BATCH) > upto).select(*key, *values, BATCH).unionByName(base)
     latest = log.groupBy(*key).agg(
         F.max_by(F.struct(*values), F.col(BATCH)).alias("_row")
     )
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def compact_changelog(spark: SparkSession, table: str, key: list[str]) -> int | None:
-    """Write the current rows as a snapshot covering every committed batch so far.
-
-    Readers then start from the snapshot instead of replaying all batches. Nothing is
-    deleted; a snapshot already written for the same batch is not written again. Returns
-    the last batch id the snapshot covers, or None for an empty changelog.
-    """
-    row = spark.read.parquet(table).agg(F.max(BATCH)).first()
-    if row is None or row[0] is None:
-        return None
-    upto = int(row[0])
-    target = f"{table}/{COMPACTED}/{UPTO}={upto}"
-    if not exists(spark, target):
-        write_whole(read_current(spark, table, key), table, target)
-    return upto

@@ -29,13 +29,12 @@ from ledgerlens.operators.ledger import (
     normalize_transfers,
     unparsed_block_times,
 )
-from ledgerlens.operators.skew import broadcast_if_small
+from ledgerlens.operators.skew import fits_broadcast
 from ledgerlens.schema import TRANSFERS, WATCHLIST
 from ledgerlens.sources.fs import is_directory
 from ledgerlens.sources.tables import check_files
 from ledgerlens.streaming.changelog import (
     changelog_writer,
-    compact_changelog,
     read_current,
     write_batch_once,
 )
@@ -43,6 +42,9 @@ from ledgerlens.streaming.changelog import (
 # Files are read however much older than the newest one they are.
 MAX_FILE_AGE = "36500d"
 
+# Tasks that share the rows of one address when the watchlist is too large to broadcast.
+ALERT_SLICES = 32
+
 
 def export_stream(
     spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None
@@ -136,11 +138,6 @@ def current_features(spark: SparkSession, table: str) -> DataFrame:
     return read_current(spark, table, ["address"])
 
 
-def compact_features(spark: SparkSession, table: str) -> int | None:
-    """Snapshot the feature table so later reads skip the batches before it."""
-    return compact_changelog(spark, table, ["address"])
-
-
 def stream_watchlist_alerts(
     stream: DataFrame,
     hexes: DataFrame,
@@ -151,15 +148,26 @@ def stream_watchlist_alerts(
     """One alert per streamed row whose sender or receiver is a reported address.
 
     A stream-static join: the decoded watchlist is broadcast when its size allows, so
-    streamed rows are matched map-side; alerts go to the exactly-once file sink.
+    streamed rows are matched map-side. A larger one is repeated ``ALERT_SLICES`` times, and each
+    row meets one copy, so that many tasks share the rows of a busy address. Alerts go to the
+    exactly-once file sink.
     """
-    ledger = normalize_transfers(stream)
-    keys = broadcast_if_small(hexes.select("address"))
-    s = keys.select(F.col("address").alias("_s"), F.lit(True).alias("_sender_hit"))
-    r = keys.select(F.col("address").alias("_r"), F.lit(True).alias("_receiver_hit"))
-    hits = ledger.join(s, F.col("src") == F.col("_s"), "left").join(
-        r, F.col("dst") == F.col("_r"), "left"
+    keys = hexes.select("address")
+    small = fits_broadcast(keys)
+    slices = 1 if small else ALERT_SLICES
+    ledger = normalize_transfers(stream).withColumn(
+        "_slice", F.pmod(F.xxhash64("tx_hash", "ingested_at"), F.lit(slices))
     )
+    keys = keys.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+
+    def reported(hit: str) -> DataFrame:
+        side = keys.select(F.col("address").alias(f"{hit}_key"), F.col("_copy").alias(f"{hit}_copy"), F.lit(True).alias(hit))
+        return F.broadcast(side) if small else side
+
+    hits = ledger
+    for party, hit in (("src", "_sender_hit"), ("dst", "_receiver_hit")):
+        same = (F.col(party) == F.col(f"{hit}_key")) & (F.col("_slice") == F.col(f"{hit}_copy"))
+        hits = hits.join(reported(hit), same, "left")
     sender = F.coalesce(F.col("_sender_hit"), F.lit(False))
     receiver = F.coalesce(F.col("_receiver_hit"), F.lit(False))
     alerts = hits.where(sender | receiver).select(

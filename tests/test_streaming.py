@@ -55,9 +55,6 @@ def test_features_ingest_alerts_and_hours_survive_restarts(spark, sf001, landing
     out = os.path.join(root, "out")
     hexes = wl.watchlist_hexes(read_watchlist(spark, table_path(sf001, "watchlist")))
     for p in range(1, PARTS + 1):
-        if p == 3:
-            # Compact half-way: later reads start from the snapshot.
-            assert jobs.compact_features(spark, f"{out}/features") is not None
         source = _arrive(root, p)
         # Each arrival is a fresh run: a new stream object over the same checkpoints.
         stream = jobs.transfer_stream(spark, source, max_files_per_trigger=1)
