@@ -11,12 +11,13 @@ shared checkpoint folder every round, so a lost executor costs one round, not th
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.skew import (
     broadcast_if_small,
-    broadcast_row_limit,
     fits_broadcast,
     heavy_keys,
     heavy_values,
@@ -24,6 +25,11 @@ from ledgerlens.operators.skew import (
 )
 from ledgerlens.sources.sinks import checkpoint_dir, cut_lineage
 
+# PageRank leaps ahead every so many rounds, by comparing scores that are a span apart. The span
+# is a multiple of the lengths of rings that a leap settles.
+LEAP_ROUNDS = 10
+LEAP_SPAN = 6
+
 
 def edge_ids(pairs: DataFrame) -> DataFrame:
     """``edge_id, src, dst``: each pair with a stable id, the hex MD5 of ``src>dst``, which
@@ -416,11 +422,16 @@ def pagerank(
     distance to the fixed point is then below ``tolerance * damping / (1 - damping)``.
     The rounds run on 64-bit vertex ids rather than addresses.
 
-    Each round is one join of the out-degree-weighted edges with the current scores and one
-    grouping by target; the score table is broadcast when the vertex count allows (decided
-    once), else the busiest sources are salted. Each round is checkpointed (the new scores
-    refer to the old ones twice, so an uncut plan would double every round), and one small
-    action reads the largest change and the mass held by vertices without out-edges.
+    Groups that pass their score round among themselves are slow to settle: what is missing
+    shrinks by ``damping`` a round. Every ``LEAP_ROUNDS`` rounds that part is taken away at once,
+    for rings of one, two, three and six addresses (power extrapolation, Haveliwala et al.,
+    2003), which leaves about a third of the rounds.
+
+    Links stay in partitions by source, and scores in partitions by address, so a round shuffles
+    only what each target is sent, summed per partition. The busiest sources, which would fill a
+    task, are salted instead. Each round is checkpointed (the new scores refer to the old ones
+    twice, so an uncut plan would double every round), and one small action reads the largest
+    change and the mass held by vertices without out-edges.
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
@@ -428,57 +439,47 @@ def pagerank(
     n = ids.count()
     if n == 0:
         return ids.select("address", F.lit(0.0).alias("score"))
-    v = ids.select(F.col("vid").alias("address"))
-    edges = edges_as_ids(edges, ids).transform(cut_lineage)
-    out_deg = edges.groupBy(F.col("src").alias("address")).agg(F.count(F.lit(1)).alias("deg"))
-    hot = heavy_keys(out_deg, "address", "deg")
-    weighted = (
-        split_hot_join(edges.select("src", "dst"), out_deg, "src", "address", hot=hot)
-        .select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
-        .transform(cut_lineage)
-    )
-    small_graph = n <= broadcast_row_limit(spark)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = edges_as_ids(edges, ids).repartition(tasks, "src").transform(cut_lineage)
+    out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg")).transform(cut_lineage)
+    hot = heavy_keys(out_deg, "src", "deg").transform(cut_lineage)
+    salted = not hot.isEmpty()
     state = (
-        v.join(out_deg.select("address", F.lit(False).alias("dangling")), "address", "left")
-        .select(
-            "address",
-            F.coalesce("dangling", F.lit(True)).alias("dangling"),
-            F.lit(1.0 / n).alias("score"),
-        )
+        ids.select(F.col("vid").alias("address"))
+        .repartition(tasks, "address")
+        .join(out_deg.withColumnRenamed("src", "address"), "address", "left")
+        .select("address", "deg", F.lit(1.0 / n).alias("score"), F.lit(1.0 / n).alias("earlier"))
         .transform(cut_lineage)
     )
-    dangling_mass = state.where("dangling").agg(F.sum("score")).first()[0] or 0.0
+    dangling_mass = state.where("deg IS NULL").agg(F.sum("score")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    hot_src = hot.withColumnRenamed("address", "src")
-    while True:
-        ranks = state.select(F.col("address").alias("src"), "score")
-        if small_graph:
-            joined = weighted.join(F.broadcast(ranks), "src")
-        else:
-            joined = split_hot_join(weighted, ranks, "src", "src", hot=hot_src)
-        contrib = joined.groupBy(F.col("dst").alias("address")).agg(
-            F.sum(F.col("score") * F.col("w")).alias("c")
+    shrunk = damping**LEAP_SPAN
+    for done in itertools.count(1):
+        shares = state.where("deg IS NOT NULL").select(
+            F.col("address").alias("src"), (F.col("score") / F.col("deg")).alias("share")
         )
-        new_score: Column = F.lit(base) + F.lit(damping) * (
+        sent = split_hot_join(links, shares, "src", "src", hot=hot) if salted else links.join(shares, "src")
+        received = sent.groupBy(F.col("dst").alias("address")).agg(F.sum("share").alias("c"))
+        score: Column = F.lit(base) + F.lit(damping) * (
             F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling_mass / n)
         )
-        nxt = (
-            state.join(contrib, "address", "left")
-            .select(
-                "address",
-                "dangling",
-                new_score.alias("score"),
-                (F.abs(new_score - F.col("score")) / F.col("score")).alias("_change"),
-            )
+        change = F.abs(score - F.col("score")) / F.col("score")
+        leap = done % LEAP_ROUNDS == 0
+        if leap:
+            settled = (score - F.lit(shrunk) * F.col("earlier")) / F.lit(1.0 - shrunk)
+            score = F.when(settled > 0, settled).otherwise(score)
+        earlier = score if (done + LEAP_SPAN) % LEAP_ROUNDS == 0 else F.col("earlier")
+        state = (
+            state.join(received, "address", "left")
+            .select("address", "deg", score.alias("score"), earlier.alias("earlier"), change.alias("change"))
             .transform(cut_lineage)
         )
-        stats = nxt.agg(
-            F.max("_change").alias("change"),
-            F.sum(F.when(F.col("dangling"), F.col("score"))).alias("dangling"),
+        stats = state.agg(
+            F.max("change").alias("change"),
+            F.sum(F.when(F.col("deg").isNull(), F.col("score"))).alias("dangling"),
         ).first()
-        state = nxt.drop("_change")
         dangling_mass = stats["dangling"] or 0.0
-        if stats["change"] is None or stats["change"] <= tolerance:
+        if not leap and stats["change"] <= tolerance:
             break
     return ids.join(
         state.select(F.col("address").alias("vid"), "score"), "vid"

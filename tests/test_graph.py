@@ -9,6 +9,7 @@ import pytest
 
 from ledgerlens.operators import graph as gr
 from ledgerlens.operators.ledger import address_universe, normalize_transfers
+from ledgerlens.sources.sinks import cut_lineage
 from ledgerlens.sources.tables import read_transfers, table_path
 
 # Made-up directed edges: a chain, a star, a two-way pair, a self-loop and a lone vertex.
@@ -158,3 +159,15 @@ def test_empty_graph(spark):
     lone = spark.createDataFrame([("a",)], "address string")
     assert [tuple(r) for r in gr.connected_components(lone, no_edges).collect()] == [("a", "a", 1)]
     assert [tuple(r) for r in gr.core_numbers(lone, no_edges).collect()] == [("a", 0)]
+
+
+def test_pagerank_leaps_over_slow_rounds(spark, monkeypatch):
+    """Addresses that only pay each other would take some 70 rounds to settle."""
+    tables = []
+    monkeypatch.setattr(gr, "cut_lineage", lambda df: tables.append(1) or cut_lineage(df))
+    edges = [("a", "b"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "f"), ("f", "g"), ("g", "e"), ("h", "c")]
+    names = sorted({x for e in edges for x in e} | {"i"})
+    got = gr.pagerank(spark.createDataFrame([(x,) for x in names], "address string"), spark.createDataFrame(edges, "src string, dst string"))
+    want = _pagerank(names, edges)
+    assert {r["address"]: r["score"] for r in got.collect()} == pytest.approx(want, rel=1e-4)
+    assert len(tables) < 45
