@@ -327,35 +327,52 @@ def core_numbers(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``address, core``: the largest k for which the address belongs to a set whose members all
     have at least k neighbours inside the set; 0 without neighbours.
 
-    Every address starts with its number of neighbours as an upper bound. In each round it takes
-    the largest k such that k neighbours have a bound of at least k, until no bound falls
-    (Montresor et al., 2013). What an address hears is first counted per bound. Different bounds
-    are at most about twice the square root of the edges in number, so even the busiest address
-    puts only that many rows in order.
+    Every address starts with its number of neighbours as an upper bound, which falls to the
+    largest k such that k neighbours have a bound of at least k, until no bound falls (Montresor
+    et al., 2013). After the first round only those addresses are looked at that a neighbour no
+    longer supports: its bound was as high as theirs and has fallen below. What an address hears
+    is first counted per bound. Different bounds are at most about twice the square root of the
+    edges in number, so even the busiest address puts only that many rows in order.
     """
     checkpoint_dir(edges.sparkSession)
     ids = vertex_ids(vertices)
     adjacent = _undirected(edges_as_ids(edges, ids)).transform(cut_lineage)
     bounds = adjacent.groupBy(F.col("a").alias("vid")).agg(F.count(F.lit(1)).alias("core")).transform(cut_lineage)
-    hot = heavy_keys(bounds, "vid", "core")
-    total = bounds.agg(F.sum("core")).first()[0]
-    while total:
+    hot = heavy_keys(bounds, "vid", "core").transform(cut_lineage)
+    asked = adjacent
+    while True:
         heard = (
-            split_hot_join(adjacent, bounds, "b", "vid", hot=hot)
+            split_hot_join(asked, bounds, "b", "vid", hot=hot)
             .groupBy(F.col("a").alias("vid"), "core")
             .agg(F.count(F.lit(1)).alias("n"))
         )
         as_high = F.sum("n").over(Window.partitionBy("vid").orderBy(F.col("core").desc()))
-        bounds = (
+        found = (
             heard.select("vid", F.least("core", as_high).alias("core"))
             .groupBy("vid")
             .agg(F.max("core").alias("core"))
-            .transform(cut_lineage)
         )
-        # Bounds never rise, so an equal sum means that none fell.
-        before, total = total, bounds.agg(F.sum("core")).first()[0]
-        if total == before:
+        before = bounds.withColumnRenamed("core", "before")
+        fallen = found.join(before, "vid").where(F.col("core") < F.col("before")).transform(cut_lineage)
+        if fallen.isEmpty():
             break
+        bounds = (
+            before.join(fallen.select("vid", "core"), "vid", "left")
+            .select("vid", F.coalesce("core", "before").alias("core"))
+            .transform(cut_lineage)
+        )
+        own = bounds.select(F.col("vid").alias("a"), F.col("core").alias("own"))
+        unsupported = (
+            split_hot_join(adjacent, fallen, "b", "vid", hot=hot)
+            .groupBy("a", "core", "before")
+            .agg(F.count(F.lit(1)))
+            .join(own, "a")
+            .where((F.col("own") > F.col("core")) & (F.col("own") <= F.col("before")))
+            .select(F.col("a").alias("vid"))
+            .distinct()
+            .transform(cut_lineage)
+        )
+        asked = split_hot_join(adjacent, unsupported, "a", "vid", hot=hot, how="left_semi")
     return ids.join(bounds, "vid", "left").select(
         "address", F.coalesce("core", F.lit(0)).cast("int").alias("core")
     )

@@ -9,6 +9,7 @@ import pytest
 
 from ledgerlens.operators import graph as gr
 from ledgerlens.operators.ledger import address_universe, normalize_transfers
+from ledgerlens.operators.skew import split_hot_join
 from ledgerlens.sources.sinks import cut_lineage
 from ledgerlens.sources.tables import read_transfers, table_path
 
@@ -171,3 +172,21 @@ def test_pagerank_leaps_over_slow_rounds(spark, monkeypatch):
     want = _pagerank(names, edges)
     assert {r["address"]: r["score"] for r in got.collect()} == pytest.approx(want, rel=1e-4)
     assert len(tables) < 45
+
+
+def test_core_numbers_ask_only_where_support_fell(spark, monkeypatch):
+    """On a chain the bounds fall from both ends, a step a round."""
+    heard = []
+
+    def counted(*args, **kwargs):
+        joined = split_hot_join(*args, **kwargs)
+        if args[2] == "b":
+            heard.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(gr, "split_hot_join", counted)
+    names = [f"n{i:02d}" for i in range(24)]
+    pairs = list(zip(names, names[1:]))
+    got = gr.core_numbers(spark.createDataFrame([(x,) for x in names], "address string"), spark.createDataFrame(pairs, "src string, dst string"))
+    assert {r["core"] for r in got.collect()} == {1}
+    assert sum(heard) < 5 * 2 * len(pairs)
