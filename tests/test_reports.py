@@ -59,3 +59,12 @@ def test_exports_that_disagree(spark):
         ("other", "both", 1, 2, ["status", "value"]),
         ("same", "both", 2, 1, []),
     ]
+
+
+def test_subtotals_never_hold_all_levels_at_once(spark):
+    rows = [dict(t=86400 * i, sender="ab"[i % 2], receiver="c", value=1.0) for i in range(4)]
+    got = activity.activity_subtotals(normalize_transfers(transfers(spark, rows)))
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
+    total = got.where("level = ''").select("rows", "senders", "native_value").collect()
+    assert [tuple(r) for r in total] == [(4, 2, 4.0)]
+    assert [tuple(r) for r in got.where("level = 'day'").select("rows", "senders").collect()] == [(1, 1)] * 4
