@@ -47,3 +47,14 @@ def test_plan_runs_no_python(spark):
     df = spark.createDataFrame([(VECTORS[0][0],)], "address string")
     plan = convert_watchlist(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_filters_do_not_decode_again(spark, tmp_path):
+    path = str(tmp_path / "reports")
+    spark.createDataFrame([(a,) for a, _, _ in VECTORS], "address string").write.parquet(path)
+    decoded = convert_watchlist(spark.read.parquet(path))
+    for condition, rows in (("hex_address IS NOT NULL", 5), ("checksum_ok", 4)):
+        kept = decoded.where(condition)
+        assert kept.count() == rows
+        plan = kept._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("aggregate(zip_with") == 5  # one sum for each limb
