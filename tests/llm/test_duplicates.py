@@ -11,7 +11,7 @@ import pytest
 from ledgerlens.llm.chunks import passage_report
 from ledgerlens.llm.embeddings import near_duplicate_vectors
 from ledgerlens.llm.minhash import near_duplicates
-from ledgerlens.llm.repeats import Copies, removal_report, remove_repeats
+from ledgerlens.llm.repeats import Copies, removal_report, remove_repeats, shared_anchors, with_copied_chunks
 
 WHITE = " \t\n\x0b\x0c\r"
 
@@ -96,6 +96,19 @@ def test_removed_strings(docs, texts):
         assert rows[i].kept_sha256 == hashlib.sha256(left).hexdigest()
 
 
+def test_long_passages_are_settled_by_their_chunks(spark):
+    rng = random.Random(4)
+    passage = "".join(rng.choices("abcdefghij ", k=4000))
+    # Made-up texts: other letters in each on both sides of the passage, and one exact copy.
+    rows = [(i, chr(48 + i) * 60 + passage + chr(48 + i) * 60) for i in range(30)]
+    rows.append((99, rows[5][1]))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    removed = {r.doc_id: (r.n_removed, r.n_spans) for r in removal_report(texts).collect()}
+    assert removed == {0: (0, 0), **{i: (4000, 1) for i in range(1, 30)}, 99: (4120, 1)}
+    compared = shared_anchors(with_copied_chunks(texts, 50), 50).collect()
+    assert sum(len(r.shared) for r in compared) < 1500  # the passages have some 7,000 anchors
+
+
 def test_common_pieces_leave_a_task_once():
     copies, sent = Copies(), 0
     for block in range(50):
