@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import epoch_seconds
 from ledgerlens.operators.ledger import DEFAULT_CHAIN, Chain
-from ledgerlens.operators.skew import split_hot_join
+from ledgerlens.operators.skew import heavy_keys, split_hot_join
+from ledgerlens.operators.triangles import directed_triangles
 from ledgerlens.sources.sinks import cut_lineage
 
 PASSING_SECONDS = 3600
@@ -69,35 +70,43 @@ def pass_through_pairs(
     )
 
 
-def _ranked_edges(ledger: DataFrame, chain: Chain) -> DataFrame:
-    """``low, high, there, back``: every pair of addresses with transfers between them, the one
-    with fewer partners first (ties by address), as structs of both figures. ``there`` is the
-    native value sent from the first to the second, NULL without a transfer, ``back`` the
-    reverse."""
-    native = F.when(F.col("tx_type") == chain.native, F.col("value"))
-    sent = (
-        ledger.where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst")
-        .agg(F.coalesce(F.sum(native), F.lit(0.0)).alias("sent"))
-    )
+def _ranked_edges(ledger: DataFrame, chain: Chain) -> tuple[DataFrame, DataFrame]:
+    """The pairs of addresses with transfers between them, ``low, high, there, back``, and the
+    addresses, ``id, address``. Ids ascend with the number of partners. ``there`` is the native
+    value sent from ``low`` to ``high``, NULL without a transfer, ``back`` the reverse. Addresses
+    that only send, only receive or have one partner are in no ring and left out."""
+    native = F.coalesce(F.when(F.col("tx_type") == chain.native, F.col("value")), F.lit(0.0))
     upward = F.col("src") < F.col("dst")
     pairs = cut_lineage(
-        sent.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
-            F.max(F.when(upward, F.col("sent"))).alias("ab"), F.max(F.when(~upward, F.col("sent"))).alias("ba")
-        )
+        ledger.where(F.col("src") != F.col("dst"))
+        .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+        .agg(F.sum(F.when(upward, native)).alias("ab"), F.sum(F.when(~upward, native)).alias("ba"))
+    )
+    up, down = F.col("ab").isNotNull(), F.col("ba").isNotNull()
+    ends = F.array(
+        F.struct(F.col("a").alias("address"), up.alias("sends"), down.alias("receives")),
+        F.struct(F.col("b").alias("address"), down.alias("sends"), up.alias("receives")),
     )
-    partners = cut_lineage(
-        pairs.select(F.explode(F.array("a", "b")).alias("address")).groupBy("address").agg(F.count(F.lit(1)).alias("n"))
+    addresses = cut_lineage(
+        pairs.select(F.inline(ends))
+        .groupBy("address")
+        .agg(F.count(F.lit(1)).alias("n"), F.bool_or("sends").alias("sends"), F.bool_or("receives").alias("receives"))
+        .where(F.col("sends") & F.col("receives") & (F.col("n") > 1))
+        .orderBy("n", "address")
+        .select("address", "n", F.monotonically_increasing_id().alias("id"))
     )
+    busy = heavy_keys(addresses, "address", "n")
     for end in ("a", "b"):
-        pairs = split_hot_join(pairs, partners.withColumnRenamed("n", f"n_{end}"), end, "address")
-    a, b = F.struct("n_a", "a").cast("struct<n:long,address:string>"), F.struct("n_b", "b").cast("struct<n:long,address:string>")
-    return pairs.select(
-        F.least(a, b).alias("low"),
-        F.greatest(a, b).alias("high"),
-        F.when(a < b, F.col("ab")).otherwise(F.col("ba")).alias("there"),
-        F.when(a < b, F.col("ba")).otherwise(F.col("ab")).alias("back"),
+        ids = addresses.select("address", F.col("id").alias(f"id_{end}"))
+        pairs = split_hot_join(pairs, ids, end, "address", busy).drop(end)
+    ascending = F.col("id_a") < F.col("id_b")
+    edges = pairs.select(
+        F.least("id_a", "id_b").alias("low"),
+        F.greatest("id_a", "id_b").alias("high"),
+        F.when(ascending, F.col("ab")).otherwise(F.col("ba")).alias("there"),
+        F.when(ascending, F.col("ba")).otherwise(F.col("ab")).alias("back"),
     )
+    return cut_lineage(edges), addresses.select("id", "address")
 
 
 def circular_transfers(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataFrame:
@@ -105,25 +114,17 @@ def circular_transfers(ledger: DataFrame, chain: Chain = DEFAULT_CHAIN) -> DataF
     the direction of the transfers, the smallest first, and ``circulated``, the least native
     value on any of the three ways.
 
-    Triangles are listed from their address with the fewest partners. No address has more than
-    the square root of twice the edges as partners ahead of it, so the pairs of a busy address's
-    partners are never all made.
+    What is shuffled grows with the pairs of addresses that deal with each other, not with the
+    pairs of their partners.
     """
-    edges = cut_lineage(_ranked_edges(ledger, chain))
-    first = edges.toDF("x", "y", "xy", "yx")
-    second = edges.toDF("x", "z", "xz", "zx")
-    third = edges.toDF("y", "z", "yz", "zy")
-    one_way = F.col("xy").isNotNull() & F.col("zx").isNotNull()
-    other_way = F.col("xz").isNotNull() & F.col("yx").isNotNull()
-    open_rings = first.join(second, "x").where((F.col("y") < F.col("z")) & (one_way | other_way))
-
-    def ring(addresses: list[str], ways: list[str]) -> Column:
-        a, b, c = [F.col(f"{name}.address") for name in addresses]
+
+    def ring(a: Column, b: Column, c: Column, ways: list[str]) -> Column:
         known = F.col(ways[0]).isNotNull() & F.col(ways[1]).isNotNull() & F.col(ways[2]).isNotNull()
         turned = F.when((a < b) & (a < c), F.array(a, b, c)).when(b < c, F.array(b, c, a)).otherwise(F.array(c, a, b))
         return F.when(known, F.struct(turned.alias("ring"), F.least(*ways).alias("circulated")))
 
-    both = F.array_compact(F.array(ring(["x", "y", "z"], ["xy", "yz", "zx"]), ring(["x", "z", "y"], ["xz", "zy", "yx"])))
-    return open_rings.join(third, ["y", "z"]).select(F.inline(both)).select(
+    x, y, z = F.col("x"), F.col("y"), F.col("z")
+    both = F.array_compact(F.array(ring(x, y, z, ["xy", "yz", "zx"]), ring(x, z, y, ["xz", "zy", "yx"])))
+    return directed_triangles(*_ranked_edges(ledger, chain)).select(F.inline(both)).select(
         *[F.col("ring")[i].alias(f"address_{name}") for i, name in enumerate("abc")], "circulated"
     )

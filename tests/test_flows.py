@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import flows, partials, prices
+from ledgerlens.operators import flows, partials, prices, triangles
 from ledgerlens.operators.features import window_basic_features
 from ledgerlens.operators.ledger import normalize_transfers
 from tests.builders import START, transfers
@@ -94,3 +94,36 @@ def test_no_pair_is_lost_at_the_edges_of_bins(spark):
     )
     got = flows.pass_through_pairs(normalize_transfers(transfers(spark, rows)))
     assert sorted(map(tuple, got.select("received_hash", "sent_hash").collect())) == want
+
+
+@pytest.mark.parametrize("at_once, per_cell", [(250_000, 5_000_000), (5, 40)])
+def test_rings_are_those_of_a_plain_search(spark, monkeypatch, at_once, per_cell):
+    monkeypatch.setattr(triangles, "PAIRS_AT_ONCE", at_once)
+    monkeypatch.setattr(triangles, "EDGES_PER_CELL", per_cell)
+    rng = random.Random(5)
+    names = [f"{i:02x}" for i in range(30)]
+    rows = [
+        dict(sender=rng.choice(names), receiver=rng.choice(names[: rng.choice([4, 30])] + [None]),
+             tx_type=rng.choice(["trx", "trx", "TRC20"]), value=rng.choice([None, 0.5, 2.0, 8.0]))
+        for _ in range(500)
+    ]
+    sent = {}
+    for r in rows:
+        if r["receiver"] not in (None, r["sender"]):
+            way = r["sender"], r["receiver"]
+            sent[way] = sent.get(way, 0.0) + ((r["value"] or 0.0) if r["tx_type"] == "trx" else 0.0)
+    want = sorted(
+        (a, b, c, min(sent[a, b], sent[b, c], sent[c, a]))
+        for a, b in sent for c in names if a < min(b, c) and (b, c) in sent and (c, a) in sent
+    )
+    got = flows.circular_transfers(normalize_transfers(transfers(spark, rows)))
+    assert want and sorted(map(tuple, got.collect())) == want
+
+
+def test_no_rings_without_transfers(spark):
+    assert flows.circular_transfers(normalize_transfers(transfers(spark, []))).collect() == []
+
+
+def test_pairs_of_partners_are_not_shuffled(ledger):
+    plan = flows.circular_transfers(ledger)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange") == 1
