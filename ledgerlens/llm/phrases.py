@@ -1,17 +1,17 @@
 """Collocations: phrases whose words come together more often than their frequency explains.
 
 Set-oriented mining after Houtsma and Swami (SETM). Where each phrase occurs is a relation of
-pieces and positions, stored in that order. Two frequent phrases that start one word apart in
-a piece make a phrase that is one word longer, found by a merge join; the longer phrases are
-counted, and only the places of frequent ones are kept for the next length. As a phrase is
-never more frequent than its parts, none is missed.
+places, stored in the order of the text. Two frequent phrases that start one word apart make a
+phrase that is one word longer, found by a merge join; the longer phrases are counted, and only
+the places of frequent ones are kept for the next length. As a phrase is never more frequent
+than its parts, none is missed.
 """
 
 from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.manifest import numbered
@@ -28,13 +28,16 @@ PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 UNKNOWN = "und"
 # The candidates of a language are ranked in so many parts first, and their best ones together.
 RANKING_PARTS = 64
-# Positions of a piece that are joined together.
+# Consecutive places that are joined together, and the bits that tell a place within them.
 TILE = 16
+OFFSET_BITS = 5
+# Two ids make one number: exact for up to four billion frequent phrases of a length.
+ID_BITS = 32
 
 
 def words_in_pieces(docs: DataFrame) -> DataFrame:
-    """``lang, piece, position, word, following`` for every word. A piece has no punctuation and
-    no line break; ``following`` is null for its last word."""
+    """``lang, word, following, place`` for every word. A piece has no punctuation and no line
+    break; ``following`` is null for its last word. Words side by side have consecutive places."""
     # With one kind of end, one kind of space and A-Z in lower case, no pattern is needed.
     plain = F.translate(
         "text", ascii_uppercase + PIECE_ENDS + "\t", ascii_lowercase + "\n" * len(PIECE_ENDS) + " "
@@ -43,12 +46,13 @@ def words_in_pieces(docs: DataFrame) -> DataFrame:
         F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.explode(F.split(plain, "\n")).alias("piece")
     )
     words = F.array_remove(F.split("piece", " "), "")
-    return pieces.select(
-        "lang", F.monotonically_increasing_id().alias("piece"), words.alias("words")
+    return pieces.select("lang", words.alias("words")).select(
+        "lang", F.posexplode("words").alias("position", "word"), F.col("words")
     ).select(
-        "lang", "piece", F.posexplode("words").alias("position", "word"), F.col("words")
-    ).select(
-        "lang", "piece", "position", "word", F.get("words", F.col("position") + 1).alias("following")
+        "lang",
+        "word",
+        F.get("words", F.col("position") + 1).alias("following"),
+        F.monotonically_increasing_id().alias("place"),
     )
 
 
@@ -60,38 +64,49 @@ def numbered_groups(groups: DataFrame) -> DataFrame:
 
 
 def places_of_words(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """``piece, position, left, right``: where two frequent words stand side by side, by their
-    ids. The text shows both at once, so that this first join needs no shuffle."""
+    """``tile, offset, left, right``: where two frequent words stand side by side, by their ids.
+    A tile is named by its first place. The text shows both words at once, so that this first
+    join needs no shuffle."""
     ids = words.select(F.struct("lang", F.col("phrase").alias("word")).alias("word"), "id")
+    offset = F.col("place") % TILE
     pairs = words_in_pieces(docs).where(F.col("following").isNotNull()).select(
-        "piece",
-        "position",
+        (F.col("place") - offset).alias("tile"),
+        offset.cast("int").alias("offset"),
         F.struct("lang", "word").alias("word"),
         F.struct("lang", F.col("following").alias("word")).alias("following"),
     )
     left = split_hot_join(pairs, ids.withColumnRenamed("id", "left"), "word", "word").drop("word")
     both = split_hot_join(left, ids.withColumnRenamed("id", "right"), "following", "word")
-    return both.select("piece", "position", "left", "right")
+    return both.select("tile", "offset", "left", "right")
 
 
 def extended(places: DataFrame) -> DataFrame:
-    """Places of phrases (``piece, position, id``) merged with those one position on, as
-    ``piece, position, left, right``.
+    """Places of phrases (``tile, offset, id``) merged with those one place on, as
+    ``tile, offset, left, right``. Both phrases have at least two words, so they share one and
+    are of the same piece.
 
-    Pieces are joined tile by tile. The last position of a tile is in the next one too, so that
-    neighbours always share exactly one. Both sides are then dealt out alike, and one shuffle
-    serves both.
+    The first place of a tile is in the one before too, so that neighbours always share exactly
+    one. Both sides are then dealt out alike, and one shuffle serves both. Offset and id travel
+    as one number, which takes less room there.
     """
-    position = F.col("position")
-    tiles = F.array_distinct(F.array(F.floor(position / TILE), F.floor((position + 1) / TILE)))
-    tiled = places.select("piece", F.explode(tiles).alias("tile"), "position", "id")
+    tile = F.col("tile")
+    tiles = F.when(F.col("offset") == 0, F.array(tile, tile - TILE)).otherwise(F.array(tile))
+    tiled = places.withColumn("_tile", F.explode(tiles)).select(
+        "_tile", (F.shiftleft("id", OFFSET_BITS) + F.col("offset") + tile - F.col("_tile")).alias("_entry")
+    )
+
+    def offset(entry: str) -> Column:
+        return F.col(entry).bitwiseAND(F.lit(2**OFFSET_BITS - 1))
+
     # Both sides rename the same columns: plans that differ in this would shuffle separately.
-    left = tiled.toDF("piece", "tile", "_at", "left")
-    right = tiled.toDF("piece", "tile", "_next", "right").hint("merge")
-    # As a difference, so that the position isn't a key by which rows are dealt out.
-    adjacent = F.col("_next") - F.col("_at") == 1
-    return left.join(right, ["piece", "tile"]).where(adjacent).select(
-        "piece", F.col("_at").alias("position"), "left", "right"
+    left = tiled.toDF("tile", "_left")
+    right = tiled.toDF("tile", "_right").hint("merge")
+    # As a difference, so that the offset isn't a key by which rows are dealt out.
+    return left.join(right, "tile").where(offset("_right") - offset("_left") == 1).select(
+        "tile",
+        offset("_left").cast("int").alias("offset"),
+        F.shiftright("_left", OFFSET_BITS).alias("left"),
+        F.shiftright("_right", OFFSET_BITS).alias("right"),
     )
 
 
@@ -120,16 +135,19 @@ def frequent_phrases(docs: DataFrame, words: DataFrame) -> list[DataFrame]:
     parts = words.withColumns({"heads": none, "tails": none})
     places = write_table(places_of_words(docs, words), f"{folder}/2")
     found = []
+    pair = F.shiftleft("left", ID_BITS).bitwiseOR(F.col("right")).alias("pair")
     for length in range(2, MOST_WORDS + 1):
-        counts = places.groupBy("left", "right").agg(F.count(F.lit(1)).alias("a"))
-        groups = numbered_groups(counts.where(F.col("a") >= LEAST_COUNT))
+        counts = places.groupBy(pair).agg(F.count(F.lit(1)).alias("a"))
+        groups = numbered_groups(counts.where(F.col("a") >= LEAST_COUNT)).withColumns({
+            "left": F.shiftrightunsigned("pair", ID_BITS),
+            "right": F.col("pair").bitwiseAND(F.lit(2**ID_BITS - 1)),
+        })
         parts = cut_lineage(described(groups, parts))
         found.append(parts)
         if length < MOST_WORDS:
-            keyed = places.select("piece", "position", F.struct("left", "right").alias("group"))
-            frequent = groups.select(F.struct("left", "right").alias("group"), "id")
-            kept = split_hot_join(keyed, frequent, "group", "group").select("piece", "position", "id")
-            kept = write_table(kept.sortWithinPartitions("piece", "position"), f"{folder}/{length}_frequent")
+            keyed = places.select("tile", "offset", pair)
+            kept = split_hot_join(keyed, groups.select("pair", "id"), "pair", "pair").select("tile", "offset", "id")
+            kept = write_table(kept.sortWithinPartitions("tile", "offset"), f"{folder}/{length}_frequent")
             remove_own(spark, f"{folder}/{length}")
             places = write_table(extended(kept), f"{folder}/{length + 1}")
             remove_own(spark, f"{folder}/{length}_frequent")

@@ -83,3 +83,13 @@ def test_scores_are_exact_beyond_64_bits(spark):
     big = 5_000_000_000_000_003
     row = spark.createDataFrame([(big, [big + 7], [big + 1])], "a long, heads array<long>, tails array<long>")
     assert phrases.scored(row).first()["score"] == 2_000_000 * big // (2 * big + 8)
+
+
+def test_neighbouring_places_meet_across_tiles_in_narrow_rows(spark, capsys):
+    rows = [(0, 14, 5), (0, 15, 6), (16, 0, 2**40), (16, 1, 8), (16, 3, 9), (64, 0, 1)]
+    longer = phrases.extended(spark.createDataFrame(rows, "tile long, offset int, id long"))
+    assert sorted(map(tuple, longer.collect())) == [(0, 14, 5, 6), (0, 15, 6, 2**40), (16, 0, 2**40, 8)]
+    capsys.readouterr()
+    longer.explain("formatted")
+    # Only the tile and one number for offset and id are shuffled.
+    assert set(re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out)) == {"2"}
